@@ -49,44 +49,90 @@ def join_on_key(frames: Sequence[DataFrame], key: str, how: str = "inner") -> Da
     return out
 
 
-def probe_latest_times(
-    probes: DataFrame, probe_key: str, probe_time: str, h: History
-) -> DataFrame:
-    """For every distinct non-null ``(key, probe time)``: ``t*``, the key's
-    greatest history time on or before the probe time (null if none).
-
-    Returns columns ``__k, __pt, __t_star``.  Both sides are first reduced to
-    distinct ``(key, time)`` pairs with map-side-combined aggregates, then
-    merged in one window per key ordered by time: a probe takes the running
-    maximum of history times up to and including its own time.  A key costs
-    its number of distinct dates, not its number of rows, and no pairs of
-    probe and history rows are ever formed.
+class AsOfIndex:
+    """A history prepared for as-of joins with a cutoff per probe row.
+
+    ``dates`` holds the distinct non-null ``(key, time)`` pairs (reduced
+    map-side, so a key costs its distinct dates, not its rows) and ``rows``
+    the rows that can match.  ``materialize`` writes both to a folder so that
+    repeated joins, such as one per streaming micro-batch, reuse them instead
+    of rescanning the history.
     """
-    dtype = h.time_type
-    hist = (
-        h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull())
-        .select(F.col(h.key).alias("__k"), time_as_comparable(F.col(h.time), dtype).alias("__pt"))
-        .distinct()
-        .withColumn("__is_hist", F.lit(True))
-    )
-    asked = (
-        probes.where(F.col(probe_key).isNotNull() & F.col(probe_time).isNotNull())
-        .select(
-            F.col(probe_key).cast(h.df.schema[h.key].dataType).alias("__k"),
-            time_as_comparable(F.col(probe_time), dtype).alias("__pt"),
+
+    def __init__(self, h: History, dates: DataFrame | None = None, rows: DataFrame | None = None):
+        self.h = h
+        dtype = h.time_type
+        self.key_type = h.df.schema[h.key].dataType
+        nonnull = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull())
+        self.dates = dates if dates is not None else (
+            nonnull.select(F.col(h.key).alias("__k"), time_as_comparable(F.col(h.time), dtype).alias("__pt")).distinct()
+        )
+        self.rows = rows if rows is not None else nonnull.select(
+            F.col(h.key).alias("__k"),
+            time_as_comparable(F.col(h.time), dtype).alias("__t_star"),
+            F.col(h.time).alias("__t_orig"),
+            F.col(h.value).alias("__v"),
+        )
+
+    def materialize(self, folder: str) -> "AsOfIndex":
+        """Write the prepared frames under ``folder`` and read them back."""
+        spark = self.h.df.sparkSession
+        self.dates.write.mode("overwrite").parquet(f"{folder}/dates")
+        self.rows.write.mode("overwrite").parquet(f"{folder}/rows")
+        return AsOfIndex(self.h, spark.read.parquet(f"{folder}/dates"), spark.read.parquet(f"{folder}/rows"))
+
+    def latest_times(self, probes: DataFrame, probe_key: str, probe_time: str) -> DataFrame:
+        """For every distinct non-null ``(key, probe time)``: ``t*``, the key's
+        greatest history time on or before the probe time (null if none).
+
+        Returns columns ``__k, __pt, __t_star``.  Probes are reduced to
+        distinct ``(key, time)`` pairs too, then merged with the history's
+        dates in one window per key ordered by time: a probe takes the running
+        maximum of history times up to and including its own time.  No pairs
+        of probe and history rows are ever formed.
+        """
+        dtype = self.h.time_type
+        hist = self.dates.withColumn("__is_hist", F.lit(True))
+        asked = (
+            probes.where(F.col(probe_key).isNotNull() & F.col(probe_time).isNotNull())
+            .select(
+                F.col(probe_key).cast(self.key_type).alias("__k"),
+                time_as_comparable(F.col(probe_time), dtype).alias("__pt"),
+            )
+            .distinct()
+            .withColumn("__is_hist", F.lit(False))
+        )
+        w = Window.partitionBy("__k").orderBy("__pt").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        merged = hist.unionByName(asked).withColumn(
+            "__t_star", F.max(F.when(F.col("__is_hist"), F.col("__pt"))).over(w)
         )
-        .distinct()
-        .withColumn("__is_hist", F.lit(False))
-    )
-    w = (
-        Window.partitionBy("__k")
-        .orderBy("__pt")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    merged = hist.unionByName(asked).withColumn(
-        "__t_star", F.max(F.when(F.col("__is_hist"), F.col("__pt"))).over(w)
-    )
-    return merged.where(~F.col("__is_hist")).select("__k", "__pt", "__t_star")
+        return merged.where(~F.col("__is_hist")).select("__k", "__pt", "__t_star")
+
+    def join(
+        self,
+        probes: DataFrame,
+        probe_key: str,
+        probe_time: str,
+        value_name: str | None = None,
+        time_name: str | None = None,
+    ) -> DataFrame:
+        """Left as-of join of ``probes``; see ``asof_join``."""
+        h = self.h
+        value_name = value_name or h.value
+        for c in (value_name, time_name):
+            if c is not None and c in probes.columns:
+                raise ValueError(f"column {c!r} already exists in the probes")
+        latest = self.latest_times(probes, probe_key, probe_time).where(F.col("__t_star").isNotNull())
+        matches = latest.join(self.rows, ["__k", "__t_star"], "inner")
+        p = probes.alias("__p")
+        cond = (F.col(probe_key).cast(self.key_type) == F.col("__k")) & (
+            time_as_comparable(F.col(probe_time), h.time_type) == F.col("__pt")
+        )
+        joined = p.join(matches, cond, "left")
+        cols = [F.col(f"__p.{c}") for c in probes.columns] + [F.col("__v").alias(value_name)]
+        if time_name is not None:
+            cols.append(F.col("__t_orig").alias(time_name))
+        return joined.select(*cols)
 
 
 def asof_join(
@@ -105,26 +151,8 @@ def asof_join(
     time before the key's first row) appears once with nulls.  The output is
     the probe's columns, then the value as ``value_name`` and ``t*`` as
     ``time_name`` (omitted when ``None``).
+
+    Both lookups of the plan are equi-joins on ``(key, time)``, so the rows of
+    a hot key spread over tasks by time.
     """
-    value_name = value_name or h.value
-    for c in (value_name, time_name):
-        if c is not None and c in probes.columns:
-            raise ValueError(f"column {c!r} already exists in the probes")
-    dtype = h.time_type
-    latest = probe_latest_times(probes, probe_key, probe_time, h).where(F.col("__t_star").isNotNull())
-    rows = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull()).select(
-        F.col(h.key).alias("__k"),
-        time_as_comparable(F.col(h.time), dtype).alias("__t_star"),
-        F.col(h.time).alias("__t_orig"),
-        F.col(h.value).alias("__v"),
-    )
-    matches = latest.join(rows, ["__k", "__t_star"], "inner")
-    p = probes.alias("__p")
-    cond = (F.col(probe_key).cast(h.df.schema[h.key].dataType) == F.col("__k")) & (
-        time_as_comparable(F.col(probe_time), dtype) == F.col("__pt")
-    )
-    joined = p.join(matches, cond, "left")
-    cols = [F.col(f"__p.{c}") for c in probes.columns] + [F.col("__v").alias(value_name)]
-    if time_name is not None:
-        cols.append(F.col("__t_orig").alias(time_name))
-    return joined.select(*cols)
+    return AsOfIndex(h).join(probes, probe_key, probe_time, value_name, time_name)
