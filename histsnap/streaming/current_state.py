@@ -2,9 +2,10 @@
 arrive.
 
 The per-key state (greatest date seen and the distinct values at it) lives in
-Spark's checkpointed state store, kept by ``applyInPandasWithState``.  A key's
-rows in one micro-batch are reduced to their own latest date with pandas
-before they meet the state, so each key costs one small comparison.  A late
+Spark's checkpointed state store, kept by ``applyInPandasWithState``.  Keys
+are grouped into hash buckets and each bucket's rows are merged with its state
+in one vectorised pandas step, so Python runs once per bucket and micro-batch,
+not once per key, and a hot key is just more rows in one vectorised step.  A late
 row dated before the key's current date changes nothing; a row at the same
 date adds its value; a newer date replaces the values.  The result does not
 depend on arrival order.
@@ -30,9 +31,6 @@ from histsnap.operators.merge import CommitLog
 
 log = logging.getLogger(__name__)
 
-_ENCODED = ("__t", "__v", "__null", "__nan")
-
-
 def _zero(dtype: T.DataType):
     if isinstance(dtype, T.StringType):
         return F.lit("")
@@ -66,39 +64,55 @@ def decode(df: DataFrame, key: str, time: str, value: str, dtype: T.DataType) ->
 
 
 def _latest_state(key_name: str):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        t_new = int(pdf["__t"].max())
-        fresh = pdf.loc[pdf["__t"] == t_new, ["__v", "__null", "__nan"]].drop_duplicates()
+    """State update for one bucket of keys, vectorised over the bucket.
+
+    The state row holds the bucket's current rows as parallel arrays; new rows
+    are appended, each key keeps only the rows at its greatest date, and the
+    keys whose rows changed are emitted.
+    """
+    cols = [key_name, "__t", "__v", "__null", "__nan"]
+
+    def step(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat([b[cols] for b in batches], ignore_index=True)
         if state.exists:
-            t_old, vs, nulls, nans = state.get
-            old = pd.DataFrame({"__v": list(vs), "__null": list(nulls), "__nan": list(nans)})
-            if t_new < t_old:
-                return
-            if t_new == t_old:
-                merged = pd.concat([old, fresh], ignore_index=True).drop_duplicates()
-                if len(merged) == len(old):
-                    return
-                fresh = merged
-        state.update((t_new, fresh["__v"].tolist(), fresh["__null"].tolist(), fresh["__nan"].tolist()))
-        yield pd.DataFrame(
-            {
-                key_name: [key[0]] * len(fresh),
-                "__t": [t_new] * len(fresh),
-                "__v": fresh["__v"].tolist(),
-                "__null": fresh["__null"].tolist(),
-                "__nan": fresh["__nan"].tolist(),
-            }
+            keys, ts, vs, nulls, nans = state.get
+            old = pd.DataFrame({key_name: keys, "__t": ts, "__v": vs, "__null": nulls, "__nan": nans})
+        else:
+            old = pd.DataFrame({c: pd.Series([], dtype=new[c].dtype) for c in cols})
+        both = pd.concat([old, new], ignore_index=True)
+        top = both.groupby(key_name)["__t"].transform("max")
+        cur = both[both["__t"] == top].drop_duplicates(cols)
+        touched = new[key_name].unique()
+        before = old[old[key_name].isin(touched)].groupby(key_name).agg(t=("__t", "max"), n=("__t", "size"))
+        after = cur[cur[key_name].isin(touched)].groupby(key_name).agg(t=("__t", "max"), n=("__t", "size"))
+        cmp = after.join(before, how="left", rsuffix="_old")
+        changed = cmp.index[(cmp["t"] != cmp["t_old"]) | (cmp["n"] != cmp["n_old"])]
+        state.update(
+            (
+                cur[key_name].tolist(),
+                cur["__t"].tolist(),
+                cur["__v"].tolist(),
+                cur["__null"].tolist(),
+                cur["__nan"].tolist(),
+            )
         )
+        out = cur[cur[key_name].isin(changed)]
+        if len(out):
+            yield out[cols]
 
     return step
 
 
-def latest_state_stream(stream: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Per key, its current rows (encoded) whenever they change; update mode."""
+def latest_state_stream(stream: DataFrame, key: str, time: str, value: str, buckets: int = 256) -> DataFrame:
+    """Per key, its current rows (encoded) whenever they change; update mode.
+
+    State is grouped into ``buckets`` hash buckets of keys, so each
+    micro-batch calls Python once per touched bucket rather than once per
+    key; choose more buckets for more keys so a bucket's state stays small.
+    """
     key_type = stream.schema[key].dataType
     value_type = stream.schema[value].dataType
-    enc = encode(stream, key, time, value)
+    enc = encode(stream, key, time, value).withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     out_schema = T.StructType(
         [
             T.StructField(key, key_type),
@@ -110,13 +124,14 @@ def latest_state_stream(stream: DataFrame, key: str, time: str, value: str) -> D
     )
     state_schema = T.StructType(
         [
-            T.StructField("t", T.LongType()),
+            T.StructField("keys", T.ArrayType(key_type)),
+            T.StructField("ts", T.ArrayType(T.LongType())),
             T.StructField("vs", T.ArrayType(value_type)),
             T.StructField("nulls", T.ArrayType(T.BooleanType())),
             T.StructField("nans", T.ArrayType(T.BooleanType())),
         ]
     )
-    return enc.groupBy(key).applyInPandasWithState(
+    return enc.groupBy("__bucket").applyInPandasWithState(
         _latest_state(key), out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -166,6 +181,7 @@ def run_current_state(
     store: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    buckets: int = 256,
 ):
     """Stream Parquet files arriving in ``landing`` into a keyed table of each
     key's latest-dated values under ``store``.
@@ -189,7 +205,7 @@ def run_current_state(
         result.upsert(decode(batch, key, time, value, value_type), batch_id)
 
     writer = (
-        latest_state_stream(stream, key, time, value)
+        latest_state_stream(stream, key, time, value, buckets)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{store}/checkpoint")
         .foreachBatch(sink)
