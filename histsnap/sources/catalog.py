@@ -56,7 +56,9 @@ class Source:
         if self.kind == "table":
             return spark.read.table(name)
         if self.kind == "jdbc":
-            return spark.read.jdbc(self.location, name, properties=dict(self.options))
+            # Options may carry partitionColumn, lowerBound, upperBound and
+            # numPartitions so that large tables are read in parallel.
+            return spark.read.format("jdbc").options(url=self.location, dbtable=name, **dict(self.options)).load()
         raise ValueError(f"unknown source kind {self.kind!r}")
 
 
