@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from histsnap.jobs.common import ENTITY_HISTORIES, ROLE_NAMES, history, table, union_all
 from histsnap.operators.join import asof_join
-from histsnap.plans.snapshot import _aligned
+from histsnap.plans.base import _aligned
 from histsnap.session import new_run_folder
 from histsnap.sources.sinks import write_snapshot
 

@@ -129,3 +129,22 @@ MIRROR_LEAK_AUDIT_SQL = " UNION ALL ".join(
     _leak_sql(t, "student_no" if t == "stud_grp" else "id_stud", "since" if t == "stud_grp" else "dat")
     for t in MIRROR_AUDIT_TABLES
 )
+
+
+def rating_by_course_as_of(spark: SparkSession, base: str, d=CUTOFF) -> DataFrame:
+    """Latest rating per student and course on or before the cutoff, ties kept.
+
+    The key is the pair (student, course), carried as one struct column, so
+    the lookup is the same single-key plan: one shuffle on the pair with the
+    partial group limit before it.
+    """
+    raw = table(spark, base, "stud_rating")
+    keyed = raw.select(F.struct("id_stud", "course").alias("student_course"), "dat", "rating")
+    lk = as_of(bind_roles(keyed, 0, 1, 2), d)
+    return lk.select("student_course.id_stud", "student_course.course", "rating")
+
+
+RATING_BY_COURSE_AS_OF_SQL = (
+    f"SELECT id_stud, course, rating FROM (SELECT *, max(dat) OVER (PARTITION BY id_stud, course) AS latest__ "
+    f"FROM stud_rating WHERE dat IS NOT NULL AND dat <= {sql_date(CUTOFF)}) WHERE dat = latest__"
+)

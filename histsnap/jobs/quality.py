@@ -22,7 +22,7 @@ from histsnap.jobs.common import (
     union_all,
 )
 from histsnap.operators import quality as q
-from histsnap.operators.intervals import compact, validity_intervals
+from histsnap.operators.intervals import change_dates, compact, validity_intervals
 from histsnap.plans.dimension import scd2
 from histsnap.session import new_run_folder
 from histsnap.sources.sinks import write_snapshot
@@ -261,3 +261,57 @@ STUDENT_DIMENSION_SQL = (
     "JOIN f ON f.id_stud = cp.id_stud AND f.dat = cp.tf JOIN g ON g.id_stud = cp.id_stud AND g.dat = cp.tg "
     "JOIN s ON s.id_stud = cp.id_stud AND s.dat = cp.ts"
 )
+
+
+CHANGE_COUNT_TABLES = ENTITY_HISTORIES
+
+
+def attribute_change_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per history and calendar month of the effective date: ``rows`` taking
+    effect, ``new_keys`` (keys whose first date falls in the month) and
+    ``changes`` (dates on which a key's value set really changed).
+
+    Rows with a null key or date are not counted.  Months come from the
+    data; a month with no row is absent.
+    """
+    parts = []
+    for n in CHANGE_COUNT_TABLES:
+        h = history(spark, base, n)
+        rows = (
+            h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull())
+            .groupBy(F.trunc(h.time, "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+        changes = change_dates(h).groupBy(F.trunc(h.time, "month").alias("month")).agg(
+            F.sum(F.col("first").cast("long")).alias("new_keys"),
+            F.sum(F.col("changed").cast("long")).alias("changes"),
+        )
+        parts.append(
+            rows.join(changes, "month", "inner").select(
+                F.lit(n).alias("table_name"), "month", "rows", "new_keys", "changes"
+            )
+        )
+    return union_all(parts)
+
+
+def _change_count_sql(t):
+    k, d, v = ROLE_NAMES[t]
+    sets = (
+        f"SELECT {k}, {d}, list_sort(list(DISTINCT {v}) FILTER (WHERE {v} IS NOT NULL)) AS vals, "
+        f"bool_or({v} IS NULL) AS hn FROM {t} WHERE {k} IS NOT NULL AND {d} IS NOT NULL GROUP BY {k}, {d}"
+    )
+    lagged = (
+        f"SELECT *, lag(vals) OVER w AS pv, lag(hn) OVER w AS pn, row_number() OVER w AS rn FROM ({sets}) "
+        f"WINDOW w AS (PARTITION BY {k} ORDER BY {d})"
+    )
+    return (
+        f"SELECT '{t}' AS table_name, m AS month, rows, new_keys, changes FROM "
+        f"(SELECT date_trunc('month', {d})::DATE AS m, count(*) AS rows FROM {t} "
+        f"WHERE {k} IS NOT NULL AND {d} IS NOT NULL GROUP BY 1) "
+        f"JOIN (SELECT date_trunc('month', {d})::DATE AS m, count(*) FILTER (WHERE rn = 1) AS new_keys, "
+        f"count(*) FILTER (WHERE rn > 1 AND (pv IS DISTINCT FROM vals OR pn IS DISTINCT FROM hn)) AS changes "
+        f"FROM ({lagged}) GROUP BY 1) USING (m)"
+    )
+
+
+ATTRIBUTE_CHANGE_COUNTS_SQL = " UNION ALL ".join(_change_count_sql(t) for t in CHANGE_COUNT_TABLES)

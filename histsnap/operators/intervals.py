@@ -119,22 +119,32 @@ def value_sets(h: History, set_col: str = "__set") -> DataFrame:
     )
 
 
-def compact(h: History) -> DataFrame:
-    """Drop dates whose value set repeats the one already in force.
+def change_dates(h: History) -> DataFrame:
+    """Per non-null ``(key, time)``: ``first`` (the key's first date) and
+    ``changed`` (the set of distinct values differs from the previous date's;
+    null counts as a value, text compares exactly).
 
-    Per key, dates are taken in order; a date is kept if it is the key's first
-    or its set of distinct values (null counts, text exact) differs from the
-    previous date's.  Returns one row per kept date and distinct value.  Any
-    backward lookup, de-duplicated, is unchanged.
+    The window per key runs over distinct dates only, one row each.
     """
     w = Window.partitionBy(h.key).orderBy(h.time)
     sets = (
         value_sets(h)
         .withColumn("__prev_set", F.lag("__set").over(w))
         .withColumn("__prev_null", F.lag("__set_null").over(w))
-        .withColumn("__first", F.row_number().over(w) == 1)
+        .withColumn("first", F.row_number().over(w) == 1)
     )
     same = F.col("__prev_set").eqNullSafe(F.col("__set")) & F.col("__prev_null").eqNullSafe(F.col("__set_null"))
-    kept = sets.where(F.col("__first") | ~same)
+    return sets.select(h.key, h.time, "first", (~F.col("first") & ~same).alias("changed"))
+
+
+def compact(h: History) -> DataFrame:
+    """Drop dates whose value set repeats the one already in force.
+
+    Per key, dates are taken in order; a date is kept if it is the key's first
+    or its set of distinct values (null counts, text exact) differs from the
+    previous date's.  Returns one row per kept date and distinct value.  Any
+    backward lookup, de-duplicated, is unchanged.
+    """
+    kept = change_dates(h).where(F.col("first") | F.col("changed"))
     rows = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull()).select(h.key, h.time, h.value).distinct()
     return rows.join(kept.select(h.key, h.time), [h.key, h.time], "left_semi")

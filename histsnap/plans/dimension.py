@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histsnap.history import History
-from histsnap.plans.snapshot import _aligned, check_histories
+from histsnap.plans.base import _aligned, check_histories
 
 
 def change_points(histories: Sequence[History], key: str | None = None) -> DataFrame:
@@ -47,12 +47,15 @@ def change_points(histories: Sequence[History], key: str | None = None) -> DataF
     return per_point.withColumn("valid_to", F.lead("valid_from").over(nxt))
 
 
-def scd2(histories: Sequence[History], key: str | None = None) -> DataFrame:
-    """Distinct dimension rows ``key, valid_from, valid_to, v1..vN``.
+def change_point_rows(histories: Sequence[History], key: str | None = None, distinct: bool = True) -> DataFrame:
+    """``key, valid_from, valid_to, v1..vN``: per change point, the rows of the
+    keyed inner backward snapshot at that point (the product of each
+    history's rows at its latest date).
 
-    Each row holds the backward snapshot at its change point (ties give
-    several rows over one interval).  Change points where some history has no
-    value yet give no row.  Rows with a null key or date are ignored.
+    With ``distinct`` copies collapse (the dimension); without, every row of
+    the snapshot is kept, ties and copies multiplying as in a snapshot.
+    Change points where some history has no value yet give no row; rows with
+    a null key or date are ignored.
     """
     check_histories(histories)
     key = key or histories[0].key
@@ -61,10 +64,21 @@ def scd2(histories: Sequence[History], key: str | None = None) -> DataFrame:
     ready = reduce(lambda a, b: a & b, [F.col(f"__t{i}").isNotNull() for i in range(len(hs))])
     out = points.where(ready)
     for i, h in enumerate(hs):
-        vals = (
-            h.df.where(F.col(key).isNotNull() & F.col(h.time).isNotNull())
-            .select(key, F.col(h.time).alias(f"__t{i}"), h.value)
-            .distinct()
+        vals = h.df.where(F.col(key).isNotNull() & F.col(h.time).isNotNull()).select(
+            key, F.col(h.time).alias(f"__t{i}"), h.value
         )
+        if distinct:
+            vals = vals.distinct()
         out = out.join(vals, [key, f"__t{i}"], "inner")
-    return out.select(key, "valid_from", "valid_to", *[h.value for h in hs]).distinct()
+    out = out.select(key, "valid_from", "valid_to", *[h.value for h in hs])
+    return out.distinct() if distinct else out
+
+
+def scd2(histories: Sequence[History], key: str | None = None) -> DataFrame:
+    """Distinct dimension rows ``key, valid_from, valid_to, v1..vN``.
+
+    Each row holds the backward snapshot at its change point (ties give
+    several rows over one interval).  Change points where some history has no
+    value yet give no row.  Rows with a null key or date are ignored.
+    """
+    return change_point_rows(histories, key, distinct=True)

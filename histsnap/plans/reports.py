@@ -14,7 +14,8 @@ from histsnap.functions.timecols import cutoff_lit, time_as_comparable
 from histsnap.functions.values import distinct_values_sorted
 from histsnap.history import History
 from histsnap.operators.asof import as_of
-from histsnap.plans.snapshot import _aligned, check_histories, lookups
+from histsnap.plans.base import _aligned, check_histories
+from histsnap.plans.snapshot import lookups
 
 
 def snapshot_counts(histories: Sequence[History], d, key: str | None = None, count_col: str = "copies") -> DataFrame:

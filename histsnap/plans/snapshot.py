@@ -19,30 +19,10 @@ from pyspark.sql import functions as F
 
 from histsnap.history import History
 from histsnap.operators.asof import as_of
-from histsnap.operators.intervals import BROADCAST_CUTOFFS_LIMIT, as_of_series
+from histsnap.operators.intervals import BROADCAST_CUTOFFS_LIMIT, expand_over_cutoffs
 from histsnap.operators.join import join_on_key
-
-
-def check_histories(histories: Sequence[History]) -> None:
-    """Refuse an empty list and duplicate value names."""
-    if not histories:
-        raise ValueError("a snapshot needs at least one history")
-    seen: set[str] = set()
-    for h in histories:
-        if h.value in seen:
-            raise ValueError(f"duplicate value column {h.value!r}; rename one history's value")
-        seen.add(h.value)
-
-
-def _aligned(histories: Sequence[History], key: str) -> list[History]:
-    """Histories with one key name and one key type, so joins need no casts."""
-    key_type = histories[0].df.schema[histories[0].key].dataType
-    out = []
-    for h in histories:
-        if h.df.schema[h.key].dataType != key_type:
-            h = h.with_df(h.df.withColumn(h.key, F.col(h.key).cast(key_type)))
-        out.append(h.renamed(key=key) if h.key != key else h)
-    return out
+from histsnap.plans.base import _aligned, check_histories
+from histsnap.plans.dimension import change_point_rows
 
 
 def lookups(
@@ -92,6 +72,21 @@ def snapshot(
     return joined.select(*([key] if keep_key else []), *values)
 
 
+def expand_change_points(
+    rows: DataFrame,
+    cutoffs: DataFrame,
+    key: str,
+    values: Sequence[str],
+    cutoff_col: str = "d",
+    out_col: str = "cutoff_date",
+    broadcast_limit: int = BROADCAST_CUTOFFS_LIMIT,
+) -> DataFrame:
+    """Pair change-point snapshot rows (see ``change_point_rows``) with the
+    cutoffs up to each row's next change point: ``(out_col, key, values)``."""
+    expanded = expand_over_cutoffs(rows, "valid_from", "valid_to", cutoffs, cutoff_col, out_col, broadcast_limit)
+    return expanded.select(out_col, key, *values)
+
+
 def snapshot_series(
     histories: Sequence[History],
     cutoffs: DataFrame,
@@ -103,17 +98,14 @@ def snapshot_series(
     """Keyed backward snapshots at every cutoff in ``cutoffs``, in one pass.
 
     Returns ``(out_col, key, v1..vN)``; the rows of one cutoff equal
-    ``snapshot(histories, cutoff, keep_key=True)``.  Each history is turned
-    into validity intervals once and paired with the cutoffs it covers, then
-    the histories are joined on ``(cutoff, key)``.
+    ``snapshot(histories, cutoff, keep_key=True)``.  The snapshot is built
+    once per change point of each key (a date where any history changes) and
+    each change point's rows are then paired with the cutoffs up to the next
+    change point.  All joins work on history-sized data; the expansion over
+    cutoffs is the last step and needs no shuffle.
     """
     check_histories(histories)
     key = key or histories[0].key
-    frames = []
-    for h in _aligned(histories, key):
-        s = as_of_series(h, cutoffs, cutoff_col, out_col, broadcast_limit=broadcast_limit)
-        frames.append(s)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.join(f, [out_col, key], "inner")
-    return out.select(out_col, key, *[h.value for h in histories])
+    rows = change_point_rows(histories, key, distinct=False)
+    values = [h.value for h in histories]
+    return expand_change_points(rows, cutoffs, key, values, cutoff_col, out_col, broadcast_limit)

@@ -32,12 +32,19 @@ def write_snapshot(
 
 
 def replace_partitions(df: DataFrame, target: str, partition_by: Iterable[str], format: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df``; others stay untouched."""
+    """Overwrite only the partitions present in ``df``; others stay untouched.
+
+    Rows are rebalanced on the partition columns first, so adaptive execution
+    packs small partitions into few files and splits large ones into tasks of
+    the advisory size, instead of every task writing a file per partition.
+    """
+    parts = list(partition_by)
     (
-        df.write.format(format)
+        df.hint("rebalance", *parts)
+        .write.format(format)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy(*parts)
         .save(target)
     )
 
