@@ -22,6 +22,27 @@ def _tag(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.lit(name).alias("table_name"), *df.columns)
 
 
+def _combine_rows(name: str, parts: list[DataFrame], columns: list[str]) -> DataFrame:
+    """Merge one-row aggregates that each fill some of ``columns`` into one
+    row: union them (missing columns null) and take each column's non-null
+    value.  A union and a grouped aggregate, so no join of single rows."""
+    filled = []
+    for p in parts:
+        have = set(p.columns)
+        filled.append(
+            p.select(
+                F.lit(name).alias("table_name"),
+                *[F.col(c) if c in have else F.lit(None).alias(c) for c in columns],
+            )
+        )
+    schema_src = {c: t for p in parts for c, t in p.dtypes}
+    typed = [f.select("table_name", *[F.col(c).cast(schema_src[c]).alias(c) for c in columns]) for f in filled]
+    out = typed[0]
+    for f in typed[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("table_name").agg(*[F.max(c).alias(c) for c in columns])
+
+
 def profile(df: DataFrame, name: str, key: int = 0, time: int = 1, value: int = 2) -> DataFrame:
     """One row describing a raw history table.
 
@@ -30,6 +51,9 @@ def profile(df: DataFrame, name: str, key: int = 0, time: int = 1, value: int =
     distinct whole rows, nulls equal); ``conflict_pairs`` (non-null
     ``(key, date)`` pairs with more than one distinct value, null counting as
     a value); ``min_date`` and ``max_date`` over non-null dates.
+
+    One shuffle groups whole rows with their multiplicity; every measure is
+    then an aggregate of that grouped table.
     """
     cols = df.columns
     k, t, v = cols[key], cols[time], cols[value]
@@ -43,11 +67,11 @@ def profile(df: DataFrame, name: str, key: int = 0, time: int = 1, value: int =
         nsum(F.col(k).isNull()).alias("null_keys"),
         nsum(F.col(t).isNull()).alias("null_dates"),
         nsum(F.col(v).isNull()).alias("null_values"),
-        F.count(F.lit(1)).alias("__distinct_rows"),
+        (nsum(F.lit(True)) - F.count(F.lit(1))).cast("long").alias("copy_rows"),
         F.min(t).alias("min_date"),
         F.max(t).alias("max_date"),
     )
-    keys = whole.where(F.col(k).isNotNull()).select(k).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
+    keys = whole.where(F.col(k).isNotNull()).select(k).distinct().agg(F.count(F.lit(1)).cast("long").alias("distinct_keys"))
     conflicts = (
         whole.where(F.col(k).isNotNull() & F.col(t).isNotNull())
         .select(k, t, v)
@@ -55,21 +79,13 @@ def profile(df: DataFrame, name: str, key: int = 0, time: int = 1, value: int =
         .groupBy(k, t)
         .agg(F.count(F.lit(1)).alias("__values"))
         .where(F.col("__values") > 1)
-        .agg(F.count(F.lit(1)).alias("conflict_pairs"))
-    )
-    joined = _tag(base, name).join(_tag(keys, name), "table_name").join(_tag(conflicts, name), "table_name")
-    return joined.select(
-        "table_name",
-        "rows",
-        "null_keys",
-        "null_dates",
-        "null_values",
-        F.col("distinct_keys").cast("long"),
-        (F.col("rows") - F.col("__distinct_rows")).cast("long").alias("copy_rows"),
-        F.col("conflict_pairs").cast("long"),
-        F.col("min_date"),
-        F.col("max_date"),
+        .agg(F.count(F.lit(1)).cast("long").alias("conflict_pairs"))
     )
+    columns = [
+        "rows", "null_keys", "null_dates", "null_values", "distinct_keys", "copy_rows", "conflict_pairs",
+        "min_date", "max_date",
+    ]
+    return _combine_rows(name, [base, keys, conflicts], columns).select("table_name", *columns)
 
 
 def dedupe(h: History, loaded_col: str) -> DataFrame:
@@ -122,22 +138,26 @@ def heaviest_keys(df: DataFrame, name: str, key: int = 0, top: int = 5) -> DataF
 
     Counting is a map-side-combined aggregate; the top rows are taken with a
     distributed ordered limit, so no task sees more than the per-task top.
+    The table's total joins them through a union of a handful of rows.
     """
     k = df.columns[key]
     counts = df.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias("rows"))
-    best = counts.orderBy(F.col("rows").desc(), F.col(k).asc()).limit(top)
-    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col(k).asc())))
-    total = _tag(df.agg(F.count(F.lit(1)).alias("__total")), name)
-    return (
-        _tag(ranked, name)
-        .join(total, "table_name")
-        .select(
-            "table_name",
-            F.col("rank").cast("int"),
-            F.col(k).cast("long").alias("key_value"),
-            F.col("rows").cast("long"),
-            (F.col("rows") / F.col("__total")).alias("share"),
-        )
+    best = counts.orderBy(F.col("rows").desc(), F.col(k).asc()).limit(top).select(
+        F.col(k).cast("long").alias("key_value"), F.col("rows").cast("long"), F.lit(None).cast("long").alias("__total")
+    )
+    total = df.agg(F.count(F.lit(1)).alias("__total")).select(
+        F.lit(None).cast("long").alias("key_value"), F.lit(None).cast("long").alias("rows"), F.col("__total").cast("long")
+    )
+    both = _tag(best.unionByName(total), name)
+    per_table = Window.partitionBy("table_name")
+    ranked = both.withColumn("__all", F.max("__total").over(per_table)).where(F.col("rows").isNotNull())
+    order = Window.partitionBy("table_name").orderBy(F.col("rows").desc(), F.col("key_value").asc())
+    return ranked.select(
+        "table_name",
+        F.row_number().over(order).cast("int").alias("rank"),
+        "key_value",
+        "rows",
+        (F.col("rows") / F.col("__all")).alias("share"),
     )
 
 
