@@ -2,7 +2,7 @@
 
 from histsnap.operators.asof import as_of, latest_times, min_gap, mirror_leaks, up_to, with_distance
 from histsnap.operators.intervals import as_of_series, compact, expand_over_cutoffs, validity_intervals
-from histsnap.operators.join import AsOfIndex, asof_join, join_on_key
+from histsnap.operators.join import AsOfIndex, asof_join, join_attributes, join_on_key
 
 __all__ = [
     "AsOfIndex",
@@ -11,6 +11,7 @@ __all__ = [
     "asof_join",
     "compact",
     "expand_over_cutoffs",
+    "join_attributes",
     "join_on_key",
     "latest_times",
     "min_gap",

@@ -49,6 +49,17 @@ def join_on_key(frames: Sequence[DataFrame], key: str, how: str = "inner") -> Da
     return out
 
 
+def join_attributes(lookups: Sequence[DataFrame], how: str = "inner") -> DataFrame:
+    """Join as-of lookups ``(key, value...)`` on the key, in list order.
+
+    The key takes the first lookup's key name; key names of later lookups may
+    differ.  See ``join_on_key``.
+    """
+    if not lookups:
+        raise ValueError("at least one lookup is needed")
+    return join_on_key(lookups, lookups[0].columns[0], how)
+
+
 class AsOfIndex:
     """A history prepared for as-of joins with a cutoff per probe row.
 

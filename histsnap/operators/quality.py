@@ -67,25 +67,24 @@ def profile(df: DataFrame, name: str, key: int = 0, time: int = 1, value: int =
         nsum(F.col(k).isNull()).alias("null_keys"),
         nsum(F.col(t).isNull()).alias("null_dates"),
         nsum(F.col(v).isNull()).alias("null_values"),
+        F.countDistinct(k).cast("long").alias("distinct_keys"),
         (nsum(F.lit(True)) - F.count(F.lit(1))).cast("long").alias("copy_rows"),
         F.min(t).alias("min_date"),
         F.max(t).alias("max_date"),
     )
-    keys = whole.where(F.col(k).isNotNull()).select(k).distinct().agg(F.count(F.lit(1)).cast("long").alias("distinct_keys"))
+    # Distinct values per (key, date), null counting as one value.
+    n_values = F.countDistinct(v) + F.max(F.col(v).isNull().cast("int"))
     conflicts = (
         whole.where(F.col(k).isNotNull() & F.col(t).isNotNull())
-        .select(k, t, v)
-        .distinct()
         .groupBy(k, t)
-        .agg(F.count(F.lit(1)).alias("__values"))
-        .where(F.col("__values") > 1)
-        .agg(F.count(F.lit(1)).cast("long").alias("conflict_pairs"))
+        .agg(n_values.alias("__values"))
+        .agg(F.count(F.when(F.col("__values") > 1, True)).cast("long").alias("conflict_pairs"))
     )
     columns = [
         "rows", "null_keys", "null_dates", "null_values", "distinct_keys", "copy_rows", "conflict_pairs",
         "min_date", "max_date",
     ]
-    return _combine_rows(name, [base, keys, conflicts], columns).select("table_name", *columns)
+    return _combine_rows(name, [base, conflicts], columns).select("table_name", *columns)
 
 
 def dedupe(h: History, loaded_col: str) -> DataFrame:

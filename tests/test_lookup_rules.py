@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histsnap import as_of, bind_roles, min_gap, snapshot
+from histsnap.operators import join_attributes
 from histsnap.sources import Source, TableNotFound, load_histories, parse_source_list
 from tests import fixtures as fx
 from tests.conftest import assert_bags_equal
@@ -142,3 +143,17 @@ def test_catalog_tables_and_missing_views(spark):
     assert [h.name for h in hs] == ["surnames_view"]
     with pytest.raises(TableNotFound):
         load_histories(spark, Source("table"), "no_such_view")
+
+
+def test_reordering_histories_only_reorders_columns(spark, hs):
+    a = snapshot(list(hs), fx.CUTOFF, keep_key=True)
+    b = snapshot([hs[2], hs[0], hs[1]], fx.CUTOFF, keep_key=True)
+    assert b.columns == ["student_no", "cohort", "surname", "height"]
+    assert_bags_equal(b.select("student_no", "surname", "height", "cohort").collect(), a.collect())
+
+
+def test_join_attributes_keeps_first_key_name(spark, hs):
+    lks = [as_of(h, fx.CUTOFF) for h in (hs[2], hs[0])]
+    j = join_attributes(lks)
+    assert j.columns == ["student_no", "cohort", "surname"]
+    assert_bags_equal(j.collect(), [(1, "A", "Baker"), (4, "B", "Frost"), (6, "E", None)])
