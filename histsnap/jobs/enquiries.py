@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histsnap.jobs.common import ENTITY_HISTORIES, ROLE_NAMES, history, table, union_all
-from histsnap.operators.join import asof_join
+from histsnap.operators.join import asof_join, asof_join_many
 from histsnap.plans.base import _aligned
 from histsnap.session import new_run_folder
 from histsnap.sources.sinks import write_snapshot
@@ -40,13 +40,12 @@ ENQUIRY_SURNAMES_SQL = (
 def enquiry_certificates(spark: SparkSession, base: str) -> DataFrame:
     """Surname, group and status as they stood on each enquiry's date.
 
-    Three as-of joins in a row; each keeps every enquiry, so an attribute
-    without a value contributes one null and present ones multiply.
+    One multi-history as-of join: every enquiry is kept, an attribute without
+    a value contributes one null and tied values multiply.
     """
-    out = table(spark, base, "enquiries").select("enq_id", "id_stud", "asked_on")
-    for name in ("stud_fam", "stud_grp", "stud_status"):
-        out = asof_join(out, "id_stud", "asked_on", history(spark, base, name))
-    return out.select("enq_id", "fam", "grp", "status")
+    enq = table(spark, base, "enquiries").select("enq_id", "id_stud", "asked_on")
+    hs = [history(spark, base, name) for name in ("stud_fam", "stud_grp", "stud_status")]
+    return asof_join_many(enq, "id_stud", "asked_on", hs).select("enq_id", "fam", "grp", "status")
 
 
 ENQUIRY_CERTIFICATES_SQL = (

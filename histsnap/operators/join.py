@@ -167,3 +167,76 @@ def asof_join(
     a hot key spread over tasks by time.
     """
     return AsOfIndex(h).join(probes, probe_key, probe_time, value_name, time_name)
+
+
+def asof_join_many(
+    probes: DataFrame,
+    probe_key: str,
+    probe_time: str,
+    histories: Sequence[History],
+    value_names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Left as-of join of several histories at once, a cutoff per probe row.
+
+    Per probe row and history, the matches are the history's rows of the key
+    at its greatest time on or before the probe's time; the output has one
+    row per combination of matches (the product), an empty match set counting
+    as one null.  Columns: the probe's, then one value per history.
+
+    The latest times of every history come from one window per key over the
+    union of all histories' distinct ``(key, time)`` pairs and the probes'
+    distinct pairs, so the probes are ordered once however many histories
+    there are.
+    """
+    if not histories:
+        raise ValueError("at least one history is needed")
+    names = list(value_names or [h.value for h in histories])
+    if len(set(names)) != len(names):
+        raise ValueError(f"duplicate value names {names}")
+    for c in names:
+        if c in probes.columns:
+            raise ValueError(f"column {c!r} already exists in the probes")
+    key_type = histories[0].df.schema[histories[0].key].dataType
+    dtype = histories[0].time_type
+    for h in histories:
+        if type(h.time_type) is not type(dtype):
+            raise ValueError("all histories need the same time type")
+
+    def dated(h: History, tag: int) -> DataFrame:
+        return (
+            h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull())
+            .select(F.col(h.key).cast(key_type).alias("__k"), time_as_comparable(F.col(h.time), dtype).alias("__pt"))
+            .distinct()
+            .withColumn("__tag", F.lit(tag))
+        )
+
+    asked = (
+        probes.where(F.col(probe_key).isNotNull() & F.col(probe_time).isNotNull())
+        .select(F.col(probe_key).cast(key_type).alias("__k"), time_as_comparable(F.col(probe_time), dtype).alias("__pt"))
+        .distinct()
+        .withColumn("__tag", F.lit(-1))
+    )
+    merged = asked
+    for i, h in enumerate(histories):
+        merged = merged.unionByName(dated(h, i))
+    w = Window.partitionBy("__k").orderBy("__pt").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = merged.select(
+        "__k",
+        "__pt",
+        "__tag",
+        *[F.max(F.when(F.col("__tag") == i, F.col("__pt"))).over(w).alias(f"__t{i}") for i in range(len(histories))],
+    ).where(F.col("__tag") == -1)
+    answers = latest.drop("__tag")
+    for i, (h, name) in enumerate(zip(histories, names)):
+        rows = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull()).select(
+            F.col(h.key).cast(key_type).alias("__k"),
+            time_as_comparable(F.col(h.time), dtype).alias(f"__t{i}"),
+            F.col(h.value).alias(name),
+        )
+        answers = answers.join(rows, ["__k", f"__t{i}"], "left")
+    answers = answers.select("__k", "__pt", *names)
+    p = probes.alias("__p")
+    cond = (F.col(probe_key).cast(key_type) == F.col("__k")) & (
+        time_as_comparable(F.col(probe_time), dtype) == F.col("__pt")
+    )
+    return p.join(answers, cond, "left").select(*[F.col(f"__p.{c}") for c in probes.columns], *names)

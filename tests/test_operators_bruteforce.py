@@ -170,3 +170,25 @@ def test_dimension_matches_per_change_point_snapshots(spark):
             ys = [v for kk, v in brute_backward(b, c) if kk == k]
             want |= {(k, c, nxt, x, y) for x in xs for y in ys}
     assert_bags_equal(got, want)
+
+
+def test_asof_join_many_is_the_product_of_single_joins(spark):
+    from histsnap.operators import asof_join_many
+
+    a, b = random_rows(15), random_rows(16, values="xyz")
+    rnd = random.Random(15)
+    probes = [(i, rnd.choice([None, rnd.randrange(27)]) if rnd.random() < 0.2 else rnd.randrange(25),
+               BASE + dt.timedelta(days=rnd.randrange(-5, 45))) for i in range(100)]
+    pschema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("k", T.LongType()), T.StructField("asked", T.DateType())]
+    )
+    ha = bind_roles(spark.createDataFrame(a, SCHEMA))
+    hb = bind_roles(spark.createDataFrame(b, SCHEMA).withColumnRenamed("v", "w"))
+    got = asof_join_many(spark.createDataFrame(probes, pschema), "k", "asked", [ha, hb]).collect()
+
+    def matches(rows, k, asked):
+        best = latest(rows, asked).get(k) if k is not None else None
+        return [v for kk, t, v in rows if best is not None and kk == k and t == best] or [None]
+
+    want = [(i, k, asked, x, y) for i, k, asked in probes for x in matches(a, k, asked) for y in matches(b, k, asked)]
+    assert_bags_equal(got, want)
