@@ -24,7 +24,7 @@ def status_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_status_history(spark: SparkSession, base: str, store: str, batches_per_commit: int = 1) -> DataFrame:
     """Merge all pending daily batches of the status history into ``store``."""
-    hs = HistoryStore(spark, store, STATUS_IDENTITY, "loaded_at")
+    hs = HistoryStore(spark, store, STATUS_IDENTITY, "loaded_at", month_of="dat")
     return hs.merge(status_batches(spark, base), "batch", batches_per_commit).select(*STATUS_IDENTITY, "loaded_at")
 
 

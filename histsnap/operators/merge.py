@@ -28,7 +28,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from histsnap.sources.sinks import hadoop_fs, read_text_marker, write_text_marker
+from histsnap.session import shared_dir
+from histsnap.sources.sinks import hadoop_fs, read_text_marker, replace_partitions, write_text_marker
 
 log = logging.getLogger(__name__)
 
@@ -72,15 +73,72 @@ def pending_batches(rows: DataFrame, batch_col: str, after: str | None) -> list[
     return sorted(r[0] for r in ids.collect())
 
 
+class BucketedKeyedTable:
+    """A keyed table stored as folder partitions of key hash buckets.
+
+    ``replace`` merges changed rows into only the buckets they touch: the
+    touched buckets' stored rows and the changes are merged, checkpointed to
+    the shared checkpoint folder (which cuts the lineage to the files about to
+    be replaced) and written back with dynamic partition overwrite.  Work per
+    change grows with the touched buckets, not with the whole table.
+    """
+
+    BUCKET = "__bucket"
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+
+    def exists(self) -> bool:
+        fs, p = hadoop_fs(self.spark, self.folder)
+        return bool(fs.exists(p))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.folder)
+
+    def replace(self, changes: DataFrame, merge) -> None:
+        """``merge(stored_rows_or_None, changes)`` gives the new rows of the
+        touched buckets (without the bucket column)."""
+        shared_dir(self.spark)
+        changes = self.bucket_of(changes).checkpoint(eager=True)
+        # The touched bucket numbers (at most ``buckets`` small integers).
+        touched = [r[0] for r in changes.select(self.BUCKET).distinct().collect()]
+        if not touched:
+            return
+        old = None
+        if self.exists():
+            old = self.read().where(F.col(self.BUCKET).isin(touched)).drop(self.BUCKET)
+        merged = self.bucket_of(merge(old, changes.drop(self.BUCKET))).checkpoint(eager=True)
+        replace_partitions(merged, self.folder, [self.BUCKET])
+
+    def table(self) -> DataFrame:
+        return self.read().drop(self.BUCKET)
+
+
 class HistoryStore:
-    """An append-only, copy-free stored history (see the module docstring)."""
+    """An append-only, copy-free stored history (see the module docstring).
+
+    With ``month_of`` (a date column among the identity columns) the store is
+    partitioned by that date's month; since an equal row has the same date, a
+    batch is compared only with the stored months it touches.
+    """
 
-    def __init__(self, spark: SparkSession, store: str, identity: Sequence[str], loaded_col: str):
+    def __init__(
+        self, spark: SparkSession, store: str, identity: Sequence[str], loaded_col: str, month_of: str | None = None
+    ):
         self.spark = spark
         self.store = store.rstrip("/")
         self.data = f"{self.store}/data"
         self.identity = list(identity)
         self.loaded_col = loaded_col
+        self.month_of = month_of
+        if month_of is not None and month_of not in self.identity:
+            raise ValueError("month_of must be one of the identity columns")
         self.log = CommitLog(spark, self.store)
 
     def _stored(self) -> DataFrame | None:
@@ -93,8 +151,21 @@ class HistoryStore:
         fresh = batch.groupBy(*self.identity).agg(
             F.min(self.loaded_col).alias(self.loaded_col), F.min(F.col(batch_col).cast("string")).alias("batch")
         )
+        parts = []
+        if self.month_of is not None:
+            fresh = fresh.withColumn("__month", F.trunc(self.month_of, "month"))
+            parts = ["__month"]
         stored = self._stored()
         if stored is not None:
+            if self.month_of is not None:
+                # The months of the batch: a small calendar list, used to prune
+                # the stored partitions.
+                months = [r[0] for r in fresh.select("__month").distinct().collect()]
+                known = [m for m in months if m is not None]
+                keep = F.col("__month").isin(known) if known else F.lit(False)
+                if len(known) < len(months):
+                    keep = keep | F.col("__month").isNull()
+                stored = stored.where(keep)
             cond = None
             s = stored.select(*self.identity).alias("s")
             f = fresh.alias("f")
@@ -102,8 +173,11 @@ class HistoryStore:
                 eq = F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
                 cond = eq if cond is None else cond & eq
             fresh = f.join(s, cond, "left_anti")
-        fresh.select(*self.identity, self.loaded_col, "batch").write.mode("append").parquet(self.data)
-
+        out = fresh.select(*self.identity, self.loaded_col, "batch", *parts)
+        w = out.write.mode("append")
+        if parts:
+            w = w.partitionBy(*parts)
+        w.parquet(self.data)
     def merge(self, rows: DataFrame, batch_col: str, batches_per_commit: int = 1) -> DataFrame:
         """Apply every batch after the last committed one, in order.
 
@@ -124,25 +198,22 @@ class HistoryStore:
         stored = self._stored()
         if stored is None:
             raise ValueError(f"nothing stored in {self.store} yet")
-        return stored
+        return stored.drop("__month")
 
 
 class CurrentStateStore:
     """A keyed table of each key's latest-dated values (see the module docstring).
 
-    Each commit writes a new version folder ``<store>/v<n>`` from the previous
-    version and the batch, and then records it; readers use the latest
-    recorded version, so a half-written version is never seen.
+    The table is kept in hash buckets of the key (``BucketedKeyedTable``); a
+    commit rewrites only the buckets its batch touches.
     """
 
-    def __init__(self, spark: SparkSession, store: str, key: str, time: str, value: str):
+    def __init__(self, spark: SparkSession, store: str, key: str, time: str, value: str, buckets: int = 64):
         self.spark = spark
         self.store = store.rstrip("/")
         self.key, self.time, self.value = key, time, value
         self.log = CommitLog(spark, self.store)
-
-    def _version(self, number: int) -> str:
-        return f"{self.store}/v{number:010d}"
+        self.data = BucketedKeyedTable(spark, f"{self.store}/data", key, buckets)
 
     def latest_rows(self, rows: DataFrame) -> DataFrame:
         """Per non-null key, the distinct values at its greatest non-null date."""
@@ -151,12 +222,13 @@ class CurrentStateStore:
         w = Window.partitionBy(k).orderBy(F.col(t).desc())
         return base.withColumn("__r", F.rank().over(w)).where(F.col("__r") == 1).drop("__r").distinct()
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        """Write version ``number`` = version ``number - 1`` merged with ``batch``."""
-        merged = self.latest_rows(batch)
-        if number > 1:
-            merged = self.latest_rows(self.spark.read.parquet(self._version(number - 1)).unionByName(merged))
-        merged.write.mode("overwrite").parquet(self._version(number))
+    def apply(self, batch: DataFrame) -> None:
+        """Upsert one or more batches' rows."""
+
+        def merge(old, changes):
+            return self.latest_rows(changes if old is None else old.unionByName(changes))
+
+        self.data.replace(self.latest_rows(batch), merge)
 
     def merge(self, rows: DataFrame, batch_col: str, batches_per_commit: int = 1) -> DataFrame:
         """Upsert every batch after the last committed one, in order."""
@@ -164,14 +236,13 @@ class CurrentStateStore:
         for group in _batch_groups(pending_batches(rows, batch_col, last), batches_per_commit):
             lo, hi = group[0], group[-1]
             b = F.col(batch_col).cast("string")
-            self.apply(rows.where((b >= F.lit(lo)) & (b <= F.lit(hi))), number + 1)
+            self.apply(rows.where((b >= F.lit(lo)) & (b <= F.lit(hi))))
             number += 1
             self.log.record(number, hi)
             log.info("state store %s: applied batches %s..%s", self.store, lo, hi)
         return self.table()
 
     def table(self) -> DataFrame:
-        number, _ = self.log.last()
-        if number == 0:
+        if not self.data.exists():
             raise ValueError(f"nothing stored in {self.store} yet")
-        return self.spark.read.parquet(self._version(number))
+        return self.data.table()

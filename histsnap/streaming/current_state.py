@@ -11,9 +11,10 @@ date adds its value; a newer date replaces the values.  The result does not
 depend on arrival order.
 
 The sink keeps a keyed result table updated in place: each micro-batch
-writes a new version with the changed keys' rows replaced, then records it in
-a commit log.  A micro-batch that Spark replays after a failure rewrites the
-same version from the same input, so a restart loses and repeats nothing.
+replaces the changed keys' rows in the hash buckets they fall in, then
+records the micro-batch in a commit log.  A micro-batch that Spark replays
+after a failure either was recorded (and is skipped) or re-applies the same
+upsert, which is idempotent, so a restart loses and repeats nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from histsnap.operators.merge import CommitLog
+from histsnap.operators.merge import BucketedKeyedTable, CommitLog
 
 log = logging.getLogger(__name__)
 
@@ -137,38 +138,39 @@ def latest_state_stream(stream: DataFrame, key: str, time: str, value: str, buck
 
 
 class KeyedResultTable:
-    """A keyed table replaced key by key from streaming micro-batches."""
+    """A keyed table updated in place from streaming micro-batches: the rows
+    of every changed key replace that key's previous rows.
 
-    def __init__(self, spark: SparkSession, folder: str, key: str):
+    Stored in key hash buckets, so a micro-batch rewrites only the buckets of
+    the keys it changed.  Each applied micro-batch is recorded in a commit
+    log; a replayed micro-batch that was already applied is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int = 64):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = key
         self.log = CommitLog(spark, self.folder)
-
-    def _version(self, batch_id: int) -> str:
-        return f"{self.folder}/v{batch_id:010d}"
+        self.data = BucketedKeyedTable(spark, f"{self.folder}/data", key, buckets)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         number, last = self.log.last()
         if last is not None and int(last) >= batch_id:
-            return  # already applied before a restart
-        changed = changed.persist()
-        try:
-            out = changed
-            if last is not None:
-                prev = self.spark.read.parquet(self._version(int(last)))
-                keep = prev.join(changed.select(self.key).distinct(), self.key, "left_anti")
-                out = keep.unionByName(changed)
-            out.write.mode("overwrite").parquet(self._version(batch_id))
-            self.log.record(number + 1, str(batch_id))
-        finally:
-            changed.unpersist()
+            return  # applied before a restart
+
+        def merge(old, changes):
+            if old is None:
+                return changes
+            keep = old.join(changes.select(self.key).distinct(), self.key, "left_anti")
+            return keep.unionByName(changes)
+
+        self.data.replace(changed, merge)
+        self.log.record(number + 1, str(batch_id))
 
     def table(self) -> DataFrame:
-        _, last = self.log.last()
-        if last is None:
+        if not self.data.exists():
             raise ValueError(f"no result committed in {self.folder} yet")
-        return self.spark.read.parquet(self._version(int(last)))
+        return self.data.table()
 
 
 def run_current_state(

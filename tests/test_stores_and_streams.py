@@ -55,14 +55,14 @@ def test_history_store_is_idempotent_and_resumable(spark):
     identity = ["id_stud", "dat", "status", "order_no"]
     want = rows.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at")).collect()
     store = fresh("hist")
-    hs = HistoryStore(spark, store, identity, "loaded_at")
+    hs = HistoryStore(spark, store, identity, "loaded_at", month_of="dat")
     early = rows.where(F.col("batch") <= F.lit(D(2020, 1, 3)))
     hs.merge(early, "batch")
     hs.apply(early, "batch")  # re-applying batches changes nothing
     assert_bags_equal(hs.table().select(*identity, "loaded_at").collect(),
                       early.groupBy(*identity).agg(F.min("loaded_at")).collect())
     # A new store object over the same folder resumes after the last commit.
-    got = HistoryStore(spark, store, identity, "loaded_at").merge(rows, "batch")
+    got = HistoryStore(spark, store, identity, "loaded_at", month_of="dat").merge(rows, "batch")
     assert_bags_equal(got.select(*identity, "loaded_at").collect(), want)
     one_shot = HistoryStore(spark, fresh("hist1"), identity, "loaded_at").merge(rows, "batch", batches_per_commit=100)
     assert_bags_equal(one_shot.select(*identity, "loaded_at").collect(), want)
@@ -83,9 +83,8 @@ def test_current_state_store(spark):
                             (2, D(2020, 1, 5), "ENROLLED "), (4, D(2020, 9, 1), "enrolled")])
     got = CurrentStateStore(spark, store, "id_stud", "dat", "status").merge(rows, "batch")
     assert_bags_equal(got.collect(), want)
-    n, _ = cs.log.last()
-    cs.apply(rows, n + 1)  # re-applying everything on top changes nothing
-    assert_bags_equal(spark.read.parquet(f"{store}/v{n + 1:010d}").collect(), want)
+    cs.apply(rows)  # re-applying everything on top changes nothing
+    assert_bags_equal(cs.table().collect(), want)
 
 
 def test_partition_replacement_touches_only_its_partitions(spark):
