@@ -1,12 +1,20 @@
 """A snapshot kept current while history rows stream in.
 
 Rows of several histories arrive as files.  One streaming query reads all of
-them (a union of the sources, each row tagged with its history), appends each
-micro-batch's rows to the stored histories and then rebuilds the keyed
-snapshot as of the current date (or a fixed cutoff) from the stored
-histories.  Every refresh is written as a new version and recorded in a
-commit log, so readers always see a complete snapshot; a replayed
-micro-batch rewrites the same partitions and version.
+them (a union of the sources, each row tagged with its history) and, per
+micro-batch:
+
+1. appends the rows to the stored histories (one partition per micro-batch,
+   replaced if the micro-batch is replayed);
+2. refreshes the keyed snapshot as of the current date (or a fixed cutoff).
+   While the cutoff stays the same only the keys in the micro-batch are
+   recomputed, from their stored rows, and replace their previous rows in a
+   table kept in key hash buckets.  Adding rows never removes a key from an
+   inner snapshot at a fixed cutoff, so this is exact.  When the cutoff moves
+   (a new day) the snapshot is rebuilt once into a new generation folder.
+
+Every applied micro-batch is recorded with its cutoff and generation in a
+commit log; a replayed micro-batch that was recorded is skipped.
 """
 
 from __future__ import annotations
@@ -20,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histsnap.history import bind_roles
-from histsnap.operators.merge import CommitLog
+from histsnap.operators.merge import BucketedKeyedTable, CommitLog
 from histsnap.plans.snapshot import snapshot
 from histsnap.sources.sinks import path_exists, replace_partitions
 
@@ -35,6 +43,7 @@ def run_live_snapshot(
     cutoff: dt.date | None = None,
     max_files_per_trigger: int = 2,
     available_now: bool = True,
+    buckets: int = 64,
 ):
     """Stream ``(name, landing folder, schema)`` sources into ``store``.
 
@@ -72,6 +81,9 @@ def run_live_snapshot(
     snap_dir = f"{store}/snapshot"
     commits = CommitLog(spark, snap_dir)
 
+    def generation(gen: int) -> BucketedKeyedTable:
+        return BucketedKeyedTable(spark, f"{snap_dir}/gen-{gen:06d}", key_name, buckets)
+
     def stored(name: str, v: str, vt: T.DataType) -> DataFrame:
         path = f"{hist_dir}/{name}"
         schema = T.StructType(
@@ -81,18 +93,42 @@ def run_live_snapshot(
             return spark.createDataFrame([], schema)
         return spark.read.parquet(path).select(key_name, "__time", v)
 
+    def last_commit():
+        number, text = commits.last()
+        if text is None:
+            return number, None, None, 0
+        batch, day, gen = text.split("|")
+        return number, int(batch), day, int(gen)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        number, last = commits.last()
-        if last is not None and int(last) >= batch_id:
+        number, last_batch, last_day, gen = last_commit()
+        if last_batch is not None and last_batch >= batch_id:
             return
         for (name, _, _, v, _), (vn, vt) in zip(roles, value_fields):
             rows = batch.where(F.col("__source") == name).select(key_name, "__time", vn)
             replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{hist_dir}/{name}", ["batch_id"])
-        hs = [bind_roles(stored(name, vn, vt), 0, 1, 2, name=name) for (name, *_), (vn, vt) in zip(roles, value_fields)]
         d = cutoff or dt.date.today()
+        full = last_day != d.isoformat()
+        hs = []
+        touched = batch.select(key_name).where(F.col(key_name).isNotNull()).distinct()
+        for (name, *_), (vn, vt) in zip(roles, value_fields):
+            df = stored(name, vn, vt)
+            if not full:
+                df = df.join(touched, key_name, "left_semi")
+            hs.append(bind_roles(df, 0, 1, 2, name=name))
         snap = snapshot(hs, d, keep_key=True)
-        snap.write.mode("overwrite").parquet(f"{snap_dir}/v{batch_id:010d}")
-        commits.record(number + 1, str(batch_id))
+        if full:
+            gen += 1
+            generation(gen).replace(snap, lambda old, changes: changes)
+        else:
+
+            def merge(old, changes):
+                if old is None:
+                    return changes
+                return old.join(touched, key_name, "left_anti").unionByName(changes)
+
+            generation(gen).replace(snap, merge)
+        commits.record(number + 1, f"{batch_id}|{d.isoformat()}|{gen}")
 
     writer = unioned.writeStream.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -101,9 +137,16 @@ def run_live_snapshot(
         query.awaitTermination()
 
     def read() -> DataFrame:
-        _, last = commits.last()
-        if last is None:
+        _, last_batch, _, gen = last_commit()
+        if last_batch is None:
             raise ValueError("no snapshot committed yet")
-        return spark.read.parquet(f"{snap_dir}/v{int(last):010d}")
+        table = generation(gen)
+        if not table.exists():
+            values = [vn for vn, _ in value_fields]
+            schema = T.StructType(
+                [T.StructField(key_name, key_type)] + [T.StructField(vn, vt) for vn, vt in value_fields]
+            )
+            return spark.createDataFrame([], schema).select(key_name, *values)
+        return table.table()
 
     return query, read

@@ -170,5 +170,13 @@ def test_live_snapshot(spark):
     ls, lh, store = fresh("ls"), fresh("lh"), fresh("live")
     land(spark, fx.surnames(spark).collect(), s_schema, ls, "a")
     land(spark, fx.heights(spark).collect(), h_schema, lh, "a")
-    _, read = run_live_snapshot(spark, [("surnames", ls, s_schema), ("heights", lh, h_schema)], store, cutoff=fx.CUTOFF)
+    sources = [("surnames", ls, s_schema), ("heights", lh, h_schema)]
+    _, read = run_live_snapshot(spark, sources, store, cutoff=fx.CUTOFF)
     assert_bags_equal(read().drop("id").collect(), fx.SNAP_BACKWARD)
+    # More rows arrive after a stop: key 3 gets a surname in force, key 2 a
+    # later height; only those keys are recomputed.
+    land(spark, [(3, fx.day(5), "Quinn"), (12, fx.day(2), "Zed")], s_schema, ls, "b")
+    land(spark, [(2, fx.day(10), 181)], h_schema, lh, "b")
+    _, read = run_live_snapshot(spark, sources, store, cutoff=fx.CUTOFF)
+    want = [r for r in fx.SNAP_BACKWARD if r != ("Diaz", 180)] + [("Diaz", 180), ("Diaz", 181), ("Quinn", 175)]
+    assert_bags_equal(read().drop("id").collect(), want)
