@@ -28,7 +28,6 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from histsnap.session import shared_dir
 from histsnap.sources.sinks import hadoop_fs, read_text_marker, replace_partitions, write_text_marker
 
 log = logging.getLogger(__name__)
@@ -73,51 +72,87 @@ def pending_batches(rows: DataFrame, batch_col: str, after: str | None) -> list[
     return sorted(r[0] for r in ids.collect())
 
 
-class BucketedKeyedTable:
-    """A keyed table stored as folder partitions of key hash buckets.
+class MergeOnReadTable:
+    """A keyed table updated by appending deltas and merged when read.
 
-    ``replace`` merges changed rows into only the buckets they touch: the
-    touched buckets' stored rows and the changes are merged, checkpointed to
-    the shared checkpoint folder (which cuts the lineage to the files about to
-    be replaced) and written back with dynamic partition overwrite.  Work per
-    change grows with the touched buckets, not with the whole table.
+    ``commit(rows, note)`` appends the rows as delta partition ``n`` (replaced
+    if commit ``n`` is retried) and records ``n`` with the caller's ``note``,
+    so each commit costs only its own rows.  ``table()`` combines the base
+    with the deltas committed after it, using ``combine``, a function from the
+    stacked rows (with ``__commit``) to the current rows.  Every
+    ``compact_every`` commits the combined table is written as a new base
+    generation, which bounds the deltas a reader merges.  Deltas written by a
+    commit that never recorded itself are ignored.
     """
 
-    BUCKET = "__bucket"
-
-    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, folder: str, combine, compact_every: int = 16):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
-
-    def exists(self) -> bool:
-        fs, p = hadoop_fs(self.spark, self.folder)
-        return bool(fs.exists(p))
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder)
-
-    def replace(self, changes: DataFrame, merge) -> None:
-        """``merge(stored_rows_or_None, changes)`` gives the new rows of the
-        touched buckets (without the bucket column)."""
-        shared_dir(self.spark)
-        changes = self.bucket_of(changes).checkpoint(eager=True)
-        # The touched bucket numbers (at most ``buckets`` small integers).
-        touched = [r[0] for r in changes.select(self.BUCKET).distinct().collect()]
-        if not touched:
+        self.combine = combine
+        self.compact_every = compact_every
+        self.log = CommitLog(spark, f"{self.folder}/_commits")
+        self.bases = CommitLog(spark, f"{self.folder}/_bases")
+
+    def last_note(self) -> tuple[int, str | None]:
+        return self.log.last()
+
+    def _base(self) -> tuple[int, int]:
+        """``(generation, last commit folded into it)``; ``(0, 0)`` before any."""
+        gen, text = self.bases.last()
+        return (gen, int(text)) if text is not None else (0, 0)
+
+    def _stacked(self, upto: int) -> DataFrame | None:
+        gen, folded = self._base()
+        parts = []
+        if gen:
+            parts.append(self.spark.read.parquet(f"{self.folder}/base-{gen:06d}"))
+        if upto > folded:
+            deltas = self.spark.read.parquet(f"{self.folder}/delta")
+            parts.append(deltas.where((F.col("__commit") > folded) & (F.col("__commit") <= upto)))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def commit(self, rows: DataFrame, note: str) -> int:
+        number, _ = self.log.last()
+        n = number + 1
+        replace_partitions(rows.withColumn("__commit", F.lit(n).cast("long")), f"{self.folder}/delta", ["__commit"])
+        self.log.record(n, note)
+        gen, folded = self._base()
+        if n - folded >= self.compact_every:
+            self.compact(n)
+        return n
+
+    def compact(self, upto: int | None = None) -> None:
+        """Fold all recorded deltas into a new base generation."""
+        upto = upto if upto is not None else self.log.last()[0]
+        stacked = self._stacked(upto)
+        if stacked is None:
             return
-        old = None
-        if self.exists():
-            old = self.read().where(F.col(self.BUCKET).isin(touched)).drop(self.BUCKET)
-        merged = self.bucket_of(merge(old, changes.drop(self.BUCKET))).checkpoint(eager=True)
-        replace_partitions(merged, self.folder, [self.BUCKET])
+        gen, _ = self._base()
+        current = self.combine(stacked).withColumn("__commit", F.lit(upto).cast("long"))
+        current.write.mode("overwrite").parquet(f"{self.folder}/base-{gen + 1:06d}")
+        self.bases.record(gen + 1, str(upto))
 
-    def table(self) -> DataFrame:
-        return self.read().drop(self.BUCKET)
+    def table(self) -> DataFrame | None:
+        upto, _ = self.log.last()
+        stacked = self._stacked(upto)
+        return None if stacked is None else self.combine(stacked).drop("__commit")
+
+
+def latest_per_key(key: str):
+    """``combine`` for upserts: each key's rows from its latest commit."""
+
+    def combine(stacked: DataFrame) -> DataFrame:
+        w = Window.partitionBy(key)
+        return stacked.withColumn("__last", F.max("__commit").over(w)).where(
+            F.col("__commit") == F.col("__last")
+        ).drop("__last")
+
+    return combine
 
 
 class HistoryStore:
@@ -204,16 +239,16 @@ class HistoryStore:
 class CurrentStateStore:
     """A keyed table of each key's latest-dated values (see the module docstring).
 
-    The table is kept in hash buckets of the key (``BucketedKeyedTable``); a
-    commit rewrites only the buckets its batch touches.
+    Kept merge-on-read (``MergeOnReadTable``): a commit appends only its
+    batch's latest rows per key; reading keeps, per key, the distinct values
+    at the greatest date over the base and the deltas.
     """
 
-    def __init__(self, spark: SparkSession, store: str, key: str, time: str, value: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, store: str, key: str, time: str, value: str, compact_every: int = 16):
         self.spark = spark
         self.store = store.rstrip("/")
         self.key, self.time, self.value = key, time, value
-        self.log = CommitLog(spark, self.store)
-        self.data = BucketedKeyedTable(spark, f"{self.store}/data", key, buckets)
+        self.data = MergeOnReadTable(spark, f"{self.store}/data", self._combine, compact_every)
 
     def latest_rows(self, rows: DataFrame) -> DataFrame:
         """Per non-null key, the distinct values at its greatest non-null date."""
@@ -222,27 +257,26 @@ class CurrentStateStore:
         w = Window.partitionBy(k).orderBy(F.col(t).desc())
         return base.withColumn("__r", F.rank().over(w)).where(F.col("__r") == 1).drop("__r").distinct()
 
-    def apply(self, batch: DataFrame) -> None:
-        """Upsert one or more batches' rows."""
-
-        def merge(old, changes):
-            return self.latest_rows(changes if old is None else old.unionByName(changes))
+    def _combine(self, stacked: DataFrame) -> DataFrame:
+        return self.latest_rows(stacked.drop("__commit")).withColumn("__commit", F.lit(0).cast("long"))
 
-        self.data.replace(self.latest_rows(batch), merge)
+    def apply(self, batch: DataFrame, last_batch: str = "") -> None:
+        """Upsert one or more batches' rows."""
+        self.data.commit(self.latest_rows(batch), last_batch)
 
     def merge(self, rows: DataFrame, batch_col: str, batches_per_commit: int = 1) -> DataFrame:
         """Upsert every batch after the last committed one, in order."""
-        number, last = self.log.last()
+        _, last = self.data.last_note()
+        last = last or None
         for group in _batch_groups(pending_batches(rows, batch_col, last), batches_per_commit):
             lo, hi = group[0], group[-1]
             b = F.col(batch_col).cast("string")
-            self.apply(rows.where((b >= F.lit(lo)) & (b <= F.lit(hi))))
-            number += 1
-            self.log.record(number, hi)
+            self.apply(rows.where((b >= F.lit(lo)) & (b <= F.lit(hi))), hi)
             log.info("state store %s: applied batches %s..%s", self.store, lo, hi)
         return self.table()
 
     def table(self) -> DataFrame:
-        if not self.data.exists():
+        out = self.data.table()
+        if out is None:
             raise ValueError(f"nothing stored in {self.store} yet")
-        return self.data.table()
+        return out

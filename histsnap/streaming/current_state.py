@@ -11,7 +11,8 @@ date adds its value; a newer date replaces the values.  The result does not
 depend on arrival order.
 
 The sink keeps a keyed result table updated in place: each micro-batch
-replaces the changed keys' rows in the hash buckets they fall in, then
+appends the changed keys' rows, which replace those keys' earlier rows when
+the table is read (merge-on-read, compacted every few micro-batches), and
 records the micro-batch in a commit log.  A micro-batch that Spark replays
 after a failure either was recorded (and is skipped) or re-applies the same
 upsert, which is idempotent, so a restart loses and repeats nothing.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from histsnap.operators.merge import BucketedKeyedTable, CommitLog
+from histsnap.operators.merge import MergeOnReadTable, latest_per_key
 
 log = logging.getLogger(__name__)
 
@@ -141,36 +142,28 @@ class KeyedResultTable:
     """A keyed table updated in place from streaming micro-batches: the rows
     of every changed key replace that key's previous rows.
 
-    Stored in key hash buckets, so a micro-batch rewrites only the buckets of
-    the keys it changed.  Each applied micro-batch is recorded in a commit
-    log; a replayed micro-batch that was already applied is skipped.
+    Kept merge-on-read, so a micro-batch appends only its changed rows; each
+    applied micro-batch is recorded, and a replayed micro-batch that was
+    already recorded is skipped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, folder: str, key: str, compact_every: int = 16):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = key
-        self.log = CommitLog(spark, self.folder)
-        self.data = BucketedKeyedTable(spark, f"{self.folder}/data", key, buckets)
+        self.data = MergeOnReadTable(spark, self.folder, latest_per_key(key), compact_every)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        number, last = self.log.last()
+        _, last = self.data.last_note()
         if last is not None and int(last) >= batch_id:
             return  # applied before a restart
-
-        def merge(old, changes):
-            if old is None:
-                return changes
-            keep = old.join(changes.select(self.key).distinct(), self.key, "left_anti")
-            return keep.unionByName(changes)
-
-        self.data.replace(changed, merge)
-        self.log.record(number + 1, str(batch_id))
+        self.data.commit(changed, str(batch_id))
 
     def table(self) -> DataFrame:
-        if not self.data.exists():
+        out = self.data.table()
+        if out is None:
             raise ValueError(f"no result committed in {self.folder} yet")
-        return self.data.table()
+        return out
 
 
 def run_current_state(

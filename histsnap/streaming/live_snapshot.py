@@ -8,8 +8,9 @@ micro-batch:
    replaced if the micro-batch is replayed);
 2. refreshes the keyed snapshot as of the current date (or a fixed cutoff).
    While the cutoff stays the same only the keys in the micro-batch are
-   recomputed, from their stored rows, and replace their previous rows in a
-   table kept in key hash buckets.  Adding rows never removes a key from an
+   recomputed, from their stored rows, and appended; they replace the keys'
+   previous rows when the table is read (merge-on-read, compacted every few
+   micro-batches).  Adding rows never removes a key from an
    inner snapshot at a fixed cutoff, so this is exact.  When the cutoff moves
    (a new day) the snapshot is rebuilt once into a new generation folder.
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histsnap.history import bind_roles
-from histsnap.operators.merge import BucketedKeyedTable, CommitLog
+from histsnap.operators.merge import CommitLog, MergeOnReadTable, latest_per_key
 from histsnap.plans.snapshot import snapshot
 from histsnap.sources.sinks import path_exists, replace_partitions
 
@@ -43,7 +44,7 @@ def run_live_snapshot(
     cutoff: dt.date | None = None,
     max_files_per_trigger: int = 2,
     available_now: bool = True,
-    buckets: int = 64,
+    compact_every: int = 16,
 ):
     """Stream ``(name, landing folder, schema)`` sources into ``store``.
 
@@ -81,8 +82,8 @@ def run_live_snapshot(
     snap_dir = f"{store}/snapshot"
     commits = CommitLog(spark, snap_dir)
 
-    def generation(gen: int) -> BucketedKeyedTable:
-        return BucketedKeyedTable(spark, f"{snap_dir}/gen-{gen:06d}", key_name, buckets)
+    def generation(gen: int) -> MergeOnReadTable:
+        return MergeOnReadTable(spark, f"{snap_dir}/gen-{gen:06d}", latest_per_key(key_name), compact_every)
 
     def stored(name: str, v: str, vt: T.DataType) -> DataFrame:
         path = f"{hist_dir}/{name}"
@@ -119,15 +120,8 @@ def run_live_snapshot(
         snap = snapshot(hs, d, keep_key=True)
         if full:
             gen += 1
-            generation(gen).replace(snap, lambda old, changes: changes)
-        else:
-
-            def merge(old, changes):
-                if old is None:
-                    return changes
-                return old.join(touched, key_name, "left_anti").unionByName(changes)
-
-            generation(gen).replace(snap, merge)
+        # The touched keys' new rows replace their old ones when read.
+        generation(gen).commit(snap, str(batch_id))
         commits.record(number + 1, f"{batch_id}|{d.isoformat()}|{gen}")
 
     writer = unioned.writeStream.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(sink)
@@ -140,13 +134,6 @@ def run_live_snapshot(
         _, last_batch, _, gen = last_commit()
         if last_batch is None:
             raise ValueError("no snapshot committed yet")
-        table = generation(gen)
-        if not table.exists():
-            values = [vn for vn, _ in value_fields]
-            schema = T.StructType(
-                [T.StructField(key_name, key_type)] + [T.StructField(vn, vt) for vn, vt in value_fields]
-            )
-            return spark.createDataFrame([], schema).select(key_name, *values)
-        return table.table()
+        return generation(gen).table()
 
     return query, read

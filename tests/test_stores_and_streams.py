@@ -180,3 +180,12 @@ def test_live_snapshot(spark):
     _, read = run_live_snapshot(spark, sources, store, cutoff=fx.CUTOFF)
     want = [r for r in fx.SNAP_BACKWARD if r != ("Diaz", 180)] + [("Diaz", 180), ("Diaz", 181), ("Quinn", 175)]
     assert_bags_equal(read().drop("id").collect(), want)
+
+
+def test_merge_on_read_compaction_keeps_the_result(spark):
+    rows = batches(spark)
+    want = CurrentStateStore(spark, fresh("state-a"), "id_stud", "dat", "status").merge(rows, "batch").collect()
+    compacting = CurrentStateStore(spark, fresh("state-b"), "id_stud", "dat", "status", compact_every=2)
+    assert_bags_equal(compacting.merge(rows, "batch").collect(), want)
+    compacting.data.compact()
+    assert_bags_equal(compacting.table().collect(), want)
