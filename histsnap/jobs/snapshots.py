@@ -237,3 +237,31 @@ STATUS_CHANGES_SQL = (
     "CASE WHEN a2.v IS NULL THEN 'added' ELSE 'changed' END AS change "
     "FROM a2 FULL JOIN b2 USING (id_stud) WHERE a2.v IS DISTINCT FROM b2.v"
 )
+
+
+def group_transfers(spark: SparkSession, base: str, d1=DIFF_FROM, d2=CUTOFF) -> DataFrame:
+    """Students whose set of study groups differs between two cutoffs.
+
+    ``before`` and ``after`` are the distinct group values in force at each
+    cutoff (sorted, null first); ``change`` is ``added`` for students with no
+    group yet at the first cutoff.
+    """
+    return value_set_diff(history(spark, base, "stud_grp"), d1, d2)
+
+
+def _set_at(tbl, key, time, value, d):
+    return (
+        f"SELECT {key}, list_sort(list_distinct(list({value})), 'ASC', 'NULLS FIRST') AS vals, "
+        f"bool_or({value} IS NULL) AS has_null FROM ({backward_sql(tbl, key, time, value, d)}) GROUP BY {key}"
+    )
+
+
+GROUP_TRANSFERS_SQL = (
+    f"WITH a AS ({_set_at('stud_grp', 'student_no', 'since', 'grp', DIFF_FROM)}), "
+    f"b AS ({_set_at('stud_grp', 'student_no', 'since', 'grp', CUTOFF)}), "
+    "a2 AS (SELECT student_no, CASE WHEN has_null THEN list_prepend(NULL, vals) ELSE vals END AS v FROM a), "
+    "b2 AS (SELECT student_no, CASE WHEN has_null THEN list_prepend(NULL, vals) ELSE vals END AS v FROM b) "
+    "SELECT student_no, a2.v AS before, b2.v AS after, "
+    "CASE WHEN a2.v IS NULL THEN 'added' ELSE 'changed' END AS change "
+    "FROM a2 FULL JOIN b2 USING (student_no) WHERE a2.v IS DISTINCT FROM b2.v"
+)
