@@ -159,12 +159,19 @@ class HistoryStore:
     """An append-only, copy-free stored history (see the module docstring).
 
     With ``month_of`` (a date column among the identity columns) the store is
-    partitioned by that date's month; since an equal row has the same date, a
-    batch is compared only with the stored months it touches.
+    partitioned by that date's ``period`` (``year`` by default, or ``month``);
+    since an equal row has the same date, a batch is compared only with the
+    stored periods it touches.  Each commit writes one file per touched period.
     """
 
     def __init__(
-        self, spark: SparkSession, store: str, identity: Sequence[str], loaded_col: str, month_of: str | None = None
+        self,
+        spark: SparkSession,
+        store: str,
+        identity: Sequence[str],
+        loaded_col: str,
+        month_of: str | None = None,
+        period: str = "year",
     ):
         self.spark = spark
         self.store = store.rstrip("/")
@@ -172,6 +179,7 @@ class HistoryStore:
         self.identity = list(identity)
         self.loaded_col = loaded_col
         self.month_of = month_of
+        self.period = period
         if month_of is not None and month_of not in self.identity:
             raise ValueError("month_of must be one of the identity columns")
         self.log = CommitLog(spark, self.store)
@@ -188,31 +196,41 @@ class HistoryStore:
         )
         parts = []
         if self.month_of is not None:
-            fresh = fresh.withColumn("__month", F.trunc(self.month_of, "month"))
+            fresh = fresh.withColumn("__month", F.trunc(self.month_of, self.period))
             parts = ["__month"]
-        stored = self._stored()
-        if stored is not None:
-            if self.month_of is not None:
-                # The months of the batch: a small calendar list, used to prune
-                # the stored partitions.
-                months = [r[0] for r in fresh.select("__month").distinct().collect()]
-                known = [m for m in months if m is not None]
-                keep = F.col("__month").isin(known) if known else F.lit(False)
-                if len(known) < len(months):
-                    keep = keep | F.col("__month").isNull()
-                stored = stored.where(keep)
-            cond = None
-            s = stored.select(*self.identity).alias("s")
-            f = fresh.alias("f")
-            for c in self.identity:
-                eq = F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
-                cond = eq if cond is None else cond & eq
-            fresh = f.join(s, cond, "left_anti")
-        out = fresh.select(*self.identity, self.loaded_col, "batch", *parts)
-        w = out.write.mode("append")
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(self.data)
+        # Used twice below (periods, then the anti-join); recomputed from the
+        # batch if an executor is lost.
+        fresh = fresh.persist()
+        try:
+            stored = self._stored()
+            new = fresh
+            if stored is not None:
+                if self.month_of is not None:
+                    # The periods of the batch: a small calendar list, used to
+                    # prune the stored partitions.
+                    months = [r[0] for r in fresh.select("__month").distinct().collect()]
+                    known = [m for m in months if m is not None]
+                    keep = F.col("__month").isin(known) if known else F.lit(False)
+                    if len(known) < len(months):
+                        keep = keep | F.col("__month").isNull()
+                    stored = stored.where(keep)
+                cond = None
+                s_ = stored.select(*self.identity).alias("s")
+                f = fresh.alias("f")
+                for c in self.identity:
+                    eq = F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
+                    cond = eq if cond is None else cond & eq
+                new = f.join(s_, cond, "left_anti")
+            out = new.select(*self.identity, self.loaded_col, "batch", *parts)
+            if parts:
+                out = out.hint("rebalance", *parts)
+            w = out.write.mode("append")
+            if parts:
+                w = w.partitionBy(*parts)
+            w.parquet(self.data)
+        finally:
+            fresh.unpersist()
+
     def merge(self, rows: DataFrame, batch_col: str, batches_per_commit: int = 1) -> DataFrame:
         """Apply every batch after the last committed one, in order.
 
