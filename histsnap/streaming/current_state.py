@@ -110,7 +110,10 @@ def latest_state_stream(stream: DataFrame, key: str, time: str, value: str, buck
 
     State is grouped into ``buckets`` hash buckets of keys, so each
     micro-batch calls Python once per touched bucket rather than once per
-    key; choose more buckets for more keys so a bucket's state stays small.
+    key.  A bucket's state is one row holding all its keys, so size
+    ``buckets`` to the expected number of keys divided by a few thousand
+    (about 256 for tens of thousands of keys, hundreds of thousands for
+    billions); the calls then spread over all executors.
     """
     key_type = stream.schema[key].dataType
     value_type = stream.schema[value].dataType
