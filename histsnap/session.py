@@ -37,3 +37,25 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A folder path no earlier run used, under the shared folder."""
     return f"{shared_dir(spark)}/histsnap/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings the plans are designed for: adaptive execution coalesces
+# small shuffle partitions, splits skewed join partitions and sizes the
+# rebalanced writes; dates are compared in UTC.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def with_recommended_conf(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` (and optionally the shuffle partition count)
+    to a session builder."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
