@@ -15,7 +15,6 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from histsnap.history import History
 from histsnap.operators.asof import as_of
