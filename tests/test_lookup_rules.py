@@ -157,3 +157,32 @@ def test_join_attributes_keeps_first_key_name(spark, hs):
     j = join_attributes(lks)
     assert j.columns == ["student_no", "cohort", "surname"]
     assert_bags_equal(j.collect(), [(1, "A", "Baker"), (4, "B", "Frost"), (6, "E", None)])
+
+
+def test_timestamp_times_can_be_loaded_as_dates(spark, tmp_path):
+    df = fx.surnames(spark).withColumn("dat", F.to_timestamp("dat"))
+    df.write.parquet(str(tmp_path / "stamped.parquet"))
+    src = Source("parquet", str(tmp_path))
+    with pytest.raises(ValueError):
+        load_histories(spark, src, "stamped")
+    (h,) = load_histories(spark, src, "stamped", date_from_timestamp=True)
+    assert_bags_equal(as_of(h, fx.CUTOFF).collect(), fx.BACKWARD)
+
+
+def test_extras_and_dates_travel_with_the_lookup(spark):
+    df = fx.surnames(spark).withColumn("note", F.concat(F.lit("n"), F.col("id").cast("string")))
+    h = bind_roles(df, extras=("note",))
+    got = as_of(h, fx.CUTOFF, keep_time=True, keep_extras=True).collect()
+    assert all(r.note == f"n{r.id}" for r in got)
+    want = [(k, v, d) for (k, v), d in zip(fx.BACKWARD, [5, 10, 7, 8, 8, 6, 3, 5, 1])]
+    assert_bags_equal([(r.id, r.surname, r.dat.day) for r in got], want)
+
+
+def test_numeric_time_distances(spark):
+    from histsnap import with_distance
+
+    h = bind_roles(fx.heights(spark).withColumn("dat", F.dayofmonth("dat")))
+    gaps = {(r.id, r.dat): r.gap for r in with_distance(h, 10).collect()}
+    assert gaps[(1, 2)] == 8 and gaps[(2, 10)] == 0
+    assert_bags_equal(min_gap(h, 10).collect(), [(1, 1), (2, 0), (3, 9), (4, 6), (5, 4), (6, 9), (8, 9),
+                                                  (9, 9), (10, 7), (11, 5), (None, 6)])
