@@ -51,10 +51,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def with_recommended_conf(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
-    """Apply ``RECOMMENDED_CONF`` (and optionally the shuffle partition count)
-    to a session builder."""
-    for k, v in RECOMMENDED_CONF.items():
+def with_recommended_conf(
+    builder: SparkSession.Builder, shuffle_partitions: int | None = None, advisory_partition_size: str | None = None
+) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` to a session builder, optionally with the
+    shuffle partition count and another advisory partition size (smaller
+    sizes keep more parallelism on small data)."""
+    conf = dict(RECOMMENDED_CONF)
+    if advisory_partition_size is not None:
+        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = advisory_partition_size
+    for k, v in conf.items():
         builder = builder.config(k, v)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
