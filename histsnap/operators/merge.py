@@ -10,7 +10,8 @@ Two stored tables are maintained from batches of history rows:
 * ``CurrentStateStore`` keeps, per key, its greatest date seen so far and
   the distinct values at that date.  A batch row with a greater date replaces
   them, an equal date adds its value, an older-dated late row changes
-  nothing.
+  nothing.  It is a ``MergeOnReadTable``: commits append deltas and readers
+  combine them, with periodic compaction.
 
 Both merges are idempotent (re-applying a batch changes nothing) and
 associative (applying several consecutive batches in one commit leaves the

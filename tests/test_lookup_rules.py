@@ -186,3 +186,10 @@ def test_numeric_time_distances(spark):
     assert gaps[(1, 2)] == 8 and gaps[(2, 10)] == 0
     assert_bags_equal(min_gap(h, 10).collect(), [(1, 1), (2, 0), (3, 9), (4, 6), (5, 4), (6, 9), (8, 9),
                                                   (9, 9), (10, 7), (11, 5), (None, 6)])
+
+
+def test_map_values_come_back_whole(spark, hs):
+    df = fx.surnames(spark).select("id", "dat", F.create_map(F.lit("s"), F.col("surname")).alias("m"))
+    for match, want in (("backward", fx.SNAP_BACKWARD), ("mirror", fx.SNAP_MIRROR)):
+        got = snapshot([bind_roles(df), hs[1]], fx.CUTOFF, match=match).collect()
+        assert_bags_equal([(r.m["s"], r.height) for r in got], want)
