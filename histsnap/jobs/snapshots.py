@@ -122,7 +122,9 @@ SURNAME_HEIGHT_STATUS_OUTER_SQL = (
 
 def _known_history(spark, base, name, known_at):
     raw = table(spark, base, name)
-    return bind_roles(raw.where(F.col("loaded_at") <= F.lit(known_at)), 0, 1, 2, name=name)
+    # A wall-clock literal of the load-time type, independent of time zones.
+    moment = F.lit(known_at.isoformat(sep=" ")).cast(raw.schema["loaded_at"].dataType)
+    return bind_roles(raw.where(F.col("loaded_at") <= moment), 0, 1, 2, name=name)
 
 
 def surname_height_as_known(spark: SparkSession, base: str, d=CUTOFF, known_at=KNOWN_AT) -> DataFrame:
