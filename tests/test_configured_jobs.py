@@ -68,3 +68,17 @@ def test_source_check_warns_for_missing_tables(spark, caplog):
     assert [r.table_name for r in rows] == ["stud_fam", "stud_rost", "stud_weight", "stud_grp", "stud_addr"]
     assert [r.found for r in rows] == [True, True, False, True, True]
     assert rows[3].key_col == "student_no" and rows[2].rows is None
+
+
+def test_command_line_writes_the_snapshot(spark):
+    from histsnap.__main__ import main
+
+    target = os.path.join(tempfile.mkdtemp(prefix="histsnap-test-cli-"), "out")
+    argv = ["--source", f"parquet:{BASE}", "--tables", "stud_fam, stud_rost,, stud_weight",
+            "--cutoff", "2020-06-30", "--target", target, "--keep-key"]
+    assert main(argv) == 0
+    assert_bags_equal(spark.read.parquet(target).collect(), snapshots.surname_height_keyed(spark, BASE).collect())
+    with pytest.raises(TableNotFound):
+        main(argv[:-1] + ["--on-missing", "error"])
+    with pytest.raises(SystemExit):
+        main(["--source", "nowhere", "--tables", "a", "--cutoff", "2020-06-30", "--target", target])
