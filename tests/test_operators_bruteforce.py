@@ -192,3 +192,34 @@ def test_asof_join_many_is_the_product_of_single_joins(spark):
 
     want = [(i, k, asked, x, y) for i, k, asked in probes for x in matches(a, k, asked) for y in matches(b, k, asked)]
     assert_bags_equal(got, want)
+
+
+@pytest.mark.parametrize("limit", [10_000, 0])
+def test_snapshot_series_equals_snapshots_at_each_cutoff(spark, limit):
+    from histsnap.plans.snapshot import snapshot_series
+
+    a, b = random_rows(17), random_rows(18, values="xyz")
+    ha = bind_roles(spark.createDataFrame(a, SCHEMA))
+    hb = bind_roles(spark.createDataFrame(b, SCHEMA).withColumnRenamed("v", "w"))
+    cut = spark.createDataFrame([(d,) for d in CUTOFFS], "d date")
+    got = snapshot_series([ha, hb], cut, "d", broadcast_limit=limit).collect()
+    want = [
+        (d, k, x, y)
+        for d in CUTOFFS
+        for k, x in brute_backward(a, d)
+        for kk, y in brute_backward(b, d)
+        if kk == k
+    ]
+    assert_bags_equal(got, want)
+
+
+@pytest.mark.parametrize("limit", [10_000, 0])
+def test_series_on_integer_time(spark, limit):
+    rows = random_rows(19)
+    day_rows = [(k, None if t is None else (t - BASE).days, v) for k, t, v in rows]
+    h = bind_roles(spark.createDataFrame(day_rows, "k long, t int, v string"))
+    days = [(d - BASE).days for d in CUTOFFS]
+    cut = spark.createDataFrame([(x,) for x in days], "d int")
+    got = as_of_series(h, cut, "d", broadcast_limit=limit).collect()
+    want = [((d - BASE).days, k, v) for d in CUTOFFS for k, v in brute_backward(rows, d)]
+    assert_bags_equal(got, want)
