@@ -11,6 +11,8 @@ from histsnap.operators import (
     as_of,
     as_of_series,
     asof_join,
+    asof_join_many,
+    join_attributes,
     join_on_key,
     latest_times,
     min_gap,
@@ -19,6 +21,7 @@ from histsnap.operators import (
     with_distance,
 )
 from histsnap.plans import snapshot, snapshot_series
+from histsnap.plans.dimension import scd2
 from histsnap.sources import Source, load_histories, parse_source_list, source_check, write_snapshot
 
 __all__ = [
@@ -27,12 +30,15 @@ __all__ = [
     "as_of",
     "as_of_series",
     "asof_join",
+    "asof_join_many",
     "bind_roles",
+    "join_attributes",
     "join_on_key",
     "latest_times",
     "load_histories",
     "min_gap",
     "parse_source_list",
+    "scd2",
     "snapshot",
     "snapshot_series",
     "source_check",
