@@ -267,3 +267,20 @@ GROUP_TRANSFERS_SQL = (
     "CASE WHEN a2.v IS NULL THEN 'added' ELSE 'changed' END AS change "
     "FROM a2 FULL JOIN b2 USING (student_no) WHERE a2.v IS DISTINCT FROM b2.v"
 )
+
+
+def wide_entity_outer(spark: SparkSession, base: str, d=CUTOFF) -> DataFrame:
+    """All six attributes as of the cutoff for every student with any of
+    them; attributes without a value yet are null."""
+    hs = [history(spark, base, n) for n in ENTITY_HISTORIES]
+    return snapshot(hs, d, keep_key=True, how="full")
+
+
+WIDE_ENTITY_OUTER_SQL = (
+    f"SELECT id_stud, f.fam, r.rost, g.grp, s.status, p.stipend, a.addr FROM ({_FAM}) f "
+    f"FULL JOIN ({_ROST}) r USING (id_stud) "
+    f"FULL JOIN (SELECT student_no AS id_stud, grp FROM ({_GRP})) g USING (id_stud) "
+    f"FULL JOIN ({_STATUS}) s USING (id_stud) "
+    f"FULL JOIN ({backward_sql('stud_stipend', 'id_stud', 'dat', 'stipend', CUTOFF)}) p USING (id_stud) "
+    f"FULL JOIN ({backward_sql('stud_addr', 'id_stud', 'dat', 'addr', CUTOFF)}) a USING (id_stud)"
+)
