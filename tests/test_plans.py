@@ -60,3 +60,10 @@ def test_per_row_asof_join_has_no_range_join(spark, no_broadcast):
     p = plan(enquiries.enquiry_surnames(spark, sf_dir("sf0.01")))
     assert "NestedLoop" not in p and "Cartesian" not in p
     assert "EvalPython" not in p
+
+
+def test_series_expands_over_cutoffs_after_the_last_shuffle(spark, no_broadcast):
+    p = plan(series.status_group_series(spark, sf_dir("sf0.01")))
+    tree = p.split("\n\n")[0].split("\n")
+    at = next(i for i, line in enumerate(tree) if "BroadcastNestedLoopJoin" in line)
+    assert not any("Exchange" in line for line in tree[:at]), "\n".join(tree[: at + 1])
