@@ -193,3 +193,12 @@ def test_map_values_come_back_whole(spark, hs):
     for match, want in (("backward", fx.SNAP_BACKWARD), ("mirror", fx.SNAP_MIRROR)):
         got = snapshot([bind_roles(df), hs[1]], fx.CUTOFF, match=match).collect()
         assert_bags_equal([(r.m["s"], r.height) for r in got], want)
+
+
+def test_other_file_formats_through_path_sources(spark, tmp_path):
+    fx.surnames(spark).write.orc(str(tmp_path / "surnames"))
+    fx.heights(spark).write.orc(str(tmp_path / "heights"))
+    src = Source("path", str(tmp_path), format="orc")
+    hs = load_histories(spark, src, "surnames, heights, absent", on_missing="skip")
+    assert [h.name for h in hs] == ["surnames", "heights"]
+    assert_bags_equal(snapshot(hs, fx.CUTOFF).collect(), fx.SNAP_BACKWARD)
