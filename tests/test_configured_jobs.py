@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from histsnap.jobs import config, series, snapshots
-from histsnap.sources import TableNotFound, parquet_folder
+from histsnap.sources import Source, TableNotFound, parquet_folder
 from histsnap.sources.sinks import partition_values, path_exists
 from tests.conftest import assert_bags_equal, sf_dir
 
@@ -82,3 +82,21 @@ def test_command_line_writes_the_snapshot(spark):
         main(argv[:-1] + ["--on-missing", "error"])
     with pytest.raises(SystemExit):
         main(["--source", "nowhere", "--tables", "a", "--cutoff", "2020-06-30", "--target", target])
+
+
+def test_command_line_source_and_position_parsing():
+    import argparse
+
+    from histsnap.__main__ import parse_positions, parse_source
+
+    assert parse_source("parquet:/data/reg") == Source("parquet", "/data/reg")
+    assert parse_source("path:orc:/data/reg") == Source("path", "/data/reg", format="orc")
+    assert parse_source("table") == Source("table")
+    assert parse_source("jdbc:postgresql://db/reg") == Source("jdbc", "jdbc:postgresql://db/reg")
+    assert parse_positions("1, 4,3") == (1, 4, 3)
+    for bad in ("parquet:", "path:orc", "ftp:/x"):
+        with pytest.raises(argparse.ArgumentTypeError):
+            parse_source(bad)
+    for bad in ("0,1", "a,b,c"):
+        with pytest.raises(argparse.ArgumentTypeError):
+            parse_positions(bad)
