@@ -37,9 +37,11 @@ def with_new_texts(docs: DataFrame, changed: DataFrame, new_text: Column) -> Dat
     that has a row, given ``new_text``; n_chars follows if there is one."""
     changed = changed.dropDuplicates(["doc_id", "text_hash"]).withColumnsRenamed({"doc_id": "changed_id"})
     same = (F.col("doc_id") == F.col("changed_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    text = F.when(F.col("changed_id").isNotNull(), new_text)
-    new = {"text": F.coalesce(text, "text"), "n_chars": F.coalesce(F.length(text).cast("long"), "n_chars") if "n_chars" in docs.columns else None}
-    return docs.join(changed, same, "left").select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
+    joined = docs.join(changed, same, "left").withColumn("new_text", F.when(F.col("changed_id").isNotNull(), new_text))
+    new = {"text": F.coalesce("new_text", docs["text"])}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.coalesce(F.length("new_text").cast("long"), docs["n_chars"])
+    return joined.select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
