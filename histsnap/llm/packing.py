@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from histsnap.llm.common import Workspace, read_table
 from histsnap.llm.tokens import encoder, vocabulary_path
 
-PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, slice int"
+PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
 
 def cut_pieces(n: int, size: int) -> list[tuple[int, int]]:
@@ -160,23 +160,23 @@ def plan_packing(counts: dict[int, int], size: int, groups: int = 48, small: flo
     return runs.placed, runs.sequences
 
 
-def tokenised_pieces(docs: DataFrame, size: int, vocabulary: str, slices: int) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, size: int, vocabulary: str) -> DataFrame:
     """One row per piece with its length and checksum; the ids themselves are
-    not kept.  ``slice`` spreads equal lengths over tasks when they are ranked."""
+    not kept."""
 
     def run(batches):
         enc = encoder(vocabulary)
         for b in batches:
-            cols = [[] for _ in range(6)]
+            cols = [[] for _ in range(5)]
             for doc, text in zip(b.column(0), b.column(1)):
                 ids = np.append(enc.encode(text.as_py()), np.uint32(0)).astype("<u4")
                 for piece, (a, z) in enumerate(cut_pieces(len(ids), size)):
                     crc = zlib.crc32(ids[a:z].tobytes())
-                    for c, v in zip(cols, (doc.as_py(), piece, a, z - a, crc, crc % slices)):
+                    for c, v in zip(cols, (doc.as_py(), piece, a, z - a, crc)):
                         c.append(v)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(cols, (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32()))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "slice"],
+                [pa.array(c, t) for c, t in zip(cols, (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()))],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
@@ -192,7 +192,9 @@ def pack(docs: DataFrame, size: int = 2048, vocabulary: str | None = None, slice
     """
     spark = docs.sparkSession
     work = Workspace(spark, "packing")
-    pieces = work.save(tokenised_pieces(docs, size, vocabulary or vocabulary_path(), slices))
+    pieces = tokenised_pieces(docs, size, vocabulary or vocabulary_path())
+    # spreads pieces of equal length over tasks when they are ranked
+    pieces = work.save(pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(slices))))
     per_slice = pieces.groupBy("length", "slice").agg(F.count("*").alias("n"))
     counts = {r.length: r.n for r in per_slice.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     placed, _ = plan_packing(counts, size)
