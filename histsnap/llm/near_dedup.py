@@ -58,21 +58,29 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def branches(members: DataFrame, threshold: float) -> DataFrame:
-    """Children (node, doc_id) of nodes whose rows carry the tokens."""
-    extra = 1 / threshold - 1
-    picks = F.expr(f"IF(pmod(xxhash64(node, 'branches'), 1000) < {int(1000 * extra)}, array(0, 1), array(0))")
-    out = members.select("doc_id", "node", "tokens", F.explode(picks).alias("pick"))
+    """Children (node, doc_id, came_from) of nodes; came_from is the size of the
+    node.  Rows carry the tokens, the size and whether the node is close."""
+    second = F.expr(f"NOT close AND pmod(xxhash64(node, 'branches'), 1000) < {round(1000 / threshold) - 1000}")
+    picks = F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    out = members.select("doc_id", "node", "tokens", "n", F.explode(picks).alias("pick"))
     out = out.withColumn("f", F.expr(f"CAST(pmod(xxhash64(node, pick), {FUNCTIONS}) AS int)"))
-    return out.select(F.expr("xxhash64(node, f, substring(tokens, 4 * f + 1, 4))").alias("node"), "doc_id")
+    return out.select(
+        F.expr("xxhash64(node, f, substring(tokens, 4 * f + 1, 4))").alias("node"), "doc_id", F.col("n").alias("came_from")
+    )
 
 
 def small_nodes(sets: DataFrame, work: Workspace, trees: int, threshold: float, node_limit: int, max_depth: int) -> DataFrame:
-    """(node, doc_id) of every node small enough to compare exhaustively."""
+    """(node, doc_id) of every node small enough to compare exhaustively.
+
+    A node that kept more than ``threshold`` of its parent's documents is
+    close: its documents agree more often than asked for, and one branch keeps
+    their links together.  Only documents of large nodes carry their tokens on.
+    """
     roots = sets.select("doc_id", "tokens", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
-    members, leaves = branches(roots, threshold), []
+    members, leaves = branches(roots.withColumns({"close": F.lit(False), "n": F.lit(None).cast("long")}), threshold), []
     for depth in range(1, max_depth + 1):
-        sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-        level = work.save(members.join(sizes, "node"))
+        sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("came_from").alias("before"))
+        level = work.save(members.drop("came_from").join(sizes.where("n > 1"), "node"))
         leaves.append(level.where(F.col("n") <= node_limit).select("node", "doc_id"))
         large = level.where(F.col("n") > node_limit)
         if large.isEmpty():
@@ -83,7 +91,10 @@ def small_nodes(sets: DataFrame, work: Workspace, trees: int, threshold: float,
             share = F.expr(f"pmod(xxhash64(doc_id, node), CAST(ceil(2 * n / {node_limit}) AS int))")
             cut = large.select(F.xxhash64("node", share).alias("node"), "doc_id", "first")
             leaves.append(cut.select("node", "doc_id").union(cut.select("node", "first")).distinct())
-        members = branches(large.select("node", "doc_id").join(sets.select("doc_id", "tokens"), "doc_id"), threshold)
+            break
+        sets = work.save(sets.select("doc_id", "tokens").join(large.select("doc_id").distinct(), "doc_id", "left_semi"))
+        close = F.coalesce(F.col("n") > threshold * F.col("before"), F.lit(False))
+        members = branches(large.select("node", "doc_id", "n", close.alias("close")).join(sets, "doc_id"), threshold)
     out = leaves[0]
     for more in leaves[1:]:
         out = out.union(more)
@@ -167,7 +178,7 @@ def confirmed_links(threshold_pct: int):
 
 
 def near_duplicates(
-    docs: DataFrame, threshold_pct: int = 75, trees: int = 10, node_limit: int = 500, max_depth: int = 12
+    docs: DataFrame, threshold_pct: int = 75, trees: int = 10, node_limit: int = 1000, max_depth: int = 8
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest
     doc_id linked to it directly or through others) and kept (it is the
