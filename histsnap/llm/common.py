@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histsnap.session import new_run_folder
 
@@ -86,3 +87,20 @@ def group_bounds(keys) -> list[tuple[int, int]]:
         return []
     cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
     return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]))
+
+
+def probably_in(rows: DataFrame, ids: DataFrame, key: str, bits: int = 23) -> DataFrame:
+    """Rows whose key may be in ``ids``, so that a join with it moves few others.
+
+    ``ids`` sets bits of a bitmap of 2 ** bits places (1 MB by default, however
+    many ids there are), which is broadcast.  No row of ``ids`` is lost; with
+    very many ids more other rows pass.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << bits)) + 1
+    bitmaps = ids.select(place.alias("place")).groupBy(F.expr("bitmap_bucket_number(place)").alias("part")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("set_bits")
+    )
+    at = rows.withColumn("place", place)
+    at = at.join(F.broadcast(bitmaps), F.expr("bitmap_bucket_number(place)") == F.col("part"))
+    octet = F.expr("CAST(conv(hex(substring(set_bits, CAST(bitmap_bit_position(place) DIV 8 AS int) + 1, 1)), 16, 10) AS long)")
+    return at.where(F.getbit(octet, F.expr("CAST(bitmap_bit_position(place) % 8 AS int)")) == 1).select(*rows.columns)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histsnap.llm.common import Workspace, group_bounds, map_groups, read_table
+from histsnap.llm.common import Workspace, group_bounds, map_groups, probably_in, read_table
 from histsnap.llm.graph import connected_components
 from histsnap.llm.words import shingles
 
@@ -195,8 +195,8 @@ def near_duplicates(
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     # equal sets are one class, searched by its smallest document
     classes = usable.groupBy("set_digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    firsts = classes.select("set_digest", F.col("first").alias("doc_id"))
-    sets = usable.join(firsts, ["set_digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    sets = usable.join(classes, "set_digest").where("doc_id = first").dropDuplicates(["set_digest"])
+    sets = work.save(sets.select("doc_id", "tokens", "sketch"))
     nodes = small_nodes(sets.select("doc_id", "tokens"), work, trees, threshold, node_limit, max_depth)
     # a pair at the threshold agrees in this share of tokens or more, but for a few in a million
     least = threshold - 4.5 * (threshold * (1 - threshold) / FUNCTIONS) ** 0.5
@@ -205,7 +205,7 @@ def near_duplicates(
     )
     groups = work.save(compared.distinct())
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    wanted = texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = probably_in(texts, groups, "doc_id").join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     links = map_groups(groups.join(wanted, "doc_id"), "candidates", confirmed_links(threshold_pct), "a long, b long")
     parts = connected_components(links, work)
     answer = classes.join(parts, F.col("first") == F.col("id"), "left").select(
