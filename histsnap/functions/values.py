@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from typing import Sequence
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +22,14 @@ def value_as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast(T.StringType())
 
 
+def common_type(spark: SparkSession, types: Sequence[T.DataType]) -> T.DataType:
+    """The narrowest type that Spark widens all the given ones to."""
+    if all(t == types[0] for t in types):
+        return types[0]
+    columns = T.StructType([T.StructField(f"c{i}", t) for i, t in enumerate(types)])
+    return spark.createDataFrame([], columns).select(F.coalesce(*columns.names).alias("c")).schema["c"].dataType
+
+
 def distinct_values_sorted(values: Column, nulls_first: bool = True) -> Column:
     """Aggregate: the distinct values of a group as a sorted array.
 

@@ -82,13 +82,10 @@ def publish(spark: SparkSession, snap: DataFrame, target: str) -> DataFrame:
 
 
 def publish_keyed_snapshot(spark: SparkSession, base: str, d=CUTOFF) -> DataFrame:
-    """Publish the keyed surname-and-height snapshot twice to one folder (the
-    second run replaces the first) and return the folder's content."""
+    """Publish the keyed surname-and-height snapshot to a folder and return the
+    folder's content."""
     hs = [history(spark, base, n) for n in ("stud_fam", "stud_rost")]
-    target = new_run_folder(spark, "published")
-    snap = snapshot(hs, d, keep_key=True)
-    publish(spark, snap, target)
-    return publish(spark, snap, target)
+    return publish(spark, snapshot(hs, d, keep_key=True), new_run_folder(spark, "published"))
 
 
 def publish_values_snapshot(spark: SparkSession, base: str, d=CUTOFF) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histsnap.functions.timecols import time_as_comparable
+from histsnap.functions.values import common_type
 from histsnap.history import History
 
 JOIN_MODES = ("inner", "full")
@@ -107,7 +108,7 @@ class AsOfIndex:
         asked = (
             probes.where(F.col(probe_key).isNotNull() & F.col(probe_time).isNotNull())
             .select(
-                F.col(probe_key).cast(self.key_type).alias("__k"),
+                F.col(probe_key).try_cast(self.key_type).alias("__k"),
                 time_as_comparable(F.col(probe_time), dtype).alias("__pt"),
             )
             .distinct()
@@ -136,7 +137,7 @@ class AsOfIndex:
         latest = self.latest_times(probes, probe_key, probe_time).where(F.col("__t_star").isNotNull())
         matches = latest.join(self.rows, ["__k", "__t_star"], "inner")
         p = probes.alias("__p")
-        cond = (F.col(probe_key).cast(self.key_type) == F.col("__k")) & (
+        cond = (F.col(probe_key).try_cast(self.key_type) == F.col("__k")) & (
             time_as_comparable(F.col(probe_time), h.time_type) == F.col("__pt")
         )
         joined = p.join(matches, cond, "left")
@@ -196,7 +197,7 @@ def asof_join_many(
     for c in names:
         if c in probes.columns:
             raise ValueError(f"column {c!r} already exists in the probes")
-    key_type = histories[0].df.schema[histories[0].key].dataType
+    key_type = common_type(histories[0].df.sparkSession, [h.df.schema[h.key].dataType for h in histories])
     dtype = histories[0].time_type
     for h in histories:
         if type(h.time_type) is not type(dtype):
@@ -212,7 +213,7 @@ def asof_join_many(
 
     asked = (
         probes.where(F.col(probe_key).isNotNull() & F.col(probe_time).isNotNull())
-        .select(F.col(probe_key).cast(key_type).alias("__k"), time_as_comparable(F.col(probe_time), dtype).alias("__pt"))
+        .select(F.col(probe_key).try_cast(key_type).alias("__k"), time_as_comparable(F.col(probe_time), dtype).alias("__pt"))
         .distinct()
         .withColumn("__tag", F.lit(-1))
     )
@@ -236,7 +237,7 @@ def asof_join_many(
         answers = answers.join(rows, ["__k", f"__t{i}"], "left")
     answers = answers.select("__k", "__pt", *names)
     p = probes.alias("__p")
-    cond = (F.col(probe_key).cast(key_type) == F.col("__k")) & (
+    cond = (F.col(probe_key).try_cast(key_type) == F.col("__k")) & (
         time_as_comparable(F.col(probe_time), dtype) == F.col("__pt")
     )
     return p.join(answers, cond, "left").select(*[F.col(f"__p.{c}") for c in probes.columns], *names)

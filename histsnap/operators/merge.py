@@ -23,13 +23,15 @@ re-applied, which idempotence makes harmless.
 
 from __future__ import annotations
 
+import json
 import logging
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from histsnap.sources.sinks import hadoop_fs, read_text_marker, replace_partitions, write_text_marker
+from histsnap.sources.sinks import hadoop_fs, path_exists, read_text_marker, replace_partitions, write_text_marker
 
 log = logging.getLogger(__name__)
 
@@ -104,11 +106,18 @@ class MergeOnReadTable:
 
     def _stacked(self, upto: int) -> DataFrame | None:
         gen, folded = self._base()
+        text = read_text_marker(self.spark, f"{self.folder}/_columns")
+        if text is None:
+            return None
+        # an explicit schema, since commits may have held no rows
+        columns = T.StructType.fromJson(json.loads(text))
         parts = []
         if gen:
-            parts.append(self.spark.read.parquet(f"{self.folder}/base-{gen:06d}"))
-        if upto > folded:
-            deltas = self.spark.read.parquet(f"{self.folder}/delta")
+            parts.append(self.spark.read.schema(columns).parquet(f"{self.folder}/base-{gen:06d}"))
+        if upto > folded and not path_exists(self.spark, f"{self.folder}/delta"):
+            parts.append(self.spark.createDataFrame([], columns))
+        elif upto > folded:
+            deltas = self.spark.read.schema(columns).parquet(f"{self.folder}/delta")
             parts.append(deltas.where((F.col("__commit") > folded) & (F.col("__commit") <= upto)))
         if not parts:
             return None
@@ -120,7 +129,10 @@ class MergeOnReadTable:
     def commit(self, rows: DataFrame, note: str) -> int:
         number, _ = self.log.last()
         n = number + 1
-        replace_partitions(rows.withColumn("__commit", F.lit(n).cast("long")), f"{self.folder}/delta", ["__commit"])
+        rows = rows.withColumn("__commit", F.lit(n).cast("long"))
+        if read_text_marker(self.spark, f"{self.folder}/_columns") is None:
+            write_text_marker(self.spark, f"{self.folder}/_columns", rows.schema.json())
+        replace_partitions(rows, f"{self.folder}/delta", ["__commit"])
         self.log.record(n, note)
         gen, folded = self._base()
         if n - folded >= self.compact_every:

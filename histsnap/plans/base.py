@@ -6,6 +6,7 @@ from typing import Sequence
 
 from pyspark.sql import functions as F
 
+from histsnap.functions.values import common_type
 from histsnap.history import History
 
 
@@ -22,7 +23,7 @@ def check_histories(histories: Sequence[History]) -> None:
 
 def _aligned(histories: Sequence[History], key: str) -> list[History]:
     """Histories with one key name and one key type, so joins need no casts."""
-    key_type = histories[0].df.schema[histories[0].key].dataType
+    key_type = common_type(histories[0].df.sparkSession, [h.df.schema[h.key].dataType for h in histories])
     out = []
     for h in histories:
         if h.df.schema[h.key].dataType != key_type:

@@ -7,6 +7,8 @@ from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from histsnap.session import new_run_folder
+
 
 def write_snapshot(
     df: DataFrame,
@@ -18,9 +20,15 @@ def write_snapshot(
 ) -> None:
     """Write ``df`` to a folder (or a catalog table), replacing earlier output.
 
-    The file commit protocol only makes the new files visible when the job
-    succeeds, so a failed write leaves no partial result behind.
+    Earlier output is replaced only once the new rows are computed: they are
+    written to a folder of their own first and copied from there, so a job that
+    fails leaves what was published before.
     """
+    staged = None
+    if mode == "overwrite":
+        staged = new_run_folder(df.sparkSession, "staged")
+        df.write.parquet(staged)
+        df = df.sparkSession.read.schema(df.schema).parquet(staged)
     w = df.write.format(format).mode(mode)
     parts = list(partition_by)
     if parts:
@@ -29,6 +37,9 @@ def write_snapshot(
         w.saveAsTable(target)
     else:
         w.save(target)
+    if staged:
+        fs, path = hadoop_fs(df.sparkSession, staged)
+        fs.delete(path, True)
 
 
 def replace_partitions(df: DataFrame, target: str, partition_by: Iterable[str], format: str = "parquet") -> None:

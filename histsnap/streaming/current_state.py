@@ -1,160 +1,59 @@
 """Streaming current state: per key, its latest-dated values as history rows
 arrive.
 
-The per-key state (greatest date seen and the distinct values at it) lives in
-Spark's checkpointed state store, kept by ``applyInPandasWithState``.  Keys
-are grouped into hash buckets and each bucket's rows are merged with its state
-in one vectorised pandas step, so Python runs once per bucket and micro-batch,
-not once per key, and a hot key is just more rows in one vectorised step.  A late
-row dated before the key's current date changes nothing; a row at the same
-date adds its value; a newer date replaces the values.  The result does not
-depend on arrival order.
-
-The sink keeps a keyed result table updated in place: each micro-batch
-appends the changed keys' rows, which replace those keys' earlier rows when
-the table is read (merge-on-read, compacted every few micro-batches), and
-records the micro-batch in a commit log.  A micro-batch that Spark replays
-after a failure either was recorded (and is skipped) or re-applies the same
-upsert, which is idempotent, so a restart loses and repeats nothing.
+Spark keeps the greatest date of every (key, value) pair in its checkpointed
+state store, by a built-in aggregate that reduces a hot key's rows before they
+are shuffled.  A key's current rows are those of its pairs with the greatest
+date, chosen when the result is read: a late row dated before the key's current
+date changes nothing, a row at the same date adds its value, and a newer date
+replaces the values.  The result does not depend on arrival order.
+
+Each micro-batch appends the pairs that changed to a keyed result table
+(merge-on-read, compacted every few micro-batches) and records itself in a
+commit log.  A micro-batch that Spark replays after a failure either was
+recorded (and is skipped) or appends the same pairs again, which changes
+nothing, so a restart loses and repeats nothing.
 """
 
 from __future__ import annotations
 
-import logging
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from histsnap.operators.merge import MergeOnReadTable, latest_per_key
-
-log = logging.getLogger(__name__)
-
-def _zero(dtype: T.DataType):
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, (T.IntegralType, T.FractionalType)):
-        return F.lit(0).cast(dtype)
-    raise ValueError(f"streaming current state supports string and numeric values, not {dtype.simpleString()}")
-
-
-def encode(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Rows with non-null key and time, the time as a day number and the value
-    split into a non-null payload and null / NaN flags (pandas would blur
-    null, NaN and large integers otherwise)."""
-    dtype = df.schema[value].dataType
-    v = F.col(value)
-    is_nan = F.isnan(v) if isinstance(dtype, (T.FloatType, T.DoubleType)) else F.lit(False)
-    return df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
-        F.col(key),
-        F.unix_date(F.col(time)).cast("long").alias("__t"),
-        F.when(v.isNull() | is_nan, _zero(dtype)).otherwise(v).alias("__v"),
-        v.isNull().alias("__null"),
-        is_nan.alias("__nan"),
-    )
 
+from histsnap.operators.merge import MergeOnReadTable
 
-def decode(df: DataFrame, key: str, time: str, value: str, dtype: T.DataType) -> DataFrame:
-    v = F.when(F.col("__null"), F.lit(None).cast(dtype))
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        v = v.when(F.col("__nan"), F.lit(float("nan")).cast(dtype))
-    v = v.otherwise(F.col("__v"))
-    return df.select(key, F.date_from_unix_date(F.col("__t").cast("int")).alias(time), v.alias(value))
 
+def latest_dates(stream: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """The greatest date of each (key, value) pair; rows without key or date
+    are ignored, null and NaN are values."""
+    usable = stream.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    return usable.groupBy(key, value).agg(F.max(time).alias(time)).select(key, time, value)
 
-def _latest_state(key_name: str):
-    """State update for one bucket of keys, vectorised over the bucket.
 
-    The state row holds the bucket's current rows as parallel arrays; new rows
-    are appended, each key keeps only the rows at its greatest date, and the
-    keys whose rows changed are emitted.
-    """
-    cols = [key_name, "__t", "__v", "__null", "__nan"]
-
-    def step(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat([b[cols] for b in batches], ignore_index=True)
-        if state.exists:
-            keys, ts, vs, nulls, nans = state.get
-            old = pd.DataFrame({key_name: keys, "__t": ts, "__v": vs, "__null": nulls, "__nan": nans})
-        else:
-            old = pd.DataFrame({c: pd.Series([], dtype=new[c].dtype) for c in cols})
-        both = pd.concat([old, new], ignore_index=True)
-        top = both.groupby(key_name)["__t"].transform("max")
-        cur = both[both["__t"] == top].drop_duplicates(cols)
-        touched = new[key_name].unique()
-        before = old[old[key_name].isin(touched)].groupby(key_name).agg(t=("__t", "max"), n=("__t", "size"))
-        after = cur[cur[key_name].isin(touched)].groupby(key_name).agg(t=("__t", "max"), n=("__t", "size"))
-        cmp = after.join(before, how="left", rsuffix="_old")
-        changed = cmp.index[(cmp["t"] != cmp["t_old"]) | (cmp["n"] != cmp["n_old"])]
-        state.update(
-            (
-                cur[key_name].tolist(),
-                cur["__t"].tolist(),
-                cur["__v"].tolist(),
-                cur["__null"].tolist(),
-                cur["__nan"].tolist(),
-            )
-        )
-        out = cur[cur[key_name].isin(changed)]
-        if len(out):
-            yield out[cols]
-
-    return step
-
-
-def latest_state_stream(stream: DataFrame, key: str, time: str, value: str, buckets: int = 256) -> DataFrame:
-    """Per key, its current rows (encoded) whenever they change; update mode.
-
-    State is grouped into ``buckets`` hash buckets of keys, so each
-    micro-batch calls Python once per touched bucket rather than once per
-    key.  A bucket's state is one row holding all its keys, so size
-    ``buckets`` to the expected number of keys divided by a few thousand
-    (about 256 for tens of thousands of keys, hundreds of thousands for
-    billions); the calls then spread over all executors.
-    """
-    key_type = stream.schema[key].dataType
-    value_type = stream.schema[value].dataType
-    enc = encode(stream, key, time, value).withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    out_schema = T.StructType(
-        [
-            T.StructField(key, key_type),
-            T.StructField("__t", T.LongType()),
-            T.StructField("__v", value_type),
-            T.StructField("__null", T.BooleanType()),
-            T.StructField("__nan", T.BooleanType()),
-        ]
-    )
-    state_schema = T.StructType(
-        [
-            T.StructField("keys", T.ArrayType(key_type)),
-            T.StructField("ts", T.ArrayType(T.LongType())),
-            T.StructField("vs", T.ArrayType(value_type)),
-            T.StructField("nulls", T.ArrayType(T.BooleanType())),
-            T.StructField("nans", T.ArrayType(T.BooleanType())),
-        ]
-    )
-    return enc.groupBy("__bucket").applyInPandasWithState(
-        _latest_state(key), out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
-    )
+def rows_at_latest_date(key: str, time: str):
+    """``combine`` for pairs of key and value: each key's rows at its greatest date."""
+
+    def combine(stacked: DataFrame) -> DataFrame:
+        last = F.max(time).over(Window.partitionBy(key))
+        rows = stacked.drop("__commit").distinct()
+        return rows.withColumn("__last", last).where(F.col(time) == F.col("__last")).drop("__last")
+
+    return combine
 
 
 class KeyedResultTable:
-    """A keyed table updated in place from streaming micro-batches: the rows
-    of every changed key replace that key's previous rows.
+    """A keyed table updated in place from streaming micro-batches: of all rows
+    of a key, those at its greatest date count.
 
     Kept merge-on-read, so a micro-batch appends only its changed rows; each
     applied micro-batch is recorded, and a replayed micro-batch that was
     already recorded is skipped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, compact_every: int = 16):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, key: str, time: str, compact_every: int = 16):
         self.folder = folder.rstrip("/")
-        self.key = key
-        self.data = MergeOnReadTable(spark, self.folder, latest_per_key(key), compact_every)
+        self.data = MergeOnReadTable(spark, self.folder, rows_at_latest_date(key, time), compact_every)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         _, last = self.data.last_note()
@@ -179,7 +78,6 @@ def run_current_state(
     store: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-    buckets: int = 256,
 ):
     """Stream Parquet files arriving in ``landing`` into a keyed table of each
     key's latest-dated values under ``store``.
@@ -196,14 +94,13 @@ def run_current_state(
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
-    value_type = schema[value].dataType
-    result = KeyedResultTable(spark, f"{store}/result", key)
+    result = KeyedResultTable(spark, f"{store}/result", key, time)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        result.upsert(decode(batch, key, time, value, value_type), batch_id)
+        result.upsert(batch, batch_id)
 
     writer = (
-        latest_state_stream(stream, key, time, value, buckets)
+        latest_dates(stream, key, time, value)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{store}/checkpoint")
         .foreachBatch(sink)

@@ -7,12 +7,12 @@ micro-batch:
 1. appends the rows to the stored histories (one partition per micro-batch,
    replaced if the micro-batch is replayed);
 2. refreshes the keyed snapshot as of the current date (or a fixed cutoff).
-   While the cutoff stays the same only the keys in the micro-batch are
-   recomputed, from their stored rows, and appended; they replace the keys'
-   previous rows when the table is read (merge-on-read, compacted every few
-   micro-batches).  Adding rows never removes a key from an
-   inner snapshot at a fixed cutoff, so this is exact.  When the cutoff moves
-   (a new day) the snapshot is rebuilt once into a new generation folder.
+   Only the keys in the micro-batch are recomputed, from their stored rows,
+   and appended; they replace the keys' previous rows when the table is read
+   (merge-on-read, compacted every few micro-batches).  Adding rows never
+   removes a key from an inner snapshot, so this is exact.  On a new day the
+   keys with rows dated since the last refresh are recomputed as well; reading
+   the snapshot does this too, so it is current even if nothing arrives.
 
 Every applied micro-batch is recorded with its cutoff and generation in a
 commit log; a replayed micro-batch that was recorded is skipped.
@@ -21,6 +21,7 @@ commit log; a replayed micro-batch that was recorded is skipped.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from functools import reduce
 from typing import Sequence
 
@@ -92,7 +93,7 @@ def run_live_snapshot(
         )
         if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(path).select(key_name, "__time", v)
+        return spark.read.schema(schema).parquet(path)
 
     def last_commit():
         number, text = commits.last()
@@ -101,28 +102,36 @@ def run_live_snapshot(
         batch, day, gen = text.split("|")
         return number, int(batch), day, int(gen)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        number, last_batch, last_day, gen = last_commit()
-        if last_batch is not None and last_batch >= batch_id:
-            return
-        for (name, _, _, v, _), (vn, vt) in zip(roles, value_fields):
-            rows = batch.where(F.col("__source") == name).select(key_name, "__time", vn)
-            replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{hist_dir}/{name}", ["batch_id"])
+    lock = threading.RLock()
+
+    def bring_up_to_date(arrived: DataFrame | None, batch_id: int) -> None:
+        """Recompute the keys that arrived, and those whose rows took effect
+        since the last commit's day; all keys the first time."""
+        number, _, last_day, gen = last_commit()
         d = cutoff or dt.date.today()
-        full = last_day != d.isoformat()
-        hs = []
-        touched = batch.select(key_name).where(F.col(key_name).isNotNull()).distinct()
-        for (name, *_), (vn, vt) in zip(roles, value_fields):
-            df = stored(name, vn, vt)
-            if not full:
-                df = df.join(touched, key_name, "left_semi")
-            hs.append(bind_roles(df, 0, 1, 2, name=name))
-        snap = snapshot(hs, d, keep_key=True)
-        if full:
-            gen += 1
+        since = dt.date.fromisoformat(last_day) if last_day else None
+        full = since is None or since > d
+        histories = [(name, stored(name, vn, vt)) for (name, *_), (vn, vt) in zip(roles, value_fields)]
+        touched = [] if arrived is None else [arrived.select(key_name)]
+        if not full and since < d:
+            touched += [df.where((F.col("__time") > F.lit(since)) & (F.col("__time") <= F.lit(d))).select(key_name) for _, df in histories]
+        if not full:
+            keys = reduce(lambda a, b: a.union(b), touched).where(F.col(key_name).isNotNull()).distinct()
+            histories = [(name, df.join(keys, key_name, "left_semi")) for name, df in histories]
+        snap = snapshot([bind_roles(df, 0, 1, 2, name=name) for name, df in histories], d, keep_key=True)
         # The touched keys' new rows replace their old ones when read.
-        generation(gen).commit(snap, str(batch_id))
-        commits.record(number + 1, f"{batch_id}|{d.isoformat()}|{gen}")
+        generation(gen + full).commit(snap, str(batch_id))
+        commits.record(number + 1, f"{batch_id}|{d.isoformat()}|{gen + full}")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with lock:
+            _, last_batch, _, _ = last_commit()
+            if last_batch is not None and last_batch >= batch_id:
+                return
+            for (name, *_), (vn, _) in zip(roles, value_fields):
+                rows = batch.where(F.col("__source") == name).select(key_name, "__time", vn)
+                replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{hist_dir}/{name}", ["batch_id"])
+            bring_up_to_date(batch, batch_id)
 
     writer = unioned.writeStream.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -131,9 +140,14 @@ def run_live_snapshot(
         query.awaitTermination()
 
     def read() -> DataFrame:
-        _, last_batch, _, gen = last_commit()
-        if last_batch is None:
-            raise ValueError("no snapshot committed yet")
-        return generation(gen).table()
+        """The snapshot as of today, also if nothing arrived since yesterday."""
+        with lock:
+            _, last_batch, last_day, gen = last_commit()
+            if last_batch is None:
+                raise ValueError("no snapshot committed yet")
+            if last_day != (cutoff or dt.date.today()).isoformat():
+                bring_up_to_date(None, last_batch)
+                gen = last_commit()[3]
+            return generation(gen).table()
 
     return query, read

@@ -202,3 +202,10 @@ def test_other_file_formats_through_path_sources(spark, tmp_path):
     hs = load_histories(spark, src, "surnames, heights, absent", on_missing="skip")
     assert [h.name for h in hs] == ["surnames", "heights"]
     assert_bags_equal(snapshot(hs, fx.CUTOFF).collect(), fx.SNAP_BACKWARD)
+
+
+def test_mixed_integer_keys_widen_in_either_order(spark):
+    narrow = bind_roles(spark.createDataFrame([(1, fx.day(1), "a")], "k int, t date, x string"))
+    wide = bind_roles(spark.createDataFrame([(1, fx.day(1), "b"), (2**40, fx.day(1), "c")], "k long, t date, y string"))
+    assert [tuple(r) for r in snapshot([narrow, wide], fx.day(5)).collect()] == [("a", "b")]
+    assert [tuple(r) for r in snapshot([wide, narrow], fx.day(5)).collect()] == [("b", "a")]

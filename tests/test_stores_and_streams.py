@@ -6,12 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histsnap.history import bind_roles
 from histsnap.operators.merge import CurrentStateStore, HistoryStore
-from histsnap.sources.sinks import partition_values, replace_partitions
+from histsnap.sources.sinks import partition_values, replace_partitions, write_snapshot
 from histsnap.streaming import run_asof_answers, run_current_state, run_live_snapshot
 from tests import fixtures as fx
 from tests.conftest import assert_bags_equal
@@ -182,6 +183,38 @@ def test_live_snapshot(spark):
     assert_bags_equal(read().drop("id").collect(), want)
 
 
+def test_live_snapshot_with_a_late_source_and_a_new_day(spark):
+    s_schema, h_schema = fx.surnames(spark).schema, fx.heights(spark).schema
+    ls, lh, store = fresh("ls"), fresh("lh"), fresh("live")
+    land(spark, [(1, fx.day(1), "Old"), (1, fx.day(9), "New")], s_schema, ls, "a")
+    sources = [("surnames", ls, s_schema), ("heights", lh, h_schema)]
+    os.makedirs(lh, exist_ok=True)
+    _, read = run_live_snapshot(spark, sources, store, cutoff=fx.day(8))
+    assert read().count() == 0  # no heights yet
+    land(spark, [(1, fx.day(2), 170)], h_schema, lh, "a")
+    _, read = run_live_snapshot(spark, sources, store, cutoff=fx.day(8))
+    assert_bags_equal(read().collect(), [(1, "Old", 170)])
+    # Nothing arrives, but the next day a surname takes effect.
+    _, read = run_live_snapshot(spark, sources, store, cutoff=fx.day(9))
+    assert_bags_equal(read().collect(), [(1, "New", 170)])
+
+
+def test_a_first_commit_without_rows_reads_as_empty(spark):
+    landing, store = fresh("landing"), fresh("stream")
+    land(spark, [(None, D(2020, 1, 7), 1.0, TS(2020, 1, 7))], RATING, landing, "a")
+    _, result = run_current_state(spark, landing, RATING, "id_stud", "dat", "rating", store)
+    assert result.table().collect() == []
+
+
+def test_a_failed_publish_keeps_the_earlier_output(spark):
+    target = os.path.join(fresh("publish"), "out")
+    write_snapshot(spark.createDataFrame([(1,)], "x int"), target)
+    broken = spark.range(1).select(F.raise_error(F.lit("made to fail for the test")).cast("int").alias("x"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_snapshot(broken, target)
+    assert [r.x for r in spark.read.parquet(target).collect()] == [1]
+
+
 def test_merge_on_read_compaction_keeps_the_result(spark):
     rows = batches(spark)
     want = CurrentStateStore(spark, fresh("state-a"), "id_stud", "dat", "status").merge(rows, "batch").collect()
