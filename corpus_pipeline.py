@@ -8,6 +8,8 @@ columns they came with.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,29 +34,31 @@ def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
-def with_new_texts(docs: DataFrame, changed: DataFrame, new_text: Column) -> DataFrame:
-    """Documents joined with ``changed`` (doc_id, text_hash and more) and, where
-    that has a row, given ``new_text``; n_chars follows if there is one."""
-    changed = changed.dropDuplicates(["doc_id", "text_hash"]).withColumnsRenamed({"doc_id": "changed_id"})
-    same = (F.col("doc_id") == F.col("changed_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    joined = docs.join(changed, same, "left").withColumn("new_text", F.when(F.col("changed_id").isNotNull(), new_text))
-    new = {"text": F.coalesce("new_text", docs["text"])}
+def with_new_texts(docs: DataFrame, changed: DataFrame, new_text: Callable[[Column, Column], Column]) -> DataFrame:
+    """Documents in which the texts named by ``changed`` (doc_id, text_hash and
+    change) are replaced by new_text(text, change); n_chars follows if there is
+    one.  Other columns may have any name."""
+    own = changed.dropDuplicates(["doc_id", "text_hash"]).toDF("doc_id__", "text_hash__", "change__")
+    same = (F.col("doc_id") == F.col("doc_id__")) & (F.xxhash64("text") == F.col("text_hash__"))
+    joined = docs.join(own, same, "left")
+    joined = joined.withColumn("new_text__", F.when(F.col("doc_id__").isNotNull(), new_text(F.col("text"), F.col("change__"))))
+    new = {"text": F.coalesce("new_text__", "text")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.coalesce(F.length("new_text").cast("long"), docs["n_chars"])
-    return joined.select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
+        new["n_chars"] = F.coalesce(F.length("new_text__").cast("long"), "n_chars")
+    return joined.select(*(new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier documents hold; those of
     which nothing is left go."""
     cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", "text_hash", "kept_text")
-    return with_new_texts(docs, cut, F.col("kept_text")).where("text IS NULL OR text <> ''")
+    return with_new_texts(docs, cut, lambda text, kept: kept).where("text IS NULL OR text <> ''")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a mark in place of each secret."""
     found = find_secrets(docs).where("size(parts) > 0").select("doc_id", "text_hash", "parts")
-    return with_new_texts(docs, found, redact(F.col("text"), F.col("parts")))
+    return with_new_texts(docs, found, redact)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
