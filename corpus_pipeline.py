@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histsnap.llm.common import read_table
+from histsnap.llm.common import Workspace, probably_in, read_table
 from histsnap.llm.language_id import language_predictor
 from histsnap.llm.near_dedup import near_duplicates
 from histsnap.llm.packing import pack
@@ -30,8 +30,11 @@ def recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group.
     Documents without doc_id stay."""
-    others = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    work = Workspace(spark, "near-duplicates")
+    gone = work.save(near_duplicates(docs).where("NOT kept").select("doc_id").distinct())
+    # only documents that may have to go are moved for the join
+    doubtful = probably_in(docs, gone, "doc_id").join(gone.toDF("doc_id__"), F.col("doc_id") == F.col("doc_id__"), "left_anti")
+    return probably_in(docs, gone, "doc_id", others=True).union(doubtful)
 
 
 def with_new_texts(docs: DataFrame, changed: DataFrame, new_text: Callable[[Column, Column], Column]) -> DataFrame:

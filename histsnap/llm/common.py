@@ -89,8 +89,9 @@ def group_bounds(keys) -> list[tuple[int, int]]:
     return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]))
 
 
-def probably_in(rows: DataFrame, ids: DataFrame, key: str, bits: int = 23) -> DataFrame:
-    """Rows whose key may be in ``ids``, so that a join with it moves few others.
+def probably_in(rows: DataFrame, ids: DataFrame, key: str, bits: int = 23, others: bool = False) -> DataFrame:
+    """Rows whose key may be in ``ids``, so that a join with it moves few
+    others; or, with ``others``, the rest: rows whose key is surely not in it.
 
     ``ids`` sets bits of a bitmap of 2 ** bits places (1 MB by default, however
     many ids there are), which is broadcast.  No row of ``ids`` is lost; with
@@ -100,7 +101,9 @@ def probably_in(rows: DataFrame, ids: DataFrame, key: str, bits: int = 23) -> Da
     bitmaps = ids.select(place.alias("place")).groupBy(F.expr("bitmap_bucket_number(place)").alias("part")).agg(
         F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("set_bits")
     )
-    at = rows.withColumn("place", place)
-    at = at.join(F.broadcast(bitmaps), F.expr("bitmap_bucket_number(place)") == F.col("part"))
-    octet = F.expr("CAST(conv(hex(substring(set_bits, CAST(bitmap_bit_position(place) DIV 8 AS int) + 1, 1)), 16, 10) AS long)")
-    return at.where(F.getbit(octet, F.expr("CAST(bitmap_bit_position(place) % 8 AS int)")) == 1).select(*rows.columns)
+    bitmaps = bitmaps.toDF("part__", "set_bits__")
+    at = rows.withColumn("place__", place)
+    at = at.join(F.broadcast(bitmaps), F.expr("bitmap_bucket_number(place__)") == F.col("part__"), "left")
+    octet = F.expr("CAST(conv(hex(substring(set_bits__, CAST(bitmap_bit_position(place__) DIV 8 AS int) + 1, 1)), 16, 10) AS long)")
+    bit = F.coalesce(F.getbit(octet, F.expr("CAST(bitmap_bit_position(place__) % 8 AS int)")), F.lit(0))
+    return at.where(bit == (0 if others else 1)).select(*(F.col(f"`{c}`") for c in rows.columns))
