@@ -1,36 +1,27 @@
-"""Maintenance jobs that merge the registry's daily load batches into stored
-tables: a copy-free status history and a table of current statuses.
-
-A batch is the rows loaded on one calendar day (``loaded_at`` truncated to a
-date); batches are applied in date order.
+"""Maintenance jobs that merge the registry's daily loads into stored tables: a
+copy-free status history and a table of current statuses.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from histsnap.jobs.common import table
-from histsnap.operators.merge import CurrentStateStore, HistoryStore
+from histsnap.operators.daily import CurrentStateStore, HistoryStore
 from histsnap.session import new_run_folder
 
 STATUS_IDENTITY = ("id_stud", "dat", "status", "order_no")
 
 
-def status_batches(spark: SparkSession, base: str) -> DataFrame:
-    """The status history with each row's load day as ``batch``."""
-    return table(spark, base, "stud_status").withColumn("batch", F.to_date("loaded_at"))
-
-
-def merge_status_history(spark: SparkSession, base: str, store: str, batches_per_commit: int = 1) -> DataFrame:
-    """Merge all pending daily batches of the status history into ``store``."""
-    hs = HistoryStore(spark, store, STATUS_IDENTITY, "loaded_at", month_of="dat")
-    return hs.merge(status_batches(spark, base), "batch", batches_per_commit).select(*STATUS_IDENTITY, "loaded_at")
+def merge_status_history(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """Merge all load days of the status history not yet in ``store``."""
+    merged = HistoryStore(spark, store, STATUS_IDENTITY, "loaded_at").merge(table(spark, base, "stud_status"))
+    return merged.select(*STATUS_IDENTITY, "loaded_at")
 
 
 def merged_status_history(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the status batches into a fresh store, a year of days per commit."""
-    return merge_status_history(spark, base, new_run_folder(spark, "status-history"), batches_per_commit=366)
+    """Merge every load day of the status history into a fresh store."""
+    return merge_status_history(spark, base, new_run_folder(spark, "status-history"))
 
 
 MERGED_STATUS_HISTORY_SQL = (
@@ -38,15 +29,15 @@ MERGED_STATUS_HISTORY_SQL = (
 )
 
 
-def upsert_current_status(spark: SparkSession, base: str, store: str, batches_per_commit: int = 1) -> DataFrame:
-    """Upsert all pending daily status batches into the keyed table at ``store``."""
-    cs = CurrentStateStore(spark, store, "id_stud", "dat", "status")
-    return cs.merge(status_batches(spark, base), "batch", batches_per_commit).select("id_stud", "dat", "status")
+def upsert_current_status(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """Upsert all load days not yet in the keyed table at ``store``."""
+    state = CurrentStateStore(spark, store, "id_stud", "dat", "status", "loaded_at")
+    return state.merge(table(spark, base, "stud_status"))
 
 
 def current_status(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert the status batches into a fresh keyed table, a year of days per commit."""
-    return upsert_current_status(spark, base, new_run_folder(spark, "current-status"), batches_per_commit=366)
+    """Upsert every load day of the status history into a fresh keyed table."""
+    return upsert_current_status(spark, base, new_run_folder(spark, "current-status"))
 
 
 CURRENT_STATUS_SQL = (

@@ -74,19 +74,28 @@ SURNAME_TIE_CONFLICTS_SQL = (
 def quarantine_histories(spark: SparkSession, base: str, target: str) -> DataFrame:
     """Split every history into accepted and quarantined rows and write both.
 
-    Accepted rows go to ``<target>/accepted/<table>``, unchanged; the
-    quarantine, with the reason for each row, to ``<target>/quarantine``.
-    Returns the quarantine as written.
+    Accepted rows go unchanged to ``<target>/accepted/<table>``; the others to
+    ``<target>/quarantine/<table>``, whole and with the reason, so that they can
+    be repaired and loaded again.  Returns a report of the quarantine as
+    written: table, reason, key, date and load time of each row.
     """
-    bad_parts = []
+    report = []
     for n in STUDENT_HISTORIES:
         raw = table(spark, base, n)
-        h = history(spark, base, n, extras=tuple(raw.columns[3:]))
-        accepted, bad = q.quarantine(h, n, "loaded_at")
+        accepted, bad = q.quarantine(raw)
         write_snapshot(accepted, f"{target}/accepted/{n}")
-        bad_parts.append(bad)
-    write_snapshot(union_all(bad_parts), f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/quarantine")
+        write_snapshot(bad, f"{target}/quarantine/{n}")
+        written = spark.read.schema(bad.schema).parquet(f"{target}/quarantine/{n}")
+        report.append(
+            written.select(
+                F.lit(n).alias("table_name"),
+                F.col("quarantine_reason").alias("reason"),
+                F.col(raw.columns[0]).cast("long").alias("key_value"),
+                F.col(raw.columns[1]).alias("dat"),
+                "loaded_at",
+            )
+        )
+    return union_all(report)
 
 
 def quarantined_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -277,20 +286,12 @@ def attribute_change_counts(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for n in CHANGE_COUNT_TABLES:
         h = history(spark, base, n)
-        rows = (
-            h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull())
-            .groupBy(F.trunc(h.time, "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        changes = change_dates(h).groupBy(F.trunc(h.time, "month").alias("month")).agg(
+        counts = change_dates(h).groupBy(F.trunc(h.time, "month").alias("month")).agg(
+            F.sum("__rows").alias("rows"),
             F.sum(F.col("first").cast("long")).alias("new_keys"),
             F.sum(F.col("changed").cast("long")).alias("changes"),
         )
-        parts.append(
-            rows.join(changes, "month", "inner").select(
-                F.lit(n).alias("table_name"), "month", "rows", "new_keys", "changes"
-            )
-        )
+        parts.append(counts.select(F.lit(n).alias("table_name"), "month", "rows", "new_keys", "changes"))
     return union_all(parts)
 
 

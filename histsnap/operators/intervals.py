@@ -20,10 +20,6 @@ from pyspark.sql import types as T
 from histsnap.functions.timecols import is_date
 from histsnap.history import History
 
-# Largest cutoff set that is broadcast for the range join; larger sets are
-# joined on time bins instead.
-BROADCAST_CUTOFFS_LIMIT = 10_000
-
 
 def next_times(h: History, name: str = "valid_to") -> DataFrame:
     """Distinct non-null ``(key, time)`` pairs with the key's next greater time."""
@@ -57,33 +53,31 @@ def expand_over_cutoffs(
     cutoffs: DataFrame,
     cutoff_col: str,
     out_col: str = "cutoff_date",
-    broadcast_limit: int = BROADCAST_CUTOFFS_LIMIT,
 ) -> DataFrame:
     """Pair every interval ``[time_col, end_col)`` with the cutoffs it covers.
 
-    ``end_col`` null means open-ended.  Distinct non-null cutoffs are used.  A
-    cutoff set of at most ``broadcast_limit`` values (counted first) is
-    broadcast and matched with a range condition; a larger one is matched on
-    equal time bins, each interval listing the bins it spans, so that neither
-    side is ever replicated to all tasks.
+    ``end_col`` null means open-ended.  Distinct non-null cutoffs are used.
+    Both sides meet on equal time bins of about eight cutoffs, each interval
+    listing the bins it spans, so an interval is compared with few cutoffs that
+    it does not cover.  Spark broadcasts the cutoffs where they are small.
     """
     dtype = intervals.schema[time_col].dataType
     cuts = cutoffs.where(F.col(cutoff_col).isNotNull()).select(F.col(cutoff_col).cast(dtype).alias(out_col)).distinct()
-    n = cuts.count()
+    day = _day(F.col(out_col), dtype)
+    n, lo, hi = cuts.agg(F.count(F.lit(1)), F.min(day), F.max(day)).first()
     if n == 0:
         return intervals.withColumn(out_col, F.lit(None).cast(dtype)).where(F.lit(False))
     cond = (F.col(out_col) >= F.col(time_col)) & (F.col(end_col).isNull() | (F.col(out_col) < F.col(end_col)))
-    if n <= broadcast_limit:
-        return intervals.join(F.broadcast(cuts), cond, "inner")
-    lo, hi = cuts.agg(F.min(_day(F.col(out_col), dtype)), F.max(_day(F.col(out_col), dtype))).first()
     width = max(1, ((hi - lo + 1) * 8) // n)
     start_bin = F.floor((_day(F.col(time_col), dtype) - F.lit(lo)) / width)
     last_day = F.when(F.col(end_col).isNull(), F.lit(hi)).otherwise(_day(F.col(end_col), dtype) - 1)
     end_bin = F.floor((F.least(last_day, F.lit(hi)) - F.lit(lo)) / width)
-    binned = intervals.where(F.col(end_col).isNull() | (_day(F.col(end_col), dtype) > F.lit(lo))).withColumn(
+    begun = _day(F.col(time_col), dtype) <= F.lit(hi)
+    lasting = F.col(end_col).isNull() | (_day(F.col(end_col), dtype) > F.lit(lo))
+    binned = intervals.where(begun & lasting).withColumn(
         "__bin", F.explode(F.sequence(F.greatest(start_bin, F.lit(0)).cast("long"), end_bin.cast("long")))
     )
-    cut_bins = cuts.withColumn("__bin", F.floor((_day(F.col(out_col), dtype) - F.lit(lo)) / width).cast("long"))
+    cut_bins = cuts.withColumn("__bin", F.floor((day - F.lit(lo)) / width).cast("long"))
     return binned.join(cut_bins, "__bin", "inner").where(cond).drop("__bin")
 
 
@@ -93,7 +87,6 @@ def as_of_series(
     cutoff_col: str = "d",
     out_col: str = "cutoff_date",
     keep_time: bool = False,
-    broadcast_limit: int = BROADCAST_CUTOFFS_LIMIT,
 ) -> DataFrame:
     """Backward lookups of one history at every cutoff of ``cutoffs``.
 
@@ -103,25 +96,27 @@ def as_of_series(
     """
     end = "__valid_to"
     iv = validity_intervals(h, distinct=False, name=end)
-    expanded = expand_over_cutoffs(iv, h.time, end, cutoffs, cutoff_col, out_col, broadcast_limit)
+    expanded = expand_over_cutoffs(iv, h.time, end, cutoffs, cutoff_col, out_col)
     cols = [out_col, h.key, h.value] + ([h.time] if keep_time else [])
     return expanded.select(*cols)
 
 
 def value_sets(h: History, set_col: str = "__set") -> DataFrame:
     """Per non-null ``(key, time)``: the distinct values as a sorted array,
-    with a flag for whether null is among them.  Two dates carry the same
-    value set exactly when both columns are equal."""
-    rows = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull()).select(h.key, h.time, h.value).distinct()
-    return rows.groupBy(h.key, h.time).agg(
+    with a flag for whether null is among them, and ``__rows``, the number of
+    rows.  Two dates carry the same value set exactly when the first two are
+    equal."""
+    rows = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull())
+    return rows.groupBy(h.key, h.time, h.value).agg(F.count(F.lit(1)).alias("__rows")).groupBy(h.key, h.time).agg(
+        F.sum("__rows").alias("__rows"),
         F.sort_array(F.collect_set(h.value)).alias(set_col),
         F.max(F.col(h.value).isNull().cast("int")).alias(set_col + "_null"),
     )
 
 
 def change_dates(h: History) -> DataFrame:
-    """Per non-null ``(key, time)``: ``first`` (the key's first date) and
-    ``changed`` (the set of distinct values differs from the previous date's;
+    """Per non-null ``(key, time)``: ``__rows`` (how many rows it has), ``first``
+    (the key's first date) and ``changed`` (the set of distinct values differs from the previous date's;
     null counts as a value, text compares exactly).
 
     The window per key runs over distinct dates only, one row each.
@@ -134,7 +129,7 @@ def change_dates(h: History) -> DataFrame:
         .withColumn("first", F.row_number().over(w) == 1)
     )
     same = F.col("__prev_set").eqNullSafe(F.col("__set")) & F.col("__prev_null").eqNullSafe(F.col("__set_null"))
-    return sets.select(h.key, h.time, "first", (~F.col("first") & ~same).alias("changed"))
+    return sets.select(h.key, h.time, "__rows", "first", (~F.col("first") & ~same).alias("changed"))
 
 
 def compact(h: History) -> DataFrame:

@@ -1,31 +1,8 @@
-"""Idempotent merges of load batches into stored tables.
-
-Two stored tables are maintained from batches of history rows:
-
-* ``HistoryStore`` keeps a history without copies: a batch inserts only rows
-  not already stored (all identity columns equal, nulls equal), and a stored
-  row keeps its earliest load time.  It is append-only: every row records
-  the batch that first brought it, so the table after any batch ``b`` is the
-  rows with ``batch <= b``.
-* ``CurrentStateStore`` keeps, per key, its greatest date seen so far and
-  the distinct values at that date.  A batch row with a greater date replaces
-  them, an equal date adds its value, an older-dated late row changes
-  nothing.  It is a ``MergeOnReadTable``: commits append deltas and readers
-  combine them, with periodic compaction.
-
-Both merges are idempotent (re-applying a batch changes nothing) and
-associative (applying several consecutive batches in one commit leaves the
-table that applying them one by one would).  Progress is a commit log of
-small files, one per commit, naming the last batch applied; a restart
-resumes after it.  A commit that failed before its log entry is simply
-re-applied, which idempotence makes harmless.
-"""
+"""A keyed table that streams update by appending to it, and its commit log."""
 
 from __future__ import annotations
 
 import json
-import logging
-from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +10,6 @@ from pyspark.sql import types as T
 
 from histsnap.sources.sinks import hadoop_fs, path_exists, read_text_marker, replace_partitions, write_text_marker
 
-log = logging.getLogger(__name__)
-
 
 class CommitLog:
     """Numbered commit records under ``<store>/_commits``."""
@@ -60,21 +35,6 @@ class CommitLog:
         write_text_marker(self.spark, f"{self.dir}/{number:010d}", last_batch)
 
 
-def _batch_groups(batch_ids: Sequence[str], per_commit: int) -> list[list[str]]:
-    return [list(batch_ids[i : i + per_commit]) for i in range(0, len(batch_ids), per_commit)]
-
-
-def pending_batches(rows: DataFrame, batch_col: str, after: str | None) -> list[str]:
-    """Distinct batch ids after ``after``, in order (ids are sortable text).
-
-    Only the distinct batch ids (one per load day) reach the driver.
-    """
-    ids = rows.select(F.col(batch_col).cast("string").alias("b")).where(F.col("b").isNotNull()).distinct()
-    if after is not None:
-        ids = ids.where(F.col("b") > F.lit(after))
-    return sorted(r[0] for r in ids.collect())
-
-
 class MergeOnReadTable:
     """A keyed table updated by appending deltas and merged when read.
 
@@ -166,148 +126,3 @@ def latest_per_key(key: str):
         ).drop("__last")
 
     return combine
-
-
-class HistoryStore:
-    """An append-only, copy-free stored history (see the module docstring).
-
-    With ``month_of`` (a date column among the identity columns) the store is
-    partitioned by that date's ``period`` (``year`` by default, or ``month``);
-    since an equal row has the same date, a batch is compared only with the
-    stored periods it touches.  Each commit writes one file per touched period.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: str,
-        identity: Sequence[str],
-        loaded_col: str,
-        month_of: str | None = None,
-        period: str = "year",
-    ):
-        self.spark = spark
-        self.store = store.rstrip("/")
-        self.data = f"{self.store}/data"
-        self.identity = list(identity)
-        self.loaded_col = loaded_col
-        self.month_of = month_of
-        self.period = period
-        if month_of is not None and month_of not in self.identity:
-            raise ValueError("month_of must be one of the identity columns")
-        self.log = CommitLog(spark, self.store)
-
-    def _stored(self) -> DataFrame | None:
-        fs, p = hadoop_fs(self.spark, self.data)
-        return self.spark.read.parquet(self.data) if fs.exists(p) else None
-
-    def apply(self, batch: DataFrame, batch_col: str) -> None:
-        """Merge the rows of one or more consecutive batches (tagged by
-        ``batch_col``) into the stored table."""
-        fresh = batch.groupBy(*self.identity).agg(
-            F.min(self.loaded_col).alias(self.loaded_col), F.min(F.col(batch_col).cast("string")).alias("batch")
-        )
-        parts = []
-        if self.month_of is not None:
-            fresh = fresh.withColumn("__month", F.trunc(self.month_of, self.period))
-            parts = ["__month"]
-        # Used twice below (periods, then the anti-join); recomputed from the
-        # batch if an executor is lost.
-        fresh = fresh.persist()
-        try:
-            stored = self._stored()
-            new = fresh
-            if stored is not None:
-                if self.month_of is not None:
-                    # The periods of the batch: a small calendar list, used to
-                    # prune the stored partitions.
-                    months = [r[0] for r in fresh.select("__month").distinct().collect()]
-                    known = [m for m in months if m is not None]
-                    keep = F.col("__month").isin(known) if known else F.lit(False)
-                    if len(known) < len(months):
-                        keep = keep | F.col("__month").isNull()
-                    stored = stored.where(keep)
-                cond = None
-                s_ = stored.select(*self.identity).alias("s")
-                f = fresh.alias("f")
-                for c in self.identity:
-                    eq = F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
-                    cond = eq if cond is None else cond & eq
-                new = f.join(s_, cond, "left_anti")
-            out = new.select(*self.identity, self.loaded_col, "batch", *parts)
-            if parts:
-                out = out.hint("rebalance", *parts)
-            w = out.write.mode("append")
-            if parts:
-                w = w.partitionBy(*parts)
-            w.parquet(self.data)
-        finally:
-            fresh.unpersist()
-
-    def merge(self, rows: DataFrame, batch_col: str, batches_per_commit: int = 1) -> DataFrame:
-        """Apply every batch after the last committed one, in order.
-
-        ``batches_per_commit`` consecutive batches are applied per commit.
-        Returns the stored table.
-        """
-        number, last = self.log.last()
-        for group in _batch_groups(pending_batches(rows, batch_col, last), batches_per_commit):
-            lo, hi = group[0], group[-1]
-            b = F.col(batch_col).cast("string")
-            self.apply(rows.where((b >= F.lit(lo)) & (b <= F.lit(hi))), batch_col)
-            number += 1
-            self.log.record(number, hi)
-            log.info("history store %s: applied batches %s..%s", self.store, lo, hi)
-        return self.table()
-
-    def table(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
-            raise ValueError(f"nothing stored in {self.store} yet")
-        return stored.drop("__month")
-
-
-class CurrentStateStore:
-    """A keyed table of each key's latest-dated values (see the module docstring).
-
-    Kept merge-on-read (``MergeOnReadTable``): a commit appends only its
-    batch's latest rows per key; reading keeps, per key, the distinct values
-    at the greatest date over the base and the deltas.
-    """
-
-    def __init__(self, spark: SparkSession, store: str, key: str, time: str, value: str, compact_every: int = 16):
-        self.spark = spark
-        self.store = store.rstrip("/")
-        self.key, self.time, self.value = key, time, value
-        self.data = MergeOnReadTable(spark, f"{self.store}/data", self._combine, compact_every)
-
-    def latest_rows(self, rows: DataFrame) -> DataFrame:
-        """Per non-null key, the distinct values at its greatest non-null date."""
-        k, t, v = self.key, self.time, self.value
-        base = rows.where(F.col(k).isNotNull() & F.col(t).isNotNull()).select(k, t, v)
-        w = Window.partitionBy(k).orderBy(F.col(t).desc())
-        return base.withColumn("__r", F.rank().over(w)).where(F.col("__r") == 1).drop("__r").distinct()
-
-    def _combine(self, stacked: DataFrame) -> DataFrame:
-        return self.latest_rows(stacked.drop("__commit")).withColumn("__commit", F.lit(0).cast("long"))
-
-    def apply(self, batch: DataFrame, last_batch: str = "") -> None:
-        """Upsert one or more batches' rows."""
-        self.data.commit(self.latest_rows(batch), last_batch)
-
-    def merge(self, rows: DataFrame, batch_col: str, batches_per_commit: int = 1) -> DataFrame:
-        """Upsert every batch after the last committed one, in order."""
-        _, last = self.data.last_note()
-        last = last or None
-        for group in _batch_groups(pending_batches(rows, batch_col, last), batches_per_commit):
-            lo, hi = group[0], group[-1]
-            b = F.col(batch_col).cast("string")
-            self.apply(rows.where((b >= F.lit(lo)) & (b <= F.lit(hi))), hi)
-            log.info("state store %s: applied batches %s..%s", self.store, lo, hi)
-        return self.table()
-
-    def table(self) -> DataFrame:
-        out = self.data.table()
-        if out is None:
-            raise ValueError(f"nothing stored in {self.store} yet")
-        return out

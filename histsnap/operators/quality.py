@@ -22,27 +22,6 @@ def _tag(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.lit(name).alias("table_name"), *df.columns)
 
 
-def _combine_rows(name: str, parts: list[DataFrame], columns: list[str]) -> DataFrame:
-    """Merge one-row aggregates that each fill some of ``columns`` into one
-    row: union them (missing columns null) and take each column's non-null
-    value.  A union and a grouped aggregate, so no join of single rows."""
-    filled = []
-    for p in parts:
-        have = set(p.columns)
-        filled.append(
-            p.select(
-                F.lit(name).alias("table_name"),
-                *[F.col(c) if c in have else F.lit(None).alias(c) for c in columns],
-            )
-        )
-    schema_src = {c: t for p in parts for c, t in p.dtypes}
-    typed = [f.select("table_name", *[F.col(c).cast(schema_src[c]).alias(c) for c in columns]) for f in filled]
-    out = typed[0]
-    for f in typed[1:]:
-        out = out.unionByName(f)
-    return out.groupBy("table_name").agg(*[F.max(c).alias(c) for c in columns])
-
-
 def profile(df: DataFrame, name: str, key: int = 0, time: int = 1, value: int = 2) -> DataFrame:
     """One row describing a raw history table.
 
@@ -52,39 +31,45 @@ def profile(df: DataFrame, name: str, key: int = 0, time: int = 1, value: int =
     ``(key, date)`` pairs with more than one distinct value, null counting as
     a value); ``min_date`` and ``max_date`` over non-null dates.
 
-    One shuffle groups whole rows with their multiplicity; every measure is
-    then an aggregate of that grouped table.
+    The table is scanned once: whole rows are counted, then summed up per key,
+    date and value, per key and date, per key, and in total.
     """
     cols = df.columns
     k, t, v = cols[key], cols[time], cols[value]
-    whole = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
 
-    def nsum(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("__n"))), F.lit(0)).cast("long")
-
-    base = whole.agg(
-        nsum(F.lit(True)).alias("rows"),
-        nsum(F.col(k).isNull()).alias("null_keys"),
-        nsum(F.col(t).isNull()).alias("null_dates"),
-        nsum(F.col(v).isNull()).alias("null_values"),
-        F.countDistinct(k).cast("long").alias("distinct_keys"),
-        (nsum(F.lit(True)) - F.count(F.lit(1))).cast("long").alias("copy_rows"),
-        F.min(t).alias("min_date"),
-        F.max(t).alias("max_date"),
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    whole = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    values = whole.groupBy(k, t, v).agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__whole"))
+    dates = values.groupBy(k, t).agg(
+        F.sum("__n").alias("__n"),
+        F.sum("__whole").alias("__whole"),
+        F.sum(F.when(F.col(v).isNull(), F.col("__n"))).alias("__null_values"),
+        F.count(F.lit(1)).alias("__values"),
+    )
+    conflict = F.col(k).isNotNull() & F.col(t).isNotNull() & (F.col("__values") > 1)
+    keys = dates.groupBy(k).agg(
+        F.sum("__n").alias("__n"),
+        F.sum("__whole").alias("__whole"),
+        F.sum("__null_values").alias("__null_values"),
+        F.sum(F.when(F.col(t).isNull(), F.col("__n"))).alias("__null_dates"),
+        F.sum(conflict.cast("long")).alias("__conflicts"),
+        F.min(t).alias("__min"),
+        F.max(t).alias("__max"),
     )
-    # Distinct values per (key, date), null counting as one value.
-    n_values = F.countDistinct(v) + F.max(F.col(v).isNull().cast("int"))
-    conflicts = (
-        whole.where(F.col(k).isNotNull() & F.col(t).isNotNull())
-        .groupBy(k, t)
-        .agg(n_values.alias("__values"))
-        .agg(F.count(F.when(F.col("__values") > 1, True)).cast("long").alias("conflict_pairs"))
+    summary = keys.agg(
+        total("__n").alias("rows"),
+        total(F.when(F.col(k).isNull(), F.col("__n"))).alias("null_keys"),
+        total("__null_dates").alias("null_dates"),
+        total("__null_values").alias("null_values"),
+        F.count(k).alias("distinct_keys"),
+        (total("__n") - total("__whole")).alias("copy_rows"),
+        total("__conflicts").alias("conflict_pairs"),
+        F.min("__min").alias("min_date"),
+        F.max("__max").alias("max_date"),
     )
-    columns = [
-        "rows", "null_keys", "null_dates", "null_values", "distinct_keys", "copy_rows", "conflict_pairs",
-        "min_date", "max_date",
-    ]
-    return _combine_rows(name, [base, conflicts], columns).select("table_name", *columns)
+    return _tag(summary, name)
 
 
 def dedupe(h: History, loaded_col: str) -> DataFrame:
@@ -111,24 +96,18 @@ def tie_conflicts(h: History) -> DataFrame:
     return grouped.where(F.col("n_values") > 1)
 
 
-def quarantine(h: History, name: str, loaded_col: str) -> tuple[DataFrame, DataFrame]:
-    """Split a history into rows usable by as-of lookups and rows that can
+def quarantine(df: DataFrame, key: int = 0, time: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Split a raw history into rows usable by as-of lookups and rows that can
     never match (null key or null time).
 
-    Returns ``(accepted, quarantined)``; accepted rows are unchanged, the
-    quarantined ones carry ``table_name``, ``reason`` (``null_key`` first,
-    else ``null_date``), ``key_value``, the date and the load time.
+    Returns ``(accepted, quarantined)``, together the rows of ``df``; the
+    quarantined ones also carry ``quarantine_reason``: ``null_key``, or
+    ``null_date`` if only the time is missing.
     """
-    k, t = F.col(h.key), F.col(h.time)
-    accepted = h.df.where(k.isNotNull() & t.isNotNull())
-    bad = h.df.where(k.isNull() | t.isNull()).select(
-        F.lit(name).alias("table_name"),
-        F.when(k.isNull(), F.lit("null_key")).otherwise(F.lit("null_date")).alias("reason"),
-        k.cast("long").alias("key_value"),
-        t.alias("dat"),
-        F.col(loaded_col).alias("loaded_at"),
-    )
-    return accepted, bad
+    k, t = F.col(df.columns[key]), F.col(df.columns[time])
+    reason = F.when(k.isNull(), F.lit("null_key")).otherwise(F.lit("null_date"))
+    accepted = df.where(k.isNotNull() & t.isNotNull())
+    return accepted, df.where(k.isNull() | t.isNull()).withColumn("quarantine_reason", reason)
 
 
 def heaviest_keys(df: DataFrame, name: str, key: int = 0, top: int = 5) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from histsnap.history import History
 from histsnap.operators.asof import as_of
-from histsnap.operators.intervals import BROADCAST_CUTOFFS_LIMIT, expand_over_cutoffs
+from histsnap.operators.intervals import expand_over_cutoffs
 from histsnap.operators.join import join_on_key
 from histsnap.plans.base import _aligned, check_histories
 from histsnap.plans.dimension import change_point_rows
@@ -78,11 +78,10 @@ def expand_change_points(
     values: Sequence[str],
     cutoff_col: str = "d",
     out_col: str = "cutoff_date",
-    broadcast_limit: int = BROADCAST_CUTOFFS_LIMIT,
 ) -> DataFrame:
     """Pair change-point snapshot rows (see ``change_point_rows``) with the
     cutoffs up to each row's next change point: ``(out_col, key, values)``."""
-    expanded = expand_over_cutoffs(rows, "valid_from", "valid_to", cutoffs, cutoff_col, out_col, broadcast_limit)
+    expanded = expand_over_cutoffs(rows, "valid_from", "valid_to", cutoffs, cutoff_col, out_col)
     return expanded.select(out_col, key, *values)
 
 
@@ -92,7 +91,6 @@ def snapshot_series(
     cutoff_col: str = "d",
     out_col: str = "cutoff_date",
     key: str | None = None,
-    broadcast_limit: int = BROADCAST_CUTOFFS_LIMIT,
 ) -> DataFrame:
     """Keyed backward snapshots at every cutoff in ``cutoffs``, in one pass.
 
@@ -107,4 +105,4 @@ def snapshot_series(
     key = key or histories[0].key
     rows = change_point_rows(histories, key, distinct=False)
     values = [h.value for h in histories]
-    return expand_change_points(rows, cutoffs, key, values, cutoff_col, out_col, broadcast_limit)
+    return expand_change_points(rows, cutoffs, key, values, cutoff_col, out_col)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histsnap.history import History
-from histsnap.operators.intervals import BROADCAST_CUTOFFS_LIMIT, expand_over_cutoffs, next_times
+from histsnap.operators.intervals import expand_over_cutoffs, next_times
 from histsnap.plans.dimension import scd2
 
 
@@ -42,7 +42,6 @@ def combination_counts(
     out_col: str = "cutoff_date",
     count_col: str = "keys",
     key: str | None = None,
-    broadcast_limit: int = BROADCAST_CUTOFFS_LIMIT,
 ) -> DataFrame:
     """Per cutoff and combination of values present in the keyed inner
     backward snapshot, the number of distinct keys having it.
@@ -57,7 +56,7 @@ def combination_counts(
         dim.where(F.col("valid_to").isNotNull()).select(*values, F.col("valid_to").alias("__at"), F.lit(-1).alias("__n"))
     )
     levels = _levels(deltas, values, ["__n"]).where(F.col("__n") > 0)
-    expanded = expand_over_cutoffs(levels, "__at", "__until", cutoffs, cutoff_col, out_col, broadcast_limit)
+    expanded = expand_over_cutoffs(levels, "__at", "__until", cutoffs, cutoff_col, out_col)
     return expanded.select(out_col, *values, F.col("__n").cast("long").alias(count_col))
 
 
@@ -66,7 +65,6 @@ def value_totals(
     cutoffs: DataFrame,
     cutoff_col: str = "d",
     out_col: str = "cutoff_date",
-    broadcast_limit: int = BROADCAST_CUTOFFS_LIMIT,
 ) -> DataFrame:
     """Per cutoff, over the backward lookup's distinct non-null ``(key, value)``
     pairs: ``keys`` (keys with a value), ``total`` (sum of the values) and
@@ -98,7 +96,7 @@ def value_totals(
     )
     deltas = starts.unionByName(ends).withColumn("__g", F.lit(0))
     levels = _levels(deltas, ["__g"], measures)
-    expanded = expand_over_cutoffs(levels, "__at", "__until", cutoffs, cutoff_col, out_col, broadcast_limit)
+    expanded = expand_over_cutoffs(levels, "__at", "__until", cutoffs, cutoff_col, out_col)
     cut = cutoffs.where(F.col(cutoff_col).isNotNull()).select(F.col(cutoff_col).alias(out_col)).distinct()
     return cut.join(expanded.drop("__g", "__at", "__until"), out_col, "left").select(
         out_col,

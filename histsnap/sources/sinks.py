@@ -72,21 +72,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, sorted; none if it is missing."""
+    fs, p = hadoop_fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def partition_values(spark: SparkSession, target: str, column: str) -> list[str]:
     """Values of ``column`` for which a committed partition folder exists.
 
     Lists the folder's metadata only; no data file is read.
     """
-    fs, p = hadoop_fs(spark, target)
-    if not fs.exists(p):
-        return []
     prefix = column + "="
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix):])
-    return sorted(out)
+    return [name[len(prefix) :] for name in folder_names(spark, target) if name.startswith(prefix)]
 
 
 def write_text_marker(spark: SparkSession, path: str, text: str) -> None:

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from histsnap.jobs import config, series, snapshots
+from histsnap.jobs import config, quality, series, snapshots
 from histsnap.sources import Source, TableNotFound, parquet_folder
 from histsnap.sources.sinks import partition_values, path_exists
 from tests.conftest import assert_bags_equal, sf_dir
@@ -61,6 +61,46 @@ def test_backfill_restart_finishes_missing_dates_only(spark):
         assert_bags_equal(got, hs_all(spark, BASE, d).collect())
 
 
+def small_registry(spark, surnames, heights):
+    """A folder with made-up surname and height histories and three report dates."""
+    base = tempfile.mkdtemp(prefix="histsnap-test-registry-")
+    spark.createDataFrame(surnames, "id_stud long, dat date, fam string").write.parquet(f"{base}/stud_fam.parquet")
+    spark.createDataFrame(heights, "id_stud long, dat date, rost int").write.parquet(f"{base}/stud_rost.parquet")
+    days = [(dt.date(y, 6, 30),) for y in (2018, 2019, 2020)]
+    spark.createDataFrame(days, "d date").write.parquet(f"{base}/report_dates.parquet")
+    return base
+
+
+def test_backfill_rewrites_one_corrected_date(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="histsnap-test-bf-"), "out")
+    heights = [(1, dt.date(2018, 9, 1), 170)]
+    before = small_registry(spark, [(1, dt.date(2018, 9, 1), "Old")], heights)
+    after = small_registry(spark, [(1, dt.date(2018, 9, 1), "New")], heights)
+    series.backfill_snapshots(spark, before, target)
+    # Nothing is missing, also not 2018, which has no rows.
+    same = series.backfill_snapshots(spark, after, target)
+    assert_bags_equal(same.collect(), [(dt.date(y, 6, 30), 1, "Old", 170) for y in (2019, 2020)])
+    got = series.backfill_snapshots(spark, after, target, rewrite=[dt.date(2020, 6, 30)])
+    assert_bags_equal(got.collect(), [(dt.date(2019, 6, 30), 1, "Old", 170), (dt.date(2020, 6, 30), 1, "New", 170)])
+
+
+def test_backfill_without_any_rows_is_empty(spark):
+    base = small_registry(spark, [], [])
+    target = os.path.join(tempfile.mkdtemp(prefix="histsnap-test-bf-"), "out")
+    assert series.backfill_snapshots(spark, base, target).collect() == []
+
+
+def test_accepted_and_quarantined_rows_are_the_input(spark):
+    target = tempfile.mkdtemp(prefix="histsnap-test-quarantine-")
+    quality.quarantine_histories(spark, BASE, target)
+    for name in ("stud_fam", "stud_rating"):
+        raw = spark.read.parquet(f"{BASE}/{name}.parquet")
+        bad = spark.read.parquet(f"{target}/quarantine/{name}").drop("quarantine_reason")
+        both = spark.read.parquet(f"{target}/accepted/{name}").unionByName(bad)
+        assert bad.count() > 0
+        assert raw.exceptAll(both).isEmpty() and both.exceptAll(raw).isEmpty()
+
+
 def test_source_check_warns_for_missing_tables(spark, caplog):
     with caplog.at_level(logging.WARNING):
         rows = config.check_sources(spark, BASE).orderBy("seq").collect()

@@ -125,12 +125,11 @@ def test_asof_join_per_row(spark, seed):
     assert_bags_equal(got, want)
 
 
-@pytest.mark.parametrize("limit", [10_000, 0])
-def test_series_equals_single_lookups(spark, limit):
+def test_series_equals_single_lookups(spark):
     rows = random_rows(10)
     h = bind_roles(spark.createDataFrame(rows, SCHEMA))
     cut = spark.createDataFrame([(d,) for d in CUTOFFS], "d date")
-    got = as_of_series(h, cut, "d", broadcast_limit=limit).collect()
+    got = as_of_series(h, cut, "d").collect()
     want = [(d, k, v) for d in CUTOFFS for k, v in brute_backward(rows, d)]
     assert_bags_equal(got, want)
 
@@ -194,15 +193,14 @@ def test_asof_join_many_is_the_product_of_single_joins(spark):
     assert_bags_equal(got, want)
 
 
-@pytest.mark.parametrize("limit", [10_000, 0])
-def test_snapshot_series_equals_snapshots_at_each_cutoff(spark, limit):
+def test_snapshot_series_equals_snapshots_at_each_cutoff(spark):
     from histsnap.plans.snapshot import snapshot_series
 
     a, b = random_rows(17), random_rows(18, values="xyz")
     ha = bind_roles(spark.createDataFrame(a, SCHEMA))
     hb = bind_roles(spark.createDataFrame(b, SCHEMA).withColumnRenamed("v", "w"))
     cut = spark.createDataFrame([(d,) for d in CUTOFFS], "d date")
-    got = snapshot_series([ha, hb], cut, "d", broadcast_limit=limit).collect()
+    got = snapshot_series([ha, hb], cut, "d").collect()
     want = [
         (d, k, x, y)
         for d in CUTOFFS
@@ -213,13 +211,12 @@ def test_snapshot_series_equals_snapshots_at_each_cutoff(spark, limit):
     assert_bags_equal(got, want)
 
 
-@pytest.mark.parametrize("limit", [10_000, 0])
-def test_series_on_integer_time(spark, limit):
+def test_series_on_integer_time(spark):
     rows = random_rows(19)
     day_rows = [(k, None if t is None else (t - BASE).days, v) for k, t, v in rows]
     h = bind_roles(spark.createDataFrame(day_rows, "k long, t int, v string"))
     days = [(d - BASE).days for d in CUTOFFS]
     cut = spark.createDataFrame([(x,) for x in days], "d int")
-    got = as_of_series(h, cut, "d", broadcast_limit=limit).collect()
+    got = as_of_series(h, cut, "d").collect()
     want = [((d - BASE).days, k, v) for d in CUTOFFS for k, v in brute_backward(rows, d)]
     assert_bags_equal(got, want)

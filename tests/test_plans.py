@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from histsnap.jobs import common, enquiries, series, snapshots
+from histsnap.jobs import common, enquiries, quality, series, snapshots
 from histsnap.plans.snapshot import snapshot
 from tests.conftest import sf_dir
 
@@ -49,21 +49,20 @@ def test_mirror_plan_never_windows_whole_keys(spark, no_broadcast):
     assert "EvalPython" not in p
 
 
-def test_series_plan_broadcasts_only_the_cutoffs(spark):
+def test_series_plan_compares_cutoffs_only_within_time_bins(spark):
     p = plan(series.status_group_series(spark, sf_dir("sf0.01")))
-    assert "BroadcastNestedLoopJoin" in p
-    assert count(r"BroadcastExchange", p) >= 2
+    assert "NestedLoop" not in p and "Cartesian" not in p
     assert "EvalPython" not in p
 
 
+def test_reports_scan_each_history_once(spark, no_broadcast):
+    base = sf_dir("sf0.01")
+    for report in (quality.history_profiles, quality.attribute_change_counts):
+        head = plan(report(spark, base)).split("\n\n")[0]
+        assert count(r"Scan parquet", head) == (7 if report is quality.history_profiles else 6)
+
+
 def test_per_row_asof_join_has_no_range_join(spark, no_broadcast):
     p = plan(enquiries.enquiry_surnames(spark, sf_dir("sf0.01")))
     assert "NestedLoop" not in p and "Cartesian" not in p
     assert "EvalPython" not in p
-
-
-def test_series_expands_over_cutoffs_after_the_last_shuffle(spark, no_broadcast):
-    p = plan(series.status_group_series(spark, sf_dir("sf0.01")))
-    tree = p.split("\n\n")[0].split("\n")
-    at = next(i for i, line in enumerate(tree) if "BroadcastNestedLoopJoin" in line)
-    assert not any("Exchange" in line for line in tree[:at]), "\n".join(tree[: at + 1])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histsnap.history import bind_roles
-from histsnap.operators.merge import CurrentStateStore, HistoryStore
+from histsnap.operators.daily import CurrentStateStore, HistoryStore
 from histsnap.sources.sinks import partition_values, replace_partitions, write_snapshot
 from histsnap.streaming import run_asof_answers, run_current_state, run_live_snapshot
 from tests import fixtures as fx
@@ -43,49 +43,59 @@ ROWS = [
 ]
 
 
-def batches(spark):
-    return spark.createDataFrame(ROWS, STATUS).withColumn("batch", F.to_date("loaded_at"))
+def loads(spark):
+    return spark.createDataFrame(ROWS, STATUS)
 
 
 def fresh(name):
     return tempfile.mkdtemp(prefix=f"histsnap-test-{name}-")
 
 
-def test_history_store_is_idempotent_and_resumable(spark):
-    rows = batches(spark)
-    identity = ["id_stud", "dat", "status", "order_no"]
-    want = rows.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at")).collect()
-    store = fresh("hist")
-    hs = HistoryStore(spark, store, identity, "loaded_at", month_of="dat")
-    early = rows.where(F.col("batch") <= F.lit(D(2020, 1, 3)))
-    hs.merge(early, "batch")
-    hs.apply(early, "batch")  # re-applying batches changes nothing
-    assert_bags_equal(hs.table().select(*identity, "loaded_at").collect(),
-                      early.groupBy(*identity).agg(F.min("loaded_at")).collect())
-    # A new store object over the same folder resumes after the last commit.
-    got = HistoryStore(spark, store, identity, "loaded_at", month_of="dat").merge(rows, "batch")
-    assert_bags_equal(got.select(*identity, "loaded_at").collect(), want)
-    one_shot = HistoryStore(spark, fresh("hist1"), identity, "loaded_at").merge(rows, "batch", batches_per_commit=100)
-    assert_bags_equal(one_shot.select(*identity, "loaded_at").collect(), want)
-
-
-def test_current_state_store(spark):
-    rows = batches(spark)
-    want = [
-        (1, D(2020, 2, 1), "academic_leave"),
-        (2, D(2020, 3, 1), None),
-        (4, D(2020, 9, 1), "enrolled"),
-    ]
-    store = fresh("state")
-    cs = CurrentStateStore(spark, store, "id_stud", "dat", "status")
-    cs.merge(rows.where(F.col("batch") <= F.lit(D(2020, 1, 6))), "batch")
-    mid = cs.table().collect()
-    assert_bags_equal(mid, [(1, D(2020, 1, 1), "enrolled"), (2, D(2020, 1, 5), "enrolled"),
-                            (2, D(2020, 1, 5), "ENROLLED "), (4, D(2020, 9, 1), "enrolled")])
-    got = CurrentStateStore(spark, store, "id_stud", "dat", "status").merge(rows, "batch")
-    assert_bags_equal(got.collect(), want)
-    cs.apply(rows)  # re-applying everything on top changes nothing
-    assert_bags_equal(cs.table().collect(), want)
+IDENTITY = ["id_stud", "dat", "status", "order_no"]
+
+
+def first_arrivals(rows, upto):
+    known = rows.where(F.to_date("loaded_at") <= F.lit(upto))
+    return known.groupBy(*IDENTITY).agg(F.min("loaded_at").alias("loaded_at")).collect()
+
+
+def test_history_store_as_it_stood_after_any_day(spark):
+    rows = loads(spark)
+    store = HistoryStore(spark, fresh("hist"), IDENTITY, "loaded_at")
+    store.merge(rows)
+    for day in (D(2020, 1, 1), D(2020, 1, 3), D(2020, 2, 5), D(2020, 3, 1)):
+        assert_bags_equal(store.table(day).select(*IDENTITY, "loaded_at").collect(), first_arrivals(rows, day))
+    assert store.days().count() == rows.select(F.to_date("loaded_at")).distinct().count()
+
+
+def test_history_store_resumes_at_the_first_unapplied_day(spark):
+    rows, folder = loads(spark), fresh("hist")
+    early = rows.where(F.to_date("loaded_at") <= F.lit(D(2020, 1, 3)))
+    HistoryStore(spark, folder, IDENTITY, "loaded_at").merge(early)
+    # A run that stops after writing rows, before their days are recorded.
+    stopped = HistoryStore(spark, folder, IDENTITY, "loaded_at")
+    late = rows.where(F.to_date("loaded_at") > F.lit(D(2020, 1, 3))).withColumn("load_day", F.to_date("loaded_at"))
+    replace_partitions(stopped.new_rows(late), f"{folder}/data", ["load_day"])
+    assert_bags_equal(stopped.table().select(*IDENTITY, "loaded_at").collect(), first_arrivals(rows, D(2020, 1, 3)))
+    for _ in range(2):  # the second run finds nothing to do
+        got = HistoryStore(spark, folder, IDENTITY, "loaded_at").merge(rows)
+        assert_bags_equal(got.select(*IDENTITY, "loaded_at").collect(), first_arrivals(rows, D(2021, 1, 1)))
+
+
+@pytest.mark.parametrize("days_per_base", [2, 100])
+def test_current_state_store(spark, days_per_base):
+    rows, folder = loads(spark), fresh("state")
+
+    def store():
+        return CurrentStateStore(spark, folder, "id_stud", "dat", "status", "loaded_at", days_per_base)
+
+    mid = [(1, D(2020, 1, 1), "enrolled"), (2, D(2020, 1, 5), "enrolled"),
+           (2, D(2020, 1, 5), "ENROLLED "), (4, D(2020, 9, 1), "enrolled")]
+    want = [(1, D(2020, 2, 1), "academic_leave"), (2, D(2020, 3, 1), None), (4, D(2020, 9, 1), "enrolled")]
+    assert_bags_equal(store().merge(rows.where(F.to_date("loaded_at") <= F.lit(D(2020, 1, 6)))).collect(), mid)
+    for _ in range(2):
+        assert_bags_equal(store().merge(rows).collect(), want)
+    assert_bags_equal(store().table(D(2020, 1, 6)).collect(), mid)
 
 
 def test_partition_replacement_touches_only_its_partitions(spark):
@@ -213,12 +223,3 @@ def test_a_failed_publish_keeps_the_earlier_output(spark):
     with pytest.raises(Exception, match="made to fail"):
         write_snapshot(broken, target)
     assert [r.x for r in spark.read.parquet(target).collect()] == [1]
-
-
-def test_merge_on_read_compaction_keeps_the_result(spark):
-    rows = batches(spark)
-    want = CurrentStateStore(spark, fresh("state-a"), "id_stud", "dat", "status").merge(rows, "batch").collect()
-    compacting = CurrentStateStore(spark, fresh("state-b"), "id_stud", "dat", "status", compact_every=2)
-    assert_bags_equal(compacting.merge(rows, "batch").collect(), want)
-    compacting.data.compact()
-    assert_bags_equal(compacting.table().collect(), want)
