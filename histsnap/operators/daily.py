@@ -1,14 +1,15 @@
 """Stored tables built from daily loads.
 
-A load day is the calendar day on which rows were loaded.  Each day is stored
-as a partition of its own and recorded once written, so that
+A load day is the calendar day on which rows were loaded.  Stored rows carry the
+day that brought them, and each day is recorded once its rows are written, so
+that
 
 * the table can be read as it stood after any day,
 * loading a day again changes nothing, and
 * a run that was stopped goes on with the first day that has no record.
 
-A backlog of many days is read once and written by one job, still one partition
-and one record per day.
+Each run writes one partition: a day's rows, or, after a backlog, those of all
+its days, for which the source is read only once.
 
 * ``HistoryStore`` keeps a history without copies: a day stores only rows that
   no earlier day brought (all identity columns equal, nulls equal), with their
@@ -31,9 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histsnap.operators.merge import CommitLog
-from histsnap.sources.sinks import path_exists, read_text_marker, replace_partitions, write_text_marker
+from histsnap.sources.sinks import path_exists, read_text_marker, write_text_marker
 
 DAY = "load_day"
+RECORD = f"{DAY} date, run long"
 
 
 class DailyStore:
@@ -49,28 +51,27 @@ class DailyStore:
         raise NotImplementedError
 
     def days(self) -> DataFrame:
-        """One record per load day applied."""
+        """One record per load day applied, with the run that applied it."""
         if not path_exists(self.spark, f"{self.store}/days"):
-            return self.spark.createDataFrame([], f"{DAY} date")
-        return self.spark.read.schema(f"{DAY} date").parquet(f"{self.store}/days")
+            return self.spark.createDataFrame([], RECORD)
+        return self.spark.read.schema(RECORD).parquet(f"{self.store}/days")
 
     def last_day(self) -> dt.date | None:
         return self.days().agg(F.max(DAY)).first()[0]
 
     def stored(self, upto: dt.date | None = None) -> DataFrame | None:
         """Stored rows of recorded days, up to ``upto`` if given."""
-        last = self.last_day()
+        last, run = self.days().agg(F.max(DAY), F.max("run")).first()
         if last is None:
             return None
         columns = T.StructType.fromJson(json.loads(read_text_marker(self.spark, f"{self.store}/columns")))
-        if not path_exists(self.spark, f"{self.store}/data"):
-            return self.spark.createDataFrame([], columns)
-        rows = self.spark.read.schema(columns).parquet(f"{self.store}/data")
-        return rows.where(F.col(DAY) <= F.lit(min(last, upto or last)))
+        rows = self.spark.read.schema(columns.add("run", "long")).parquet(f"{self.store}/data")
+        return rows.where((F.col("run") <= run) & (F.col(DAY) <= F.lit(upto or last))).drop("run")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Apply every load day after the last recorded one; return the table."""
-        last, loaded = self.last_day(), F.col(self.loaded_col)
+        last, done = self.days().agg(F.max(DAY), F.max("run")).first()
+        loaded, run = F.col(self.loaded_col), (done or 0) + 1
         pending = rows.where(loaded.isNotNull())
         if last is not None:
             # a bound on the column itself reaches the scan
@@ -80,8 +81,11 @@ class DailyStore:
         new = self.new_rows(pending)
         if last is None:
             write_text_marker(self.spark, f"{self.store}/columns", new.schema.json())
-        replace_partitions(new, f"{self.store}/data", [DAY])
-        pending.select(DAY).distinct().write.mode("append").parquet(f"{self.store}/days")
+        # a run without a record is written again under its number
+        new.sortWithinPartitions(DAY).write.mode("overwrite").parquet(f"{self.store}/data/run={run}")
+        # one file of days, so that a run is recorded whole or not at all
+        days = pending.select(DAY).distinct().withColumn("run", F.lit(run).cast("long"))
+        days.coalesce(1).write.mode("append").parquet(f"{self.store}/days")
         return self.table()
 
     def table(self, upto: dt.date | None = None) -> DataFrame:

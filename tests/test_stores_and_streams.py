@@ -75,7 +75,7 @@ def test_history_store_resumes_at_the_first_unapplied_day(spark):
     # A run that stops after writing rows, before their days are recorded.
     stopped = HistoryStore(spark, folder, IDENTITY, "loaded_at")
     late = rows.where(F.to_date("loaded_at") > F.lit(D(2020, 1, 3))).withColumn("load_day", F.to_date("loaded_at"))
-    replace_partitions(stopped.new_rows(late), f"{folder}/data", ["load_day"])
+    stopped.new_rows(late).write.parquet(f"{folder}/data/run=2")
     assert_bags_equal(stopped.table().select(*IDENTITY, "loaded_at").collect(), first_arrivals(rows, D(2020, 1, 3)))
     for _ in range(2):  # the second run finds nothing to do
         got = HistoryStore(spark, folder, IDENTITY, "loaded_at").merge(rows)
