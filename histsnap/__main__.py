@@ -16,6 +16,7 @@ earlier output.  A missing table is skipped with a warning or, with
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import datetime as dt
 import logging
 import sys
@@ -53,12 +54,26 @@ def parse_positions(text: str) -> tuple[int, int, int]:
     return key, time, value
 
 
+def read_options(path: str) -> tuple[tuple[str, str], ...]:
+    """Options of a source from a file of ``name=value`` lines; empty lines and
+    lines that start with # are skipped.  In a file, a password does not show in
+    the list of processes."""
+    with open(path, encoding="utf-8") as f:
+        lines = [line.strip() for line in f]
+    pairs = [line.partition("=") for line in lines if line and not line.startswith("#")]
+    if any(not sep for _, sep, _ in pairs):
+        raise argparse.ArgumentTypeError(f"{path}: every line must be name=value")
+    return tuple((name.strip(), value.strip()) for name, _, value in pairs)
+
+
 def build_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="histsnap", description="Write a point-in-time snapshot of attribute histories.")
     p.add_argument("--source", type=parse_source, required=True, help="parquet:<folder>, path:<fmt>:<folder>, table, jdbc:<url>")
     p.add_argument("--tables", required=True, help="comma-separated history tables, in output order")
     p.add_argument("--cutoff", type=dt.date.fromisoformat, required=True, help="snapshot date, YYYY-MM-DD")
-    p.add_argument("--target", required=True, help="folder (or table) to write, replacing earlier output")
+    p.add_argument("--target", required=True, help="folder to write, replacing earlier output")
+    p.add_argument("--source-options", type=read_options, default=(), help="file of name=value lines, such as user, password and driver")
+    p.add_argument("--parts", type=int, default=1, help="tasks that read one database table, split by ranges of its key")
     p.add_argument("--positions", type=parse_positions, default=(0, 1, 2), help="key,date,value positions")
     p.add_argument("--on-missing", choices=("skip", "error"), default="skip")
     p.add_argument("--match", choices=("backward", "mirror"), default="backward")
@@ -83,7 +98,8 @@ def main(argv: list[str] | None = None) -> int:
         keep_key=args.keep_key,
         target_format=args.format,
     )
-    run_snapshot(spark, args.source, config, args.target)
+    source = dataclasses.replace(args.source, options=args.source_options, parts=args.parts, split_by=key)
+    run_snapshot(spark, source, config, args.target)
     return 0
 
 

@@ -1,13 +1,15 @@
 """Column expressions for the time role: type checks, cutoffs and distances.
 
-A history's time is a date or an integer (for example a day number).  Dates
-are compared as dates and distances are whole days; integers are widened to
-``long`` before subtracting so that ANSI overflow checks never fire.
+A history's time is a date, an integer (for example a day number) or a decimal
+(for example seconds with fractions).  Dates are compared as dates and distances
+are whole days; integers are widened to ``long`` before subtracting so that ANSI
+overflow checks never fire; decimals are compared and subtracted exactly.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,26 +19,30 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def check_time_type(dtype: T.DataType, name: str = "time") -> None:
-    """Raise ``ValueError`` unless ``dtype`` is a date or an integer type."""
-    if isinstance(dtype, T.DateType) or isinstance(dtype, _INTEGRAL):
+    """Raise ``ValueError`` unless ``dtype`` is a date, an integer or a decimal type."""
+    if isinstance(dtype, (T.DateType, T.DecimalType, *_INTEGRAL)):
         return
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         raise ValueError(
             f"time column {name!r} is a timestamp; cast it to a date first, "
             "because day distances and cutoff comparisons would disagree"
         )
-    raise ValueError(f"time column {name!r} has type {dtype.simpleString()}, expected date or integer")
+    raise ValueError(f"time column {name!r} has type {dtype.simpleString()}, expected date, integer or decimal")
 
 
 def is_date(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.DateType)
 
 
+def is_decimal(dtype: T.DataType) -> bool:
+    return isinstance(dtype, T.DecimalType)
+
+
 def cutoff_lit(d, dtype: T.DataType) -> Column:
     """A literal cutoff of the history's time type.
 
-    ``d`` may be a ``datetime.date``, an ISO string or an integer; it is never
-    resolved as a column name.
+    ``d`` may be a ``datetime.date``, an ISO string, an integer or, for decimal
+    times, a decimal or its text; it is never resolved as a column name.
     """
     if isinstance(d, Column):
         return d.cast(dtype)
@@ -46,18 +52,22 @@ def cutoff_lit(d, dtype: T.DataType) -> Column:
         if isinstance(d, dt.datetime):
             d = d.date()
         return F.lit(d).cast(T.DateType())
+    if is_decimal(dtype):
+        return F.lit(Decimal(str(d)))
     return F.lit(d).cast(T.LongType())
 
 
 def time_as_comparable(c: Column, dtype: T.DataType) -> Column:
     """The time column in a form that compares correctly with ``cutoff_lit``."""
-    return c if is_date(dtype) else c.cast(T.LongType())
+    return c if is_date(dtype) or is_decimal(dtype) else c.cast(T.LongType())
 
 
 def days_between(later: Column, earlier: Column, dtype: T.DataType) -> Column:
-    """``later - earlier`` as an integer number of time units (days for dates)."""
+    """``later - earlier`` in time units (whole days for dates)."""
     if is_date(dtype):
         return F.datediff(later, earlier)
+    if is_decimal(dtype):
+        return later - earlier
     return later.cast(T.LongType()) - earlier.cast(T.LongType())
 
 
@@ -65,6 +75,8 @@ def shift(c: Column, n: Column, dtype: T.DataType) -> Column:
     """``c + n`` time units."""
     if is_date(dtype):
         return F.date_add(c, n.cast(T.IntegerType()))
+    if is_decimal(dtype):
+        return c + n
     return c.cast(T.LongType()) + n.cast(T.LongType())
 
 
@@ -74,6 +86,8 @@ def mirror_time(t_star: Column, d: Column, dtype: T.DataType) -> Column:
 
 
 def gap_type(dtype: T.DataType) -> T.DataType:
+    if is_decimal(dtype):
+        return T.DecimalType(min(38, dtype.precision + 1), dtype.scale)
     return T.IntegerType() if is_date(dtype) else T.LongType()
 
 

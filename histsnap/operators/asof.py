@@ -130,7 +130,7 @@ def _mirror(h: History, d) -> DataFrame:
     candidates = latest.select(
         h.key,
         F.explode(
-            F.array_distinct(F.array(F.col(t_star), mirror_time(F.col(t_star), d_col, dtype).cast(dtype)))
+            F.array_distinct(F.array(F.col(t_star), mirror_time(F.col(t_star), d_col, dtype).try_cast(dtype)))
         ).alias(h.time),
     )
     rows = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull())
@@ -146,7 +146,7 @@ def mirror_leaks(h: History, d) -> DataFrame:
     d_col = cutoff_lit(d, dtype)
     latest = latest_times(h, d, t_star).where(time_as_comparable(F.col(t_star), dtype) < d_col)
     candidates = latest.select(
-        h.key, F.col(t_star), mirror_time(F.col(t_star), d_col, dtype).cast(dtype).alias(h.time)
+        h.key, F.col(t_star), mirror_time(F.col(t_star), d_col, dtype).try_cast(dtype).alias(h.time)
     )
     rows = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull()).select(h.key, h.time)
     counted = rows.groupBy(h.key, h.time).count()

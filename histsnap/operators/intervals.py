@@ -43,7 +43,12 @@ def validity_intervals(h: History, distinct: bool = True, name: str = "valid_to"
 
 
 def _day(c, dtype: T.DataType):
-    return F.unix_date(c) if is_date(dtype) else c.cast(T.LongType())
+    return F.unix_date(c) if is_date(dtype) else F.floor(c).cast(T.LongType())
+
+
+def _day_after(c, dtype: T.DataType):
+    """The first whole day (or unit) that does not begin before ``c``."""
+    return F.unix_date(c) if is_date(dtype) else F.ceil(c).cast(T.LongType())
 
 
 def expand_over_cutoffs(
@@ -70,10 +75,10 @@ def expand_over_cutoffs(
     cond = (F.col(out_col) >= F.col(time_col)) & (F.col(end_col).isNull() | (F.col(out_col) < F.col(end_col)))
     width = max(1, ((hi - lo + 1) * 8) // n)
     start_bin = F.floor((_day(F.col(time_col), dtype) - F.lit(lo)) / width)
-    last_day = F.when(F.col(end_col).isNull(), F.lit(hi)).otherwise(_day(F.col(end_col), dtype) - 1)
+    last_day = F.when(F.col(end_col).isNull(), F.lit(hi)).otherwise(_day_after(F.col(end_col), dtype) - 1)
     end_bin = F.floor((F.least(last_day, F.lit(hi)) - F.lit(lo)) / width)
     begun = _day(F.col(time_col), dtype) <= F.lit(hi)
-    lasting = F.col(end_col).isNull() | (_day(F.col(end_col), dtype) > F.lit(lo))
+    lasting = F.col(end_col).isNull() | (_day_after(F.col(end_col), dtype) > F.lit(lo))
     binned = intervals.where(begun & lasting).withColumn(
         "__bin", F.explode(F.sequence(F.greatest(start_bin, F.lit(0)).cast("long"), end_bin.cast("long")))
     )

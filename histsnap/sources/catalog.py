@@ -40,13 +40,17 @@ class Source:
     ``kind`` is ``parquet`` (``<location>/<name>.parquet``), ``path`` (any
     file format Spark reads, ``<location>/<name>``), ``table`` (the session
     catalog) or ``jdbc`` (``location`` is the JDBC URL and ``options`` the
-    connection properties).
+    connection properties, such as user, password and driver).  With ``parts``
+    a database table is read by that many tasks, split by ranges of its own
+    column at position ``split_by``, which holds numbers, dates or timestamps.
     """
 
     kind: str
     location: str = ""
     format: str = "parquet"
     options: tuple[tuple[str, str], ...] = ()
+    parts: int = 1
+    split_by: int = 0
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         if self.kind == "parquet":
@@ -56,11 +60,23 @@ class Source:
         if self.kind == "table":
             return spark.read.table(name)
         if self.kind == "jdbc":
-            # Options may carry partitionColumn, lowerBound, upperBound and
-            # numPartitions so that large tables are read in parallel.
-            return spark.read.format("jdbc").options(url=self.location, dbtable=name, **dict(self.options)).load()
+            load = lambda options: spark.read.format("jdbc").options(**options).load()
+            table = load(self.jdbc_options(name))
+            if self.parts < 2:
+                return table
+            column = table.columns[self.split_by]
+            ends = load(self.jdbc_options(f'(SELECT min("{column}") AS low, max("{column}") AS high FROM {name}) ends')).first()
+            return load(self.jdbc_options(name, column, ends[0], ends[1]))
         raise ValueError(f"unknown source kind {self.kind!r}")
 
+    def jdbc_options(self, table: str, column: str | None = None, low=None, high=None) -> dict[str, str]:
+        """Read options for a table or subquery; with a column and its range,
+        for a read in ``parts``.  A column without values is not split."""
+        options = {**dict(self.options), "url": self.location, "dbtable": table}
+        if column is not None and low is not None:
+            options |= {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high), "numPartitions": str(self.parts)}
+        return options
+
 
 def parquet_folder(path: str) -> Source:
     return Source("parquet", path)

@@ -140,3 +140,18 @@ def test_command_line_source_and_position_parsing():
     for bad in ("0,1", "a,b,c"):
         with pytest.raises(argparse.ArgumentTypeError):
             parse_positions(bad)
+
+
+def test_database_tables_are_split_by_their_own_key(tmp_path):
+    from histsnap.__main__ import read_options
+
+    file = tmp_path / "registry.options"
+    # A made-up login for the test.
+    file.write_text("# registry\nuser = reader\npassword=a=b\n\n")
+    source = Source("jdbc", "jdbc:postgresql://db/reg", options=read_options(str(file)), parts=8)
+    login = {"url": "jdbc:postgresql://db/reg", "user": "reader", "password": "a=b"}
+    assert source.jdbc_options("stud_fam") == login | {"dbtable": "stud_fam"}
+    for table, key in (("stud_fam", "id_stud"), ("ratings", "student_no")):
+        split = {"partitionColumn": key, "lowerBound": "1", "upperBound": "900", "numPartitions": "8"}
+        assert source.jdbc_options(table, key, 1, 900) == login | {"dbtable": table} | split
+    assert source.jdbc_options("empty", "id_stud", None, None) == login | {"dbtable": "empty"}

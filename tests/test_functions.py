@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from histsnap import as_of, bind_roles
 from histsnap.functions import distinct_values_sorted, value_as_text
+from histsnap.operators.asof import min_gap, with_distance
+from histsnap.operators.intervals import as_of_series
 from tests import fixtures as fx
 
 
@@ -36,3 +38,17 @@ def test_cutoff_given_as_text(spark):
     )
     assert as_of(h, dt.datetime(2020, 1, 10, 23, 0)).count() == len(fx.BACKWARD)
     assert isinstance(h.time_type, T.DateType)
+
+
+def test_decimal_times_compare_exactly(spark):
+    d = decimal.Decimal
+    rows = [(1, d("10.000001"), "a"), (1, d("10.000002"), "b"), (1, d("10.000004"), "c"), (2, d("9.5"), None), (2, None, "x"), (3, d("11"), "late")]
+    h = bind_roles(spark.createDataFrame(rows, "k int, t decimal(20,6), v string"))
+    assert sorted(map(tuple, as_of(h, "10.000003").collect())) == [(1, "b"), (2, None)]
+    # the mirror of 10.000002 around the cutoff is 10.000004; that of 9.5 holds no row
+    assert sorted(map(tuple, as_of(h, d("10.000003"), match="mirror").collect())) == [(1, "b"), (1, "c"), (2, None)]
+    assert {r.k: r.gap for r in min_gap(h, d("10.000003")).collect()} == {1: d("0.000001"), 2: d("0.500003")}
+    assert with_distance(h, 10).where("k = 3").first().gap == 1
+    cutoffs = spark.createDataFrame([(d("9.7"),), (d("10.0000015"),), (d("10.000003"),), (d("12"),)], "d decimal(20,7)")
+    got = sorted((r.k, r.v) for r in as_of_series(h, cutoffs.selectExpr("CAST(d AS decimal(20,6)) AS d")).collect() if r.k != 2)
+    assert got == [(1, "b"), (1, "b"), (1, "c"), (3, "late")]
