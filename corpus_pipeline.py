@@ -42,9 +42,10 @@ def with_new_texts(docs: DataFrame, changed: DataFrame, new_text: Callable[[Colu
     change) are replaced by new_text(text, change); n_chars follows if there is
     one.  Other columns may have any name."""
     own = changed.dropDuplicates(["doc_id", "text_hash"]).toDF("doc_id__", "text_hash__", "change__")
-    same = (F.col("doc_id") == F.col("doc_id__")) & (F.xxhash64("text") == F.col("text_hash__"))
+    # documents without doc_id have changes too; text_hash is never null
+    same = F.col("doc_id").eqNullSafe(F.col("doc_id__")) & (F.xxhash64("text") == F.col("text_hash__"))
     joined = docs.join(own, same, "left")
-    joined = joined.withColumn("new_text__", F.when(F.col("doc_id__").isNotNull(), new_text(F.col("text"), F.col("change__"))))
+    joined = joined.withColumn("new_text__", F.when(F.col("text_hash__").isNotNull(), new_text(F.col("text"), F.col("change__"))))
     new = {"text": F.coalesce("new_text__", "text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.coalesce(F.length("new_text__").cast("long"), "n_chars")

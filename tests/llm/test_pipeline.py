@@ -20,3 +20,11 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert set(got) == {1, 3, 6, None}
     assert got[1].text == clean and got[3].kept == "c"
     assert got[6].text == 'so [SECRET]" it is' and got[6].n_chars == len(got[6].text)
+
+
+def test_secrets_go_without_doc_id(spark):
+    # The credential is made up for the test.
+    rows = [(None, 'so token = "abcdefghijklmnop" it is'), (None, "a clean text"), (None, None), (1, "a clean text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {tuple(r) for r in corpus_pipeline.without_secrets(spark, docs, "").collect()}
+    assert got == {(None, 'so [SECRET]" it is'), *rows[1:]}
