@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histsnap.llm.common import Workspace, probably_in, read_table
-from histsnap.llm.language_id import language_predictor
+from histsnap.llm.language_id import language_predictor, learn_languages
 from histsnap.llm.near_dedup import near_duplicates
 from histsnap.llm.packing import pack
 from histsnap.llm.phrase_dedup import remove_repeats
@@ -23,8 +23,12 @@ from histsnap.session import new_run_folder
 
 
 def recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; texts without letters go."""
-    return docs.where(language_predictor(docs)("text").lang_pred != "und")
+    """Documents whose language is recognised; texts without letters go.  If
+    there are no labels to learn languages from, all texts with letters stay."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_predictor(spark, model)("text").lang_pred != "und")
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

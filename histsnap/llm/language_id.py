@@ -126,11 +126,16 @@ def held_out_rows() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def language_predictor(docs: DataFrame, sample: int = 4000) -> Callable[[str], Column]:
-    """Learn from the labelled rows of docs that are not held out; returns a
-    function of a text column that gives a struct of lang_pred and score."""
+def learn_languages(docs: DataFrame, sample: int = 4000) -> LanguageModel:
+    """Learn from the labelled rows of docs that are not held out; without
+    any, the model has no languages."""
     examples = labelled_examples(docs.where(~held_out_rows()), sample)
-    model = docs.sparkSession.sparkContext.broadcast(fit(examples) if examples else LanguageModel([], np.empty(0), np.empty(0), 1.0))
+    return fit(examples) if examples else LanguageModel([], np.empty(0), np.empty(0), 1.0)
+
+
+def language_predictor(spark: SparkSession, learned: LanguageModel) -> Callable[[str], Column]:
+    """A function of a text column that gives a struct of lang_pred and score."""
+    model = spark.sparkContext.broadcast(learned)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -147,7 +152,7 @@ def identify_languages(docs: DataFrame, sample: int = 4000) -> DataFrame:
     Texts without letters, and all texts if nothing is labelled, are ``und``
     with score 0.  A null doc_id is predicted but not learned from.
     """
-    predict = language_predictor(docs, sample)
+    predict = language_predictor(docs.sparkSession, learn_languages(docs, sample))
     out = docs.select(F.col("doc_id").cast("long"), held_out_rows().alias("held_out"), predict("text").alias("p"))
     return out.select("doc_id", "held_out", "p.lang_pred", "p.score")
 

@@ -28,3 +28,9 @@ def test_secrets_go_without_doc_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {tuple(r) for r in corpus_pipeline.without_secrets(spark, docs, "").collect()}
     assert got == {(None, 'so [SECRET]" it is'), *rows[1:]}
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "a clean text", None), (2, "漢字", None), (3, "12 34", None), (4, None, None), (None, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.recognised_languages(spark, docs, "").collect()} == {1, 2, None}
