@@ -3,13 +3,20 @@
 Each vector starts with neighbours from small random cells, then meets the
 neighbours of its neighbours until few lists change.  An audit compares a few
 vectors with all others and, if links are missing, adds new cells and goes on.
-A list full of links is saturated: it may have more than it can hold.  The
-group of such a vector is enlarged to all it reaches and compared block by
-block; only the number of links leaves a block, never the pairs.
+Equal vectors are searched as one, which counts for all of them.
+
+A list full of links is saturated: it may have more than it can hold.  So the
+vectors meet once more in cells of random planes, where all pairs are compared
+that are not yet in one saturated group.  There are so many sets of planes that
+two vectors just near enough miss each other in all of them with a chance of at
+most 1 - recall.  Links inside a saturated group are counted block by block;
+only their number leaves a block, never the pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -71,35 +78,70 @@ def _in_cells(rows: DataFrame, key: list, size: int) -> DataFrame:
     return rows.join(n, key).withColumn("cell", F.xxhash64(*key, share)).drop("n")
 
 
+def trees_needed(bits: int, threshold: float, recall: float) -> int:
+    """Sets of ``bits`` random planes of which, with a chance of ``recall``, at
+    least one has two vectors at the threshold on the same sides throughout."""
+    meet = (1 - math.acos(threshold) / math.pi) ** bits
+    return 1 if meet == 1 else math.ceil(math.log(1 - recall) / math.log(1 - meet))
+
+
+def block_pairs(rows: DataFrame, key: str, block: int = 1024) -> DataFrame:
+    """Rows repeated so that any two rows of a key meet in exactly one ``cell``.
+    ``side`` is 0 and 1 for the two blocks of a pair, 2 for a block with itself."""
+    sizes = rows.groupBy(key).agg(F.expr(f"CAST(ceil(count(*) / {block}) AS int)").alias("blocks"))
+    own = rows.join(sizes, key).withColumn("own", F.expr("CAST(pmod(xxhash64(vec_id), blocks) AS int)"))
+    met = own.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+    return met.select(
+        *(c for c in rows.columns if c != key), F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+        F.expr("CASE WHEN own < other THEN 0 WHEN own > other THEN 1 ELSE 2 END").alias("side"),
+    )
+
+
+def near_blocks(f: pd.DataFrame, kind: type, threshold: float):
+    """For each cell, in steps: rows of the left side, rows of the right side,
+    which of them are near, and whether the sides are two blocks."""
+    x, side = unit_rows(matrix(f.vec, kind)), f.side.to_numpy()
+    for a, z in group_bounds(f.cell.to_numpy()):
+        left, right = a + np.flatnonzero(side[a:z] != 1), a + np.flatnonzero(side[a:z] != 0)
+        for i in range(0, len(left), 512):
+            some = left[i : i + 512]
+            yield some, right, x[some] @ x[right].T >= threshold, side[a] != 2
+
+
 def block_links(kind: type, threshold: float):
     """Links of each vector inside a block, or between the two of a pair."""
 
     def run(f: pd.DataFrame) -> pd.DataFrame:
-        x, ids, side = unit_rows(matrix(f.vec, kind)), f.vec_id.to_numpy(), f.side.to_numpy()
+        ids, copies = f.vec_id.to_numpy(), f.copies.to_numpy()
         n = np.zeros(len(f), np.int64)
-        for a, z in group_bounds(f.cell.to_numpy()):
-            left, right = a + np.flatnonzero(side[a:z] != 1), a + np.flatnonzero(side[a:z] != 0)
-            for i in range(0, len(left), 512):
-                near = x[left[i : i + 512]] @ x[right].T >= threshold
-                near &= ids[left[i : i + 512], None] != ids[right]
-                n[left[i : i + 512]] += near.sum(axis=1)
-                if side[a] != 2:
-                    n[right] += near.sum(axis=0)
+        for left, right, near, two in near_blocks(f, kind, threshold):
+            near &= ids[left, None] != ids[right]
+            n[left] += near @ copies[right]
+            if two:
+                n[right] += copies[left] @ near
         return pd.DataFrame({"vec_id": ids, "n": n})
 
     return run
 
 
-def count_inside(members: DataFrame, kind: type, threshold: float, block: int = 1024) -> DataFrame:
+def group_links(kind: type, threshold: float):
+    """Pairs of different groups that have a link in a cell."""
+
+    def run(f: pd.DataFrame) -> pd.DataFrame:
+        group, found = f.group.to_numpy(), [np.empty((0, 2), np.int64)]
+        for left, right, near, _ in near_blocks(f, kind, threshold):
+            i, j = np.nonzero(near & (group[left, None] != group[right]))
+            pairs = np.stack([group[left[i]], group[right[j]]], axis=1)
+            if len(pairs):
+                found.append(np.unique(np.sort(pairs, axis=1), axis=0))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    return run
+
+
+def count_inside(members: DataFrame, kind: type, threshold: float) -> DataFrame:
     """Exact number of links of every vector within its component."""
-    sizes = members.groupBy("component_id").agg(F.expr(f"CAST(ceil(count(*) / {block}) AS int)").alias("blocks"))
-    own = members.join(sizes, "component_id").withColumn("own", F.expr("CAST(pmod(xxhash64(vec_id), blocks) AS int)"))
-    met = own.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-    pairs = met.select(
-        "vec_id", "vec", F.xxhash64("component_id", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-        # 0 and 1: the two blocks of a pair; 2: a block with itself
-        F.expr("CASE WHEN own < other THEN 0 WHEN own > other THEN 1 ELSE 2 END").alias("side"),
-    )
+    pairs = block_pairs(members, "component_id")
     return map_groups(pairs, "cell", block_links(kind, threshold), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
 
 
@@ -132,11 +174,19 @@ def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell:
     nothing.  A null vec_id gives a null component and is kept.  Rows that
     repeat a vec_id count as one vector, the first of them in vector order.
     """
-    spark, kind, trees = table.sparkSession, component_type(table), 8
+    spark, kind = table.sparkSession, component_type(table)
     work = Workspace(spark, "vector-dedup")
     usable, dimension = usable_vectors(table.where("label IS NOT NULL"))
-    vectors = work.save(_cells(usable.dropDuplicates(["vec_id"]), dimension, 32 * trees, kind))
-    counts = vectors.groupBy("label").agg(F.expr(f"CAST(greatest(0, ceil(log2(count(*) / {cell / 2}))) AS int)").alias("bits"))
+    usable = usable.dropDuplicates(["vec_id"])
+    bits = f"CAST(greatest(0, ceil(log2(count(*) / {cell / 2}))) AS int)"
+    most = usable.groupBy("label").agg(F.expr(bits).alias("bits")).agg(F.max("bits")).first()[0] or 0
+    trees = max(8, trees_needed(most, threshold, recall))
+    rows = work.save(_cells(usable, dimension, 32 * trees, kind).withColumn("digest", F.sha2("vec", 256)))
+    # equal vectors are one, named by the smallest vec_id
+    vectors = work.save(rows.groupBy("label", "digest").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vec").alias("vec"), F.first("codes").alias("codes")
+    ))
+    counts = vectors.groupBy("label").agg(F.expr(bits).alias("bits"))
     coded = vectors.join(counts, "label")
 
     def random_cells(first: int, last: int) -> DataFrame:
@@ -180,12 +230,28 @@ def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell:
     half = graph.where(F.col("sim") >= threshold).select("src", "dst")
     links = work.save(half.union(half.select("dst", "src")).distinct())
     parts = work.save(connected_components(links.select(F.col("src").alias("a"), F.col("dst").alias("b")), work))
-    per_vector = links.groupBy("src").agg(F.count("*").alias("links"))
-    placed = parts.join(per_vector, parts.id == per_vector.src).select(F.col("id").alias("vec_id"), "component_id", "links")
-    saturated = placed.where(F.col("links") >= k).select("component_id").distinct()
-    inside = placed.join(saturated, "component_id", "left_semi").join(vectors.select("vec_id", "vec"), "vec_id")
-    exact = count_inside(inside.select("component_id", "vec_id", "vec"), kind, threshold)
-    answer = placed.join(exact, "vec_id", "left").select("vec_id", "component_id", F.coalesce("n", "links").alias("n_links"))
+    full = links.groupBy(F.col("src").alias("id")).count().where(F.col("count") >= k)
+    saturated = work.save(parts.join(full, "id", "left_semi").select("component_id").distinct())
+    grouped = parts.join(saturated, "component_id", "left_semi").select(F.col("id").alias("vec_id"), F.col("component_id").alias("group"))
+    enough = F.array(*(F.lit(trees_needed(b, threshold, recall)) for b in range(most + 1)))
+    placed = coded.join(grouped, "vec_id", "left").select(
+        "vec_id", F.coalesce("group", "vec_id").alias("group"), "label", "bits", F.posexplode(F.slice("codes", 1, enough[F.col("bits")])).alias("tree", "code")
+    ).select("vec_id", "group", F.expr("xxhash64(tree, shiftright(code, 32 - bits), label)").alias("place"))
+    mixed = placed.groupBy("place").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("place")
+    pairs = block_pairs(placed.join(mixed, "place", "left_semi"), "place").join(vectors.select("vec_id", "vec"), "vec_id")
+    more = work.save(map_groups(pairs, "cell", group_links(kind, threshold), "a long, b long").distinct())
+    links = links.union(more).union(more.select("b", "a")).distinct()
+    parts = work.save(connected_components(links.select(F.col("src").alias("a"), F.col("dst").alias("b")), work))
+    dense = parts.join(saturated.toDF("id"), "id", "left_semi").select("component_id").distinct()
+    inside = parts.join(dense, "component_id", "left_semi").withColumnRenamed("id", "vec_id").join(vectors.select("vec_id", "vec", "copies"), "vec_id")
+    exact = count_inside(inside, kind, threshold)
+    listed = links.join(vectors.select(F.col("vec_id").alias("dst"), "copies"), "dst").groupBy(F.col("src").alias("vec_id")).agg(F.sum("copies").alias("links"))
+    answer = vectors.select("vec_id", "label", "digest", "copies").join(parts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    answer = answer.join(listed, "vec_id", "left").join(exact, "vec_id", "left").select(
+        "label", "digest", F.coalesce("component_id", "vec_id").alias("component_id"),
+        (F.coalesce("n", "links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    answer = rows.select("vec_id", "label", "digest").join(answer, ["label", "digest"]).select("vec_id", "component_id", "n_links")
     out = table.select(F.col("vec_id").cast("long")).join(answer, "vec_id", "left")
     component = F.coalesce("component_id", "vec_id")
     return out.select(

@@ -43,6 +43,18 @@ def test_links_equal_brute_force(spark):
     assert linked_vectors(spark.createDataFrame([], VECTORS)).collect() == []
 
 
+def test_full_lists_hide_no_links(spark):
+    """Copies, or many close vectors, fill every list; the two groups are
+    linked all the same."""
+    a, b, side = np.zeros(8), np.zeros(8), np.sqrt(1 - 0.985**2)
+    a[0], b[0], b[1] = 1, 0.985, side
+    for noise in (0, 1e-4):
+        r = np.random.default_rng(2)
+        x = np.repeat([a, b], 20, axis=0) + noise * r.standard_normal((40, 8))
+        table = spark.createDataFrame([(i, v.tolist(), 0, 0.0) for i, v in enumerate(x)], VECTORS)
+        assert {(r.n_links, r.component_id) for r in linked_vectors(table).collect()} == {(39, 0)}
+
+
 def test_search_finds_the_nearest(spark):
     rows, odd = vectors()
     x = np.array([r[1] for r in rows], np.float64)
