@@ -2,15 +2,14 @@
 
 A token file is a plain sequence of unsigned 16-bit little-endian ids; each
 document ends with an end-of-document id and nothing tells where documents
-lie.  The files are cut into blocks, each block is searched for the separator
-in one vectorised comparison, and a document that runs over several blocks is
-put together from prefix scans over the blocks of its file.
+lie.  Spark's text reader lets separate tasks read ranges of a file, so the
+files are read as lines that end with the separator's high byte.  Prefix sums
+over the ranges tell where each line ends, and with that which of them end at a
+separator.  Documents are numbered and measured by prefix scans over blocks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,47 +23,42 @@ def count_tokens(spark: SparkSession, path: str, end_of_document: int, block_tok
 
     Tokens after the last separator of a file are a document of their own, as
     an unfinished writer leaves them; an empty file has none.  Adjacent
-    separators enclose a document without tokens.  A file may have up to 2 GB,
-    the most that Spark's binary file source reads.
+    separators enclose a document without tokens.  Files may have any size; only
+    a stretch of 2 GB without the separator's high byte cannot be read.
     """
-    files = spark.read.format("binaryFile").load(path)
-    size = block_tokens * 2
-    blocks = files.where("length > 1").select(
-        F.element_at(F.split("path", "/"), -1).alias("token_file"), "content",
-        F.explode(F.expr(f"sequence(0L, (length - 2) div {size})")).alias("block"),
-    ).withColumn("content", F.expr(f"substring(content, int(block * {size} + 1), {size})"))
-
-    def scan(batches):
-        for b in batches:
-            ends, sizes = [], []
-            for raw in b.column(2):
-                ids = np.frombuffer(raw.as_buffer(), "<u2", len(raw.as_buffer()) // 2)
-                ends.append(np.flatnonzero(ids == end_of_document))
-                sizes.append(len(ids))
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(sizes, pa.int64()), pa.array(ends, pa.list_(pa.int64()))],
-                names=["token_file", "block", "tokens", "ends"],
-            )
-
-    found = blocks.select("token_file", "block", "content").mapInArrow(
-        scan, "token_file string, block long, tokens long, ends array<long>"
+    high, low = divmod(end_of_document, 256)
+    lines = spark.read.option("encoding", "ISO-8859-1").option("lineSep", chr(high)).text(path).select(
+        F.col("_metadata.file_name").alias("token_file"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("line"),
+        (F.octet_length("value") + 1).alias("bytes"),
+        F.expr("IF(octet_length(value) > 0, CAST(conv(hex(substring(CAST(value AS binary), -1, 1)), 16, 10) AS int), NULL)").alias("before"),
+    )
+    file = Window.partitionBy("token_file")
+    parts = lines.groupBy("token_file", "size", "part").agg(F.sum("bytes").alias("bytes")).select(
+        "token_file", "size", "part",
+        F.coalesce(F.sum("bytes").over(file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("first"),
+        # the text reader leaves out three bytes that look like a byte order mark
+        F.when(F.sum("bytes").over(file) < F.col("size"), 3).otherwise(0).alias("mark"),
+    )
+    within = Window.partitionBy("token_file", "part").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    ended = lines.drop("size").withColumn("end", F.sum("bytes").over(within) - 1).join(parts, ["token_file", "part"])
+    ended = ended.withColumn("end", F.expr("first + mark + end")).withColumn(
+        "before", F.coalesce("before", F.expr(f"IF(mark = 3 AND end = 3, 191, {high})"))
     )
-    earlier = Window.partitionBy("token_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.select(
-        "token_file", "ends",
-        F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first"),
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("document"),
+    separators = ended.where(f"end % 2 = 1 AND end < size AND before = {low}").selectExpr("token_file", "size", "end div 2 AS cut")
+    cuts = separators.union(parts.select("token_file", "size", F.expr("size div 2")).distinct())
+    blocks = cuts.groupBy("token_file", "size", F.expr(f"cut div {block_tokens}").alias("block")).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    docs = blocks.select(
+        "token_file", "size", "cuts",
+        F.coalesce(F.sum(F.size("cuts")).over(earlier), F.lit(0)).alias("document"),
         # where the document that this block continues began
-        F.coalesce(F.max(F.expr("block * {0} + try_element_at(ends, -1) + 1".format(block_tokens))).over(earlier), F.lit(0)).alias("open"),
-        (F.lead("block").over(Window.partitionBy("token_file").orderBy("block")).isNull()).alias("last"),
-        "tokens",
+        F.coalesce(F.max(F.expr("element_at(cuts, -1) + 1")).over(earlier), F.lit(0)).alias("open"),
     )
-    cuts = F.expr("transform(ends, e -> first + e)")
-    tail = F.expr("IF(last AND first + tokens > coalesce(first + try_element_at(ends, -1) + 1, open), array(first + tokens), array())")
-    docs = stitched.withColumn("cuts", F.concat(cuts, tail))
-    begins = F.expr("IF(size(cuts) = 0, array(), concat(array(open), transform(slice(cuts, 1, size(cuts) - 1), c -> c + 1)))")
-    each = docs.select("token_file", "document", F.posexplode(F.arrays_zip("cuts", begins.alias("begins"))).alias("i", "d"))
-    return each.select(
+    begins = F.expr("concat(array(open), transform(slice(cuts, 1, size(cuts) - 1), c -> c + 1))")
+    each = docs.select("token_file", "size", "document", F.posexplode(F.arrays_zip("cuts", begins.alias("begins"))).alias("i", "d"))
+    # the end of a file ends a document only if tokens come before it
+    return each.where("d.cuts < size div 2 OR d.cuts > d.begins").select(
         "token_file", (F.col("document") + F.col("i")).alias("document"),
         F.col("d.begins").alias("start"), (F.col("d.cuts") - F.col("d.begins")).alias("n_tokens"),
     )

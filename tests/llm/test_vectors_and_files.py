@@ -108,3 +108,27 @@ def test_documents_over_several_blocks(spark, tmp_path):
                 at += len(d) + 1
         assert [tuple(r) for r in got] == want, block
     assert count_tokens(spark, str(tmp_path / "c"), 9999).agg(F.count("*")).first()[0] == 0
+
+
+def test_tasks_read_ranges_of_a_file(spark, tmp_path):
+    """Files longer than one task may hold, with ids whose bytes look like the
+    separator's or like a byte order mark."""
+    settings = {"spark.sql.sources.binaryFile.maxLength": "10", "spark.sql.files.maxPartitionBytes": "7"}
+    r = np.random.default_rng(6)
+    for separator in (0x0150, 0x5050, 0xBFEF, 0x01BF):
+        few = [b for b in (separator & 255, separator >> 8, 7)]
+        ids = r.choice([a + 256 * b for a in few for b in few], 60)
+        ids[:2] = 0xBBEF, 0x01BF
+        path = tmp_path / str(separator)
+        path.write_bytes(ids.astype("<u2").tobytes())
+        cuts = np.flatnonzero(np.append(ids, separator) == separator)
+        begins = [0, *(cuts[:-1] + 1)]
+        want = [(n, a, z - a) for n, (a, z) in enumerate(zip(begins, cuts)) if a < len(ids)]
+        try:
+            for k, v in settings.items():
+                spark.conf.set(k, v)
+            got = count_tokens(spark, str(path), separator, block_tokens=16).orderBy("document").collect()
+        finally:
+            for k in settings:
+                spark.conf.unset(k)
+        assert [tuple(r)[1:] for r in got] == want, separator
