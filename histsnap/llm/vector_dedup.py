@@ -1,8 +1,7 @@
 """Near-duplicate vectors by descent through a neighbour graph.
 
 Each vector starts with neighbours from small random cells, then meets the
-neighbours of its neighbours until few lists change.  An audit compares a few
-vectors with all others and, if links are missing, adds new cells and goes on.
+neighbours of its neighbours until few lists change.
 Equal vectors are searched as one, which counts for all of them.
 
 A list full of links is saturated: it may have more than it can hold.  So the
@@ -145,26 +144,6 @@ def count_inside(members: DataFrame, kind: type, threshold: float) -> DataFrame:
     return map_groups(pairs, "cell", block_links(kind, threshold), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
 
 
-def audit(vectors: DataFrame, links: DataFrame, kind: type, threshold: float, k: int, sample: int = 256) -> float:
-    """Share of the links of a few vectors, at most k of each, that the graph has."""
-    some = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vec_id", "label", "vec").collect()
-    if not some:
-        return 1.0
-    ids, labels = np.array([r.vec_id for r in some]), np.array([r.label for r in some])
-    x = unit_rows(matrix([bytes(r.vec) for r in some], kind))
-
-    def run(frames):
-        for f in frames:
-            near = (x @ unit_rows(matrix(f.vec, kind)).T >= threshold) & (labels[:, None] == f.label.to_numpy()) & (ids[:, None] != f.vec_id.to_numpy())
-            yield pd.DataFrame({"src": ids, "n": near.sum(axis=1)})
-
-    there = vectors.select("vec_id", "label", "vec").mapInPandas(run, "src long, n long").groupBy("src").agg(F.sum("n").alias("n"))
-    has = links.where(F.col("src").isin(ids.tolist())).groupBy("src").agg(F.count("*").alias("found"))
-    rows = there.join(has, "src", "left").where("n > 0").collect()
-    wanted = sum(min(r.n, k) for r in rows)
-    return sum(min(r.found or 0, r.n, k) for r in rows) / wanted if wanted else 1.0
-
-
 def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell: int = 64, rounds: int = 12, recall: float = 0.99) -> DataFrame:
     """One row per vector: vec_id, n_links (other vectors with the same label
     and a cosine of at least ``threshold``), component_id (the smallest vec_id
@@ -180,7 +159,7 @@ def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell:
     usable = usable.dropDuplicates(["vec_id"])
     bits = f"CAST(greatest(0, ceil(log2(count(*) / {cell / 2}))) AS int)"
     most = usable.groupBy("label").agg(F.expr(bits).alias("bits")).agg(F.max("bits")).first()[0] or 0
-    trees = max(8, trees_needed(most, threshold, recall))
+    trees = max(4, trees_needed(most, threshold, recall))
     rows = work.save(_cells(usable, dimension, 32 * trees, kind).withColumn("digest", F.sha2("vec", 256)))
     # equal vectors are one, named by the smallest vec_id
     vectors = work.save(rows.groupBy("label", "digest").agg(
@@ -189,10 +168,10 @@ def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell:
     counts = vectors.groupBy("label").agg(F.expr(bits).alias("bits"))
     coded = vectors.join(counts, "label")
 
-    def random_cells(first: int, last: int) -> DataFrame:
+    def random_cells(trees: int) -> DataFrame:
         one = coded.select(
             "vec_id", "vec", "label", F.lit(-2.0).alias("worst"), "bits",
-            F.posexplode(F.slice("codes", first + 1, last - first)).alias("tree", "code"),
+            F.posexplode(F.slice("codes", 1, trees)).alias("tree", "code"),
         ).withColumn("code", F.expr("shiftright(code, 32 - bits)"))
         return _in_cells(one, ["tree", "code", "label"], cell)
 
@@ -204,8 +183,8 @@ def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell:
     def met(cells: DataFrame) -> DataFrame:
         return map_groups(cells.select("cell", "vec_id", "vec", "worst"), "cell", compare_cells(kind, k), EDGES)
 
-    graph = work.save(nearest(met(random_cells(0, 4)).withColumn("fresh", F.lit(1))))
-    total, used = vectors.count(), 4
+    graph = work.save(nearest(met(random_cells(4)).withColumn("fresh", F.lit(1))))
+    total = vectors.count()
     for _ in range(rounds):
         changed = graph.where("fresh = 1").select(F.col("src").alias("via")).distinct()
         both = graph.select(F.col("src").alias("via"), F.col("dst").alias("vec_id")).union(
@@ -219,14 +198,8 @@ def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell:
         old = graph
         graph = work.save(nearest(old.withColumn("fresh", F.lit(0)).union(new.withColumn("fresh", F.lit(1)))))
         work.drop(old)
-        if graph.where(f"fresh = 1 AND sim >= {threshold}").count() > 0.001 * total:
-            continue
-        half = graph.where(F.col("sim") >= threshold).select("src", "dst")
-        links = half.union(half.select("dst", "src")).distinct()
-        if audit(vectors, links, kind, threshold, k) >= recall or used == trees:
+        if graph.where(f"fresh = 1 AND sim >= {threshold}").count() <= 0.001 * total:
             break
-        more = met(random_cells(used, used + 2)).withColumn("fresh", F.lit(1))
-        graph, used = work.save(nearest(graph.withColumn("fresh", F.lit(0)).union(more))), used + 2
     half = graph.where(F.col("sim") >= threshold).select("src", "dst")
     links = work.save(half.union(half.select("dst", "src")).distinct())
     parts = work.save(connected_components(links.select(F.col("src").alias("a"), F.col("dst").alias("b")), work))

@@ -55,6 +55,18 @@ def test_full_lists_hide_no_links(spark):
         assert {(r.n_links, r.component_id) for r in linked_vectors(table).collect()} == {(39, 0)}
 
 
+def test_rare_links_are_found_without_descent(spark):
+    r = np.random.default_rng(4)
+    x = r.standard_normal((3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = r.standard_normal((200, 32))
+    aside -= (aside * x[:200]).sum(axis=1, keepdims=True) * x[:200]
+    x[200:400] = 0.981 * x[:200] + np.sqrt(1 - 0.981**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 0, 0.0) for i, v in enumerate(x)], VECTORS)
+    found = linked_vectors(table, cell=4, rounds=0).where("NOT kept").collect()
+    assert len(found) >= 0.97 * 200 and all(v.component_id == v.vec_id - 200 for v in found)
+
+
 def test_search_finds_the_nearest(spark):
     rows, odd = vectors()
     x = np.array([r[1] for r in rows], np.float64)
