@@ -8,6 +8,10 @@ so similar documents keep meeting and others part.  A node with few documents
 is compared exhaustively.  Independent trees repeat this until the chance to
 miss a link is small.
 
+A first, quick search with one branch a node joins most of each large group.
+The full search then skips pairs that are joined already, and with them every
+node in which all documents are.
+
 Comparisons have two steps: minwise tokens find the documents of a node that
 may be similar, then the full sets of only those are fetched and compared.
 Inside a group that is already linked no further pairs are compared, and what
@@ -57,44 +61,59 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, SKETCHED)
 
 
-def branches(members: DataFrame, threshold: float) -> DataFrame:
-    """Children (node, doc_id, came_from) of nodes; came_from is the size of the
-    node.  Rows carry the tokens, the size and whether the node is close."""
-    second = F.expr(f"NOT close AND pmod(xxhash64(node, 'branches'), 1000) < {round(1000 / threshold) - 1000}")
+def branches(members: DataFrame, threshold: float, quick: bool) -> DataFrame:
+    """Children (node, doc_id, part) of nodes; one of each node if ``quick``."""
+    second = F.expr(f"pmod(xxhash64(node, 'branches'), 1000) < {0 if quick else round(1000 / threshold) - 1000}")
     picks = F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    out = members.select("doc_id", "node", "tokens", "n", F.explode(picks).alias("pick"))
+    out = members.select("doc_id", "part", "node", "tokens", F.explode(picks).alias("pick"))
     out = out.withColumn("f", F.expr(f"CAST(pmod(xxhash64(node, pick), {FUNCTIONS}) AS int)"))
-    return out.select(
-        F.expr("xxhash64(node, f, substring(tokens, 4 * f + 1, 4))").alias("node"), "doc_id", F.col("n").alias("came_from")
+    return out.select(F.expr("xxhash64(node, f, substring(tokens, 4 * f + 1, 4))").alias("node"), "doc_id", "part")
+
+
+def cut_nodes(large: DataFrame, node_limit: int) -> DataFrame:
+    """(node, doc_id) of small nodes in which every document outside the main
+    part of a large node meets all documents of that node."""
+    shares, blocks = (f"CAST(ceil(2 * {n} / {node_limit}) AS int)" for n in ("n", "others"))
+    share, block = f"pmod(xxhash64(doc_id, node), {shares})", f"pmod(xxhash64(doc_id, node, 1), {blocks})"
+    everyone = large.select("node", "doc_id", F.expr(share).cast("int").alias("i"), F.explode(F.expr(f"sequence(0, {blocks} - 1)")).alias("j"))
+    others = large.where("part <> main").select(
+        "node", "doc_id", F.explode(F.expr(f"sequence(0, {shares} - 1)")).alias("i"), F.expr(block).cast("int").alias("j")
     )
+    return everyone.union(others).select(F.xxhash64("node", "i", "j").alias("node"), "doc_id").distinct()
 
 
-def small_nodes(sets: DataFrame, work: Workspace, trees: int, threshold: float, node_limit: int, max_depth: int) -> DataFrame:
+def small_nodes(sets: DataFrame, work: Workspace, trees: int, threshold: float, node_limit: int, max_depth: int, quick: bool) -> DataFrame:
     """(node, doc_id) of every node small enough to compare exhaustively.
 
-    A node that kept more than ``threshold`` of its parent's documents is
-    close: its documents agree more often than asked for, and one branch keeps
-    their links together.  Only documents of large nodes carry their tokens on.
+    ``part`` names what a document is joined with already; nodes of one part
+    are left out.  A large node is cut into small ones if few of its documents
+    are outside its main part, or if it is still large at ``max_depth``.  Only
+    documents of other large nodes carry their tokens on.
     """
-    roots = sets.select("doc_id", "tokens", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
-    members, leaves = branches(roots.withColumns({"close": F.lit(False), "n": F.lit(None).cast("long")}), threshold), []
+    roots = sets.select("doc_id", "part", "tokens", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
+    members, leaves = branches(roots, threshold, quick), []
     for depth in range(1, max_depth + 1):
-        sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("came_from").alias("before"))
-        level = work.save(members.drop("came_from").join(sizes.where("n > 1"), "node"))
+        parts = members.groupBy("node", "part").agg(F.count("*").alias("m"), F.min("doc_id").alias("first"))
+        sizes = parts.groupBy("node").agg(F.sum("m").alias("n"), F.max(F.struct("m", "part")).alias("top"), F.min("first").alias("first"))
+        sizes = sizes.select("node", "n", "first", F.col("top.part").alias("main"), (F.col("n") - F.col("top.m")).alias("others"))
+        level = work.save(members.join(sizes.where("others > 0"), "node"))
         leaves.append(level.where(F.col("n") <= node_limit).select("node", "doc_id"))
         large = level.where(F.col("n") > node_limit)
         if large.isEmpty():
             break
-        if depth == max_depth:
-            # documents that agree this often part no more: they are cut into
+        if depth == max_depth and quick:
             # shares, each compared with the same first document as well
             share = F.expr(f"pmod(xxhash64(doc_id, node), CAST(ceil(2 * n / {node_limit}) AS int))")
             cut = large.select(F.xxhash64("node", share).alias("node"), "doc_id", "first")
             leaves.append(cut.select("node", "doc_id").union(cut.select("node", "first")).distinct())
             break
+        few = F.lit(depth == max_depth) | (F.col("n") * F.col("others") <= node_limit**2)
+        leaves.append(cut_nodes(large.where(few), node_limit))
+        large = large.where(~few)
+        if large.isEmpty():
+            break
         sets = work.save(sets.select("doc_id", "tokens").join(large.select("doc_id").distinct(), "doc_id", "left_semi"))
-        close = F.coalesce(F.col("n") > threshold * F.col("before"), F.lit(False))
-        members = branches(large.select("node", "doc_id", "n", close.alias("close")).join(sets, "doc_id"), threshold)
+        members = branches(large.select("node", "doc_id", "part").join(sets, "doc_id"), threshold, quick)
     out = leaves[0]
     for more in leaves[1:]:
         out = out.union(more)
@@ -115,23 +134,24 @@ def _components(linked: np.ndarray) -> np.ndarray:
 
 
 def candidate_groups(least: float):
-    """From small nodes to groups of possibly similar documents.  Equal groups
-    of different nodes get equal names, so that they are compared once."""
+    """From small nodes to groups of possibly similar documents that are not
+    all joined yet.  Equal groups of different nodes get equal names, so that
+    they are compared once."""
 
     def run(f: pd.DataFrame) -> pd.DataFrame:
         names, members = [], []
-        docs = f.doc_id.to_numpy()
+        docs, part = f.doc_id.to_numpy(), f.part.to_numpy()
         rows = np.frombuffer(b"".join(f.sketch), np.uint8).reshape(len(f), FUNCTIONS)
         for a, z in group_bounds(f.node.to_numpy()):
             x = rows[a:z]
             need = least * FUNCTIONS
             if z - a == 2:
-                label = np.zeros(2, int) if (x[0] == x[1]).sum() >= need else np.arange(2)
+                label = np.zeros(2, int) if part[a] != part[a + 1] and (x[0] == x[1]).sum() >= need else np.arange(2)
             else:
                 same = np.empty((z - a, z - a), bool)
                 for i in range(0, z - a, 64):
                     same[i : i + 64] = (x[i : i + 64, None] == x).sum(axis=2) >= need
-                label = _components(same)
+                label = _components(same & (part[a:z, None] != part[a:z]))
             for k in np.unique(label):
                 own = np.sort(docs[a:z][label == k])
                 if len(own) > 1:
@@ -156,7 +176,7 @@ def confirmed_links(threshold_pct: int):
             size = np.array([len(s) for s in sets])
             distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
             starts = np.cumsum(size) - size
-            part = np.arange(z - a)
+            part = f.part.to_numpy()[a:z].copy()
             seen = np.zeros(len(distinct), bool)
             for i in range(z - a - 1):
                 own = number[starts[i] : starts[i] + size[i]]
@@ -197,17 +217,27 @@ def near_duplicates(
     classes = usable.groupBy("set_digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     sets = usable.join(classes, "set_digest").where("doc_id = first").dropDuplicates(["set_digest"])
     sets = work.save(sets.select("doc_id", "tokens", "sketch"))
-    nodes = small_nodes(sets.select("doc_id", "tokens"), work, trees, threshold, node_limit, max_depth)
     # a pair at the threshold agrees in this share of tokens or more, but for a few in a million
     least = threshold - 4.5 * (threshold * (1 - threshold) / FUNCTIONS) ** 0.5
-    compared = map_groups(
-        nodes.join(sets.select("doc_id", "sketch"), "doc_id"), "node", candidate_groups(least), "candidates long, doc_id long"
-    )
-    groups = work.save(compared.distinct())
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    wanted = probably_in(texts, groups, "doc_id").join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = map_groups(groups.join(wanted, "doc_id"), "candidates", confirmed_links(threshold_pct), "a long, b long")
-    parts = connected_components(links, work)
+
+    def search(sets: DataFrame, trees: int, quick: bool, compared: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Groups whose texts were compared, without those of ``compared``, and links."""
+        nodes = small_nodes(sets.select("doc_id", "part", "tokens"), work, trees, threshold, node_limit, max_depth, quick)
+        own = nodes.join(sets.select("doc_id", "part", "sketch"), "doc_id")
+        groups = map_groups(own, "node", candidate_groups(least), "candidates long, doc_id long").distinct()
+        if compared is not None:
+            groups = groups.join(compared.select("candidates").distinct(), "candidates", "left_anti")
+        groups = work.save(groups)
+        wanted = probably_in(texts, groups, "doc_id").join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        full = groups.join(sets.select("doc_id", "part"), "doc_id").join(wanted, "doc_id")
+        return groups, work.save(map_groups(full, "candidates", confirmed_links(threshold_pct), "a long, b long"))
+
+    compared, first = search(sets.withColumn("part", F.col("doc_id")), 3, True)
+    joined = connected_components(first, work).select(F.col("id").alias("doc_id"), F.col("component_id").alias("part"))
+    parted = work.save(sets.join(joined, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")))
+    _, second = search(parted, trees, False, compared)
+    parts = connected_components(first.union(second), work)
     answer = classes.join(parts, F.col("first") == F.col("id"), "left").select(
         "set_digest", F.coalesce("component_id", "first").alias("component_id")
     )
