@@ -21,6 +21,7 @@ leaves a group is a spanning set of links, never all of its pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,16 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, SKETCHED)
 
 
+def trees_needed(threshold: float, depth: int, recall: float) -> int:
+    """Trees of which, with a chance of ``recall``, at least one keeps a pair at
+    the threshold together for ``depth`` levels."""
+    second, lost = min(1.0, 1 / threshold - 1), 0.0
+    for _ in range(depth):
+        one = 1 - threshold * (1 - lost)
+        lost = one * (1 - second + second * one)
+    return math.ceil(math.log(1 - recall) / math.log(lost)) if lost > 0 else 1
+
+
 def branches(members: DataFrame, threshold: float, quick: bool) -> DataFrame:
     """Children (node, doc_id, part) of nodes; one of each node if ``quick``."""
     second = F.expr(f"pmod(xxhash64(node, 'branches'), 1000) < {0 if quick else round(1000 / threshold) - 1000}")
@@ -198,14 +209,15 @@ def confirmed_links(threshold_pct: int):
 
 
 def near_duplicates(
-    docs: DataFrame, threshold_pct: int = 75, trees: int = 10, node_limit: int = 1000, max_depth: int = 8
+    docs: DataFrame, threshold_pct: int = 75, recall: float = 0.99, node_limit: int = 1000, max_depth: int = 12
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest
     doc_id linked to it directly or through others) and kept (it is the
     smallest itself).
 
     Documents are linked if their shingle sets have at least threshold_pct
-    percent of their union in common.  Documents without words link with
+    percent of their union in common; a pair with just that much is found with
+    a chance of at least ``recall``.  Documents without words link with
     nothing.  A null doc_id takes no part: its component_id is null and it is
     kept.  Rows that repeat a doc_id get the answer of that document.
     """
@@ -236,7 +248,7 @@ def near_duplicates(
     compared, first = search(sets.withColumn("part", F.col("doc_id")), 3, True)
     joined = connected_components(first, work).select(F.col("id").alias("doc_id"), F.col("component_id").alias("part"))
     parted = work.save(sets.join(joined, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")))
-    _, second = search(parted, trees, False, compared)
+    _, second = search(parted, trees_needed(threshold, max_depth, recall), False, compared)
     parts = connected_components(first.union(second), work)
     answer = classes.join(parts, F.col("first") == F.col("id"), "left").select(
         "set_digest", F.coalesce("component_id", "first").alias("component_id")
