@@ -5,8 +5,10 @@ day that brought them, and each day is recorded once its rows are written, so
 that
 
 * the table can be read as it stood after any day,
-* loading a day again changes nothing, and
-* a run that was stopped goes on with the first day that has no record.
+* loading a day again changes nothing,
+* a run that was stopped goes on with the first day that has no record, and
+* the last recorded day is applied again, so that rows which arrived after it
+  was first applied are not lost.
 
 Each run writes one partition: a day's rows, or, after a backlog, those of all
 its days, for which the source is read only once.
@@ -51,7 +53,7 @@ class DailyStore:
         raise NotImplementedError
 
     def days(self) -> DataFrame:
-        """One record per load day applied, with the run that applied it."""
+        """A record for each load day and run that added rows of it."""
         if not path_exists(self.spark, f"{self.store}/days"):
             return self.spark.createDataFrame([], RECORD)
         return self.spark.read.schema(RECORD).parquet(f"{self.store}/days")
@@ -59,32 +61,36 @@ class DailyStore:
     def last_day(self) -> dt.date | None:
         return self.days().agg(F.max(DAY)).first()[0]
 
-    def stored(self, upto: dt.date | None = None) -> DataFrame | None:
-        """Stored rows of recorded days, up to ``upto`` if given."""
+    def stored(self, upto: dt.date | None = None, after_run: int = 0) -> DataFrame | None:
+        """Stored rows of recorded days, up to ``upto`` and added after the run
+        ``after_run`` if given."""
         last, run = self.days().agg(F.max(DAY), F.max("run")).first()
         if last is None:
             return None
         columns = T.StructType.fromJson(json.loads(read_text_marker(self.spark, f"{self.store}/columns")))
         rows = self.spark.read.schema(columns.add("run", "long")).parquet(f"{self.store}/data")
-        return rows.where((F.col("run") <= run) & (F.col(DAY) <= F.lit(upto or last))).drop("run")
+        return rows.where(F.col("run").between(after_run + 1, run) & (F.col(DAY) <= F.lit(upto or last))).drop("run")
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Apply every load day after the last recorded one; return the table."""
+        """Apply the last recorded load day again and every day after it;
+        return the table."""
         last, done = self.days().agg(F.max(DAY), F.max("run")).first()
         loaded, run = F.col(self.loaded_col), (done or 0) + 1
         pending = rows.where(loaded.isNotNull())
         if last is not None:
             # a bound on the column itself reaches the scan
-            next_day = F.lit(last + dt.timedelta(days=1)).cast(rows.schema[self.loaded_col].dataType)
-            pending = pending.where(loaded >= next_day)
+            pending = pending.where(loaded >= F.lit(last).cast(rows.schema[self.loaded_col].dataType))
         pending = pending.withColumn(DAY, F.to_date(loaded))
         new = self.new_rows(pending)
         if last is None:
             write_text_marker(self.spark, f"{self.store}/columns", new.schema.json())
         # a run without a record is written again under its number
-        new.sortWithinPartitions(DAY).write.mode("overwrite").parquet(f"{self.store}/data/run={run}")
-        # one file of days, so that a run is recorded whole or not at all
-        days = pending.select(DAY).distinct().withColumn("run", F.lit(run).cast("long"))
+        written = f"{self.store}/data/run={run}"
+        new.sortWithinPartitions(DAY).write.mode("overwrite").parquet(written)
+        # one file of days, so that a run is recorded whole or not at all; the
+        # last day is recorded again only if rows were added to it
+        days = pending.select(DAY) if last is None else pending.where(F.col(DAY) > F.lit(last)).select(DAY)
+        days = days.union(self.spark.read.schema(new.schema).parquet(written).select(DAY)).distinct().withColumn("run", F.lit(run).cast("long"))
         days.coalesce(1).write.mode("append").parquet(f"{self.store}/days")
         return self.table()
 
@@ -136,25 +142,32 @@ class CurrentStateStore(DailyStore):
         return dated.withColumn("__r", F.rank().over(w)).where("__r = 1").drop("__r")
 
     def new_rows(self, loaded: DataFrame) -> DataFrame:
-        return self.latest_rows(loaded, DAY)
+        latest, stored = self.latest_rows(loaded, DAY), self.stored()
+        return latest if stored is None else latest.subtract(stored.where(F.col(DAY) == F.lit(self.last_day())).select(latest.columns))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         out = super().merge(rows)
-        number, day = self.bases.last()
-        since = self.days() if day is None else self.days().where(F.col(DAY) > F.lit(day).cast("date"))
-        if since.count() < self.days_per_base:
+        number, _, base_run = self.base()
+        days, last, run = self.days().where(F.col("run") > base_run).agg(F.count_distinct(DAY), F.max(DAY), F.max("run")).first()
+        if days < self.days_per_base:
             return out
-        last = self.last_day()
         out.write.mode("overwrite").parquet(f"{self.store}/base-{number + 1:06d}")
-        self.bases.record(number + 1, str(last))
+        self.bases.record(number + 1, f"{last} {run}")
         return self.table()
 
+    def base(self) -> tuple[int, str, int]:
+        """Number, last load day and last run of the newest base."""
+        number, note = self.bases.last()
+        day, run = (note or " 0").split(" ")
+        return number, day, int(run)
+
     def table(self, upto: dt.date | None = None) -> DataFrame:
-        rows = self.stored(upto)
+        number, day, run = self.base()
+        use_base = number > 0 and (upto is None or day <= str(upto))
+        rows = self.stored(upto, run if use_base else 0)
         if rows is None:
             raise ValueError(f"nothing stored in {self.store} yet")
-        number, day = self.bases.last()
-        if day is not None and (upto is None or day <= str(upto)):
-            base = self.spark.read.schema(rows.drop(DAY).schema).parquet(f"{self.store}/base-{number:06d}")
-            rows = rows.where(F.col(DAY) > F.lit(day).cast("date")).drop(DAY).unionByName(base)
+        rows = rows.drop(DAY)
+        if use_base:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(f"{self.store}/base-{number:06d}"))
         return self.latest_rows(rows)

@@ -98,6 +98,25 @@ def test_current_state_store(spark, days_per_base):
     assert_bags_equal(store().table(D(2020, 1, 6)).collect(), mid)
 
 
+@pytest.mark.parametrize("days_per_base", [1, 100])
+def test_rows_that_arrive_later_on_a_merged_day(spark, days_per_base):
+    """A day is merged at noon and again in the evening; nothing is lost, and
+    further merges add nothing."""
+    rows = loads(spark).union(spark.createDataFrame([
+        (9, D(2020, 1, 9), "enrolled", TS(2020, 4, 1, 9), "Z1"), (9, D(2020, 3, 9), "expelled", TS(2020, 4, 1, 20), "Z2"),
+        (8, D(2020, 3, 9), None, TS(2020, 4, 1, 20), None),
+    ], STATUS))
+    noon = rows.where(F.col("loaded_at") < F.lit(TS(2020, 4, 1, 12)))
+    history = HistoryStore(spark, fresh("hist"), IDENTITY, "loaded_at")
+    state = CurrentStateStore(spark, fresh("state"), "id_stud", "dat", "status", "loaded_at", days_per_base)
+    want = CurrentStateStore(spark, fresh("state"), "id_stud", "dat", "status", "loaded_at").merge(rows).collect()
+    for part in (noon, rows, rows):
+        merged, current = history.merge(part), state.merge(part)
+    assert_bags_equal(merged.select(*IDENTITY, "loaded_at").collect(), first_arrivals(rows, D(2021, 1, 1)))
+    assert_bags_equal(current.collect(), want)
+    assert {(r.load_day, r.run) for r in history.days().where("run > 1").collect()} == {(D(2020, 4, 1), 2)}
+
+
 def test_partition_replacement_touches_only_its_partitions(spark):
     target = os.path.join(fresh("parts"), "t")
     df = spark.createDataFrame([(D(2020, 1, 1), 1), (D(2020, 2, 1), 2)], "p date, x int")
