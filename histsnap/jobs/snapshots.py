@@ -23,6 +23,7 @@ from histsnap.jobs.common import (
 )
 from histsnap.plans.reports import changed_bags, coverage, fanout, snapshot_counts, value_set_diff
 from histsnap.plans.snapshot import snapshot
+from histsnap.plans.sql_functions import create_snapshot_function
 
 # Moment a published report was produced, for "as known then" snapshots.
 KNOWN_AT = dt.datetime(2020, 7, 1, 0, 0, 0)
@@ -284,3 +285,24 @@ WIDE_ENTITY_OUTER_SQL = (
     f"FULL JOIN ({backward_sql('stud_stipend', 'id_stud', 'dat', 'stipend', CUTOFF)}) p USING (id_stud) "
     f"FULL JOIN ({backward_sql('stud_addr', 'id_stud', 'dat', 'addr', CUTOFF)}) a USING (id_stud)"
 )
+
+
+STUDENTS_AS_OF_CALLS = """
+SELECT DATE '2019-06-30' AS d, * FROM students_as_of(DATE '2019-06-30')
+UNION ALL SELECT DATE '2020-06-30', * FROM students_as_of(DATE '2020-06-30')
+UNION ALL SELECT CAST(NULL AS DATE), * FROM students_as_of(NULL)
+"""
+
+
+def students_as_of_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Define ``students_as_of(d)``, the surname-and-height snapshot as an SQL
+    table function, and call it for two dates and for null."""
+    create_snapshot_function(spark, "students_as_of", [history(spark, base, n) for n in ("stud_fam", "stud_rost")])
+    return spark.sql(STUDENTS_AS_OF_CALLS)
+
+
+STUDENTS_AS_OF_SQL = " UNION ALL ".join(
+    f"SELECT {sql_date(d)} AS d, f.fam, r.rost FROM ({backward_sql('stud_fam', 'id_stud', 'dat', 'fam', d)}) f "
+    f"JOIN ({backward_sql('stud_rost', 'id_stud', 'dat', 'rost', d)}) r USING (id_stud)"
+    for d in (dt.date(2019, 6, 30), dt.date(2020, 6, 30))
+)
