@@ -43,6 +43,21 @@ class Workspace:
             path = jvm.org.apache.hadoop.fs.Path(self.written.pop(id(t)))
             path.getFileSystem(conf).delete(path, True)
 
+    def clear(self) -> None:
+        """Delete all tables that this workspace still has."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for written in self.written.values():
+            path = jvm.org.apache.hadoop.fs.Path(written)
+            path.getFileSystem(conf).delete(path, True)
+        self.written = {}
+
+
+def bitmap_bits(ids: DataFrame) -> int:
+    """The size of a bitmap for ``probably_in`` that keeps nearly all other rows
+    out, up to 32 MB."""
+    return min(28, max(16, (16 * ids.count()).bit_length()))
+
 
 def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Cut key-sorted frames so that each key's rows stay in one frame."""

@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import ahocorasick
 import numpy as np
@@ -21,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histsnap.llm.common import Workspace, read_table
+from histsnap.llm.common import Workspace, bitmap_bits, probably_in, read_table
 from histsnap.llm.words import hashed_runs, hashed_words
 
 PHRASE = 8  # words in an anchor
+WORD = re.compile(rb"\S+")
 PROFILE = "doc_id long, text_hash long, n_words long, all_sha256 string, anchors array<long>"
 
 
@@ -112,12 +114,28 @@ def passages_at_phrases(candidates: DataFrame, passage: int) -> DataFrame:
     return candidates.select("doc_id", "text", "anchors").mapInArrow(run, "passage long, doc_id long")
 
 
+def without_words(text: bytes, keep: np.ndarray) -> bytes:
+    """A text without some of its words; all others keep the spaces and line
+    breaks between them.  Of those around a removed passage, the side with more
+    line breaks stays."""
+    spans = [m.span() for m in WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], keep, [True]]).astype(np.int8)))
+    out, at = [], 0
+    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        before = spans[first - 1][1] if first else 0
+        after = spans[end][0] if end < len(spans) else len(text)
+        gaps = text[before : spans[first][0]], text[spans[end - 1][1] : after]
+        out += text[at:before], max(gaps, key=lambda g: g.count(b"\n")) if first and end < len(spans) else b""
+        at = after
+    return b"".join([*out, text[at:]])
+
+
 def cut_passages(candidates: DataFrame, passage: int) -> DataFrame:
     """Texts without the words of the given passages."""
 
     def run(batches):
         for b in batches:
-            before, removed, texts = [], [], []
+            before, removed, sha, texts = [], [], [], []
             for text, gone in zip(b.column(1), b.column(2)):
                 words = words_of(text.as_py())
                 before.append(sha256_of(words))
@@ -127,9 +145,10 @@ def cut_passages(candidates: DataFrame, passage: int) -> DataFrame:
                 edge[passage : passage + len(hit)] -= hit
                 keep = np.cumsum(edge[:-1]) == 0
                 removed.append(len(words) - int(keep.sum()))
-                texts.append(b" ".join([words[i] for i in np.flatnonzero(keep).tolist()]))
+                sha.append(sha256_of([words[i] for i in np.flatnonzero(keep).tolist()]))
+                texts.append(without_words(text.as_py(), keep).decode())
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(before), pa.array(removed, pa.int64()), pa.array([hashlib.sha256(t).hexdigest() for t in texts]), pa.array([t.decode() for t in texts])],
+                [b.column(0), pa.array(before), pa.array(removed, pa.int64()), pa.array(sha), pa.array(texts)],
                 names=["doc_id", "all_sha256", "n_removed", "kept_sha256", "kept_text"],
             )
 
@@ -138,17 +157,17 @@ def cut_passages(candidates: DataFrame, passage: int) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, passage: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, passage: int = 50, work: Workspace | None = None) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_sha256 (of the
-    kept words joined by one space), kept_text (those words; null if all were
-    kept) and text_hash (xxhash64 of the text).
+    kept words joined by one space), kept_text (the text without the removed
+    words, null if all were kept) and text_hash (xxhash64 of the text).
 
     A word goes if it lies in ``passage`` consecutive words that also occur in
     a document with a smaller doc_id.  Null texts have no words.  A null doc_id
     takes no part and keeps its words.  Rows that share a doc_id do not remove
-    passages from each other.
+    passages from each other.  Intermediate tables go to ``work``.
     """
-    work = Workspace(docs.sparkSession, "phrase-dedup")
+    work = work or Workspace(docs.sparkSession, "phrase-dedup")
     profiles = work.save(profile_documents(docs, passage))
     # of equal word sequences only the first document is searched: the others go whole
     firsts = profiles.where("doc_id IS NOT NULL").groupBy("all_sha256").agg(F.min("doc_id").alias("first_doc"))
@@ -156,9 +175,10 @@ def remove_repeats(docs: DataFrame, passage: int = 50) -> DataFrame:
     searched = long_docs.join(firsts, (long_docs.all_sha256 == firsts.all_sha256) & (F.col("doc_id") == F.col("first_doc")), "left_semi")
     anchors = searched.select("doc_id", F.explode("anchors").alias("anchor"))
     recurring = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    held = anchors.join(recurring, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    held = work.save(anchors.join(recurring, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).where(F.col("text").isNotNull())
-    candidates = work.save(texts.join(held, "doc_id"))
+    # only documents that hold a recurring phrase are moved
+    candidates = work.save(probably_in(texts, held, "doc_id", bitmap_bits(held)).join(held, "doc_id"))
     passages = work.save(passages_at_phrases(candidates, passage))
     first_in = passages.groupBy("passage").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     gone = passages.join(first_in, "passage").where("doc_id > a").groupBy("doc_id").agg(F.collect_set("passage").alias("gone"))
