@@ -6,8 +6,10 @@ import random
 import tempfile
 import unicodedata
 from collections import Counter
+from itertools import combinations
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from histsnap.jobs import periods, snapshots, summaries
 from histsnap.operators.compare import differing_branches, differing_keys, summarise
 from histsnap.operators.components import connected
 from histsnap.plans.identities import linked_cards
+from histsnap.plans.levels import best_cuts, steady_periods
+from histsnap.plans.paths import frequent_paths
 from histsnap.plans.snapshot import snapshot
 from histsnap.plans.sql_functions import create_snapshot_function
 from histsnap.plans.survival import survival_curve
@@ -25,7 +29,7 @@ from tests.conftest import assert_bags_equal, sf_dir
 D, TS = dt.date, dt.datetime
 SQL_JOBS = [
     (snapshots.students_as_of_calls, snapshots.STUDENTS_AS_OF_SQL), (periods.status_survival, periods.STATUS_SURVIVAL_SQL),
-    (summaries.retained_students_by_year, summaries.RETAINED_STUDENTS_SQL),
+    (periods.frequent_status_paths, periods.FREQUENT_STATUS_PATHS_SQL), (summaries.retained_students_by_year, summaries.RETAINED_STUDENTS_SQL),
 ]
 
 
@@ -220,3 +224,36 @@ def test_sets_beyond_the_sketch_size_stay_close(spark):
     ids = spark.range(300_000)
     estimate = ids.agg(F.theta_sketch_estimate(F.theta_sketch_agg("id", summaries.SET_SIZE))).first()[0]
     assert abs(estimate - 300_000) < 0.02 * 300_000
+
+
+def test_frequent_paths_by_hand(spark):
+    day = lambda n: D(2020, 1, 1) + dt.timedelta(n)
+    rows = [(1, day(0), "a"), (1, day(10), "b"), (1, day(20), "a"), (1, day(30), "b"), (2, day(0), "a"), (2, day(11), "b"),
+            (3, day(5), "a"), (3, day(5), "b"), (3, day(6), None), (4, None, "a"), (None, day(1), "a")]
+    h = bind_roles(spark.createDataFrame(rows * 2, "k long, t date, v string"), name="h")
+    got = {tuple(r.path): r["keys"] for r in frequent_paths(h, 0.3, 10).collect()}
+    assert got == {("a", "b"): 1, ("b", "a"): 1, ("a", "b", "a"): 1, ("b", "a", "b"): 1, ("a", "b", "a", "b"): 1}
+    assert {tuple(r.path): r["keys"] for r in frequent_paths(h, 0.6, 11).collect()} == {("a", "b"): 2}
+    assert frequent_paths(bind_roles(h.df.limit(0), name="h"), 0.5, 10).collect() == []
+
+
+def test_cuts_equal_brute_force():
+    r = np.random.default_rng(6)
+    for _ in range(40):
+        days = [r.integers(0, 4, r.integers(1, 4)) + 10.0 * r.integers(0, 2) for _ in range(8)]
+        cost = lambda cuts: sum(30 + ((x := np.concatenate(days[a:b])) - x.mean()) @ (x - x.mean()) for a, b in zip(cuts, cuts[1:]))
+        every = [[0, *inner, 8] for k in range(8) for inner in combinations(range(1, 8), k)]
+        best = min(every, key=lambda c: (round(cost(c), 6), len(c), c))
+        assert best_cuts(*(np.array([f(d) for d in days], float) for f in (len, np.sum, lambda d: d @ d)), 30) == best
+
+
+def test_planted_shifts_are_found(spark):
+    r = random.Random(7)
+    level = lambda course, n: 50 + (15 if course == "A" and 100 <= n < 200 else 0)
+    rows = [(c, D(2020, 1, 1) + dt.timedelta(n), level(c, n) + r.uniform(-5, 5)) for c in "AB" for n in range(300) for _ in range(3)] + [("C", D(2020, 1, 1), 7.0)] * 5
+    got = steady_periods(spark.createDataFrame(rows, "course string, dat date, rating double"), "course", "dat", "rating", 3000)
+    start = lambda n: D(2020, 1, 1) + dt.timedelta(n)
+    assert sorted((g.course, g.first_day, g.last_day, g.n) for g in got.collect()) == [
+        ("A", start(0), start(99), 300), ("A", start(100), start(199), 300), ("A", start(200), start(299), 300),
+        ("B", start(0), start(299), 900), ("C", start(0), start(0), 5),
+    ]
