@@ -3,6 +3,7 @@ partition-wise replacement for backfills."""
 
 from __future__ import annotations
 
+import uuid
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,26 +21,50 @@ def write_snapshot(
 ) -> None:
     """Write ``df`` to a folder (or a catalog table), replacing earlier output.
 
-    Earlier output is replaced only once the new rows are computed: they are
-    written to a folder of their own first and copied from there, so a job that
-    fails leaves what was published before.
+    A folder's new rows are written once, to a hidden folder beside it, which
+    then takes its place by renaming.  So ``df`` may read the folder itself, and a
+    failure at any step leaves the earlier output readable.  The replaced output
+    stays beside the folder as ``.<name>.replaced-<id>`` until someone removes it.
+
+    A table's rows are computed and stored before its earlier rows are dropped.
     """
-    staged = None
-    if mode == "overwrite":
-        staged = new_run_folder(df.sparkSession, "staged")
+    spark, parts = df.sparkSession, list(partition_by)
+    if mode != "overwrite":
+        writer = df.write.format(format).mode(mode).partitionBy(*parts)
+        if as_table:
+            writer.saveAsTable(target)
+        else:
+            writer.save(target)
+    elif as_table:
+        staged = new_run_folder(spark, "staged")
         df.write.parquet(staged)
-        df = df.sparkSession.read.schema(df.schema).parquet(staged)
-    w = df.write.format(format).mode(mode)
-    parts = list(partition_by)
-    if parts:
-        w = w.partitionBy(*parts)
-    if as_table:
-        w.saveAsTable(target)
-    else:
-        w.save(target)
-    if staged:
-        fs, path = hadoop_fs(df.sparkSession, staged)
+        spark.read.schema(df.schema).parquet(staged).write.format(format).mode(mode).partitionBy(*parts).saveAsTable(target)
+        fs, path = hadoop_fs(spark, staged)
         fs.delete(path, True)
+    else:
+        target, run = target.rstrip("/"), uuid.uuid4().hex[:12]
+        name = target.rsplit("/", 1)[-1]
+        beside = target.removesuffix(name) + "." + name
+        df.write.format(format).partitionBy(*parts).save(f"{beside}.next-{run}")
+        switch_folders(spark, f"{beside}.next-{run}", target, f"{beside}.replaced-{run}")
+
+
+def switch_folders(spark: SparkSession, fresh: str, target: str, replaced: str) -> None:
+    """Put ``fresh`` in the place of ``target``, which becomes ``replaced``."""
+    fs, new = hadoop_fs(spark, fresh)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    current, old = path(target), path(replaced)
+    had_output = fs.exists(current)
+    if had_output and not fs.rename(current, old):
+        raise OSError(f"cannot move {target} aside; it was left as it is")
+    moved = False
+    try:
+        moved = fs.rename(new, current)
+    finally:
+        if not moved and had_output:
+            fs.rename(old, current)
+    if not moved:
+        raise OSError(f"cannot move {fresh} to {target}; the earlier output was put back")
 
 
 def replace_partitions(df: DataFrame, target: str, partition_by: Iterable[str], format: str = "parquet") -> None:

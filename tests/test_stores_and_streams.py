@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from histsnap.history import bind_roles
 from histsnap.operators.daily import CurrentStateStore, HistoryStore
-from histsnap.sources.sinks import partition_values, replace_partitions, write_snapshot
+from histsnap.sources.sinks import partition_values, replace_partitions, switch_folders, write_snapshot
 from histsnap.streaming import run_asof_answers, run_current_state, run_live_snapshot
 from tests import fixtures as fx
 from tests.conftest import assert_bags_equal
@@ -242,3 +242,24 @@ def test_a_failed_publish_keeps_the_earlier_output(spark):
     with pytest.raises(Exception, match="made to fail"):
         write_snapshot(broken, target)
     assert [r.x for r in spark.read.parquet(target).collect()] == [1]
+
+
+def test_a_failed_switch_puts_the_earlier_output_back(spark):
+    folder = fresh("publish")
+    target = os.path.join(folder, "out")
+    write_snapshot(spark.createDataFrame([(1,)], "x int"), target)
+    with pytest.raises(Exception, match="missing"):
+        switch_folders(spark, os.path.join(folder, "missing"), target, os.path.join(folder, "old"))
+    assert [r.x for r in spark.read.parquet(target).collect()] == [1]
+
+
+def test_an_output_can_be_replaced_by_rows_read_from_it(spark):
+    folder = fresh("publish")
+    target = os.path.join(folder, "out")
+    write_snapshot(spark.createDataFrame([(1,), (2,)], "x int"), target)
+    write_snapshot(spark.read.parquet(target).where("x > 1"), target)
+    assert [r.x for r in spark.read.parquet(target).collect()] == [2]
+    kept = [n for n in os.listdir(folder) if n.startswith(".out.replaced-")]
+    assert len(kept) == 1 and spark.read.parquet(os.path.join(folder, kept[0])).count() == 2
+    # what was replaced isn't part of the folder above
+    assert spark.read.option("recursiveFileLookup", "true").parquet(folder).count() == 1
