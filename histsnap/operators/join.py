@@ -8,10 +8,12 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from histsnap.functions.timecols import time_as_comparable
 from histsnap.functions.values import common_type
 from histsnap.history import History
+from histsnap.sources.sinks import read_text_marker, write_text_marker
 
 JOIN_MODES = ("inner", "full")
 
@@ -68,11 +70,12 @@ class AsOfIndex:
     map-side, so a key costs its distinct dates, not its rows) and ``rows``
     the rows that can match.  ``materialize`` writes both to a folder so that
     repeated joins, such as one per streaming micro-batch, reuse them instead
-    of rescanning the history.
+    of rescanning the history; ``for_probes`` then picks the part a join needs.
     """
 
-    def __init__(self, h: History, dates: DataFrame | None = None, rows: DataFrame | None = None):
+    def __init__(self, h: History, dates: DataFrame | None = None, rows: DataFrame | None = None, buckets: int = 1):
         self.h = h
+        self.buckets = buckets
         dtype = h.time_type
         self.key_type = h.df.schema[h.key].dataType
         nonnull = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull())
@@ -86,12 +89,34 @@ class AsOfIndex:
             F.col(h.value).alias("__v"),
         )
 
-    def materialize(self, folder: str) -> "AsOfIndex":
-        """Write the prepared frames under ``folder`` and read them back."""
-        spark = self.h.df.sparkSession
-        self.dates.write.mode("overwrite").parquet(f"{folder}/dates")
-        self.rows.write.mode("overwrite").parquet(f"{folder}/rows")
-        return AsOfIndex(self.h, spark.read.parquet(f"{folder}/dates"), spark.read.parquet(f"{folder}/rows"))
+    def materialize(self, folder: str, bucket_rows: int = 1_000_000) -> "AsOfIndex":
+        """Write the prepared frames under ``folder`` and read them back.
+
+        Both are divided by key into buckets of about ``bucket_rows`` rows, at
+        most 10,000 of them; ``for_probes`` reads only those it needs.  A folder
+        that holds a whole index already is used as it is.
+        """
+        spark, done = self.h.df.sparkSession, f"{folder}/buckets"
+        stored = read_text_marker(spark, done)
+        if stored is None:
+            stored = str(min(10_000, self.rows.count() // bucket_rows + 1))
+            for name, frame in (("dates", self.dates), ("rows", self.rows)):
+                placed = frame.withColumn("__bucket", self._bucket("__k", int(stored)))
+                placed.hint("rebalance", "__bucket").write.mode("overwrite").partitionBy("__bucket").parquet(f"{folder}/{name}")
+            write_text_marker(spark, done, stored)
+        schemas = (T.StructType([*f.schema, T.StructField("__bucket", T.IntegerType())]) for f in (self.dates, self.rows))
+        dates, rows = (spark.read.schema(s).parquet(f"{folder}/{n}") for s, n in zip(schemas, ("dates", "rows")))
+        return AsOfIndex(self.h, dates, rows, int(stored))
+
+    def _bucket(self, key, buckets: int):
+        return F.pmod(F.xxhash64(F.col(key).try_cast(self.key_type)), F.lit(buckets)).cast("int")
+
+    def for_probes(self, probes: DataFrame, probe_key: str) -> "AsOfIndex":
+        """The part of a stored index that holds the keys of ``probes``.  Only
+        bucket numbers, which are limited, reach the driver."""
+        asked = probes.where(F.col(probe_key).isNotNull()).select(self._bucket(probe_key, self.buckets).alias("b")).distinct()
+        near = F.col("__bucket").isin([r.b for r in asked.collect()])
+        return AsOfIndex(self.h, self.dates.where(near).drop("__bucket"), self.rows.where(near).drop("__bucket"))
 
     def latest_times(self, probes: DataFrame, probe_key: str, probe_time: str) -> DataFrame:
         """For every distinct non-null ``(key, probe time)``: ``t*``, the key's
@@ -104,7 +129,7 @@ class AsOfIndex:
         of probe and history rows are ever formed.
         """
         dtype = self.h.time_type
-        hist = self.dates.withColumn("__is_hist", F.lit(True))
+        hist = self.dates.select("__k", "__pt", F.lit(True).alias("__is_hist"))
         asked = (
             probes.where(F.col(probe_key).isNotNull() & F.col(probe_time).isNotNull())
             .select(

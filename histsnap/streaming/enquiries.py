@@ -2,7 +2,8 @@
 stood on the date it asks about.
 
 The history is static: it is prepared once as an ``AsOfIndex`` written to the
-store, so each micro-batch joins only its own enquiries against it.  Answers
+store, so each micro-batch joins only its own enquiries against it and reads only
+the buckets of keys that they ask about.  Answers
 are appended to an output table partitioned by micro-batch id; a replayed
 micro-batch replaces its own partition, so after a restart every enquiry is
 answered exactly once.
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from histsnap.history import History
 from histsnap.operators.join import AsOfIndex
-from histsnap.sources.sinks import path_exists, replace_partitions
+from histsnap.sources.sinks import replace_partitions
 
 
 def run_asof_answers(
@@ -32,14 +33,11 @@ def run_asof_answers(
     columns: list[str],
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    bucket_rows: int = 1_000_000,
 ):
     """Stream probe files from ``landing``; write each micro-batch's as-of
     answers to ``<store>/answers``.  Returns ``(query, answers reader)``."""
-    index_dir = f"{store}/index"
-    if path_exists(spark, f"{index_dir}/rows/_SUCCESS"):
-        index = AsOfIndex(h, spark.read.parquet(f"{index_dir}/dates"), spark.read.parquet(f"{index_dir}/rows"))
-    else:
-        index = AsOfIndex(h).materialize(index_dir)
+    index = AsOfIndex(h).materialize(f"{store}/index", bucket_rows)
     answers = f"{store}/answers"
     stream = (
         spark.readStream.schema(schema)
@@ -49,7 +47,8 @@ def run_asof_answers(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = index.join(batch.select(*columns), probe_key, probe_time, value_name, time_name)
+        part = index.for_probes(batch, probe_key)
+        out = part.join(batch.select(*columns), probe_key, probe_time, value_name, time_name)
         replace_partitions(out.withColumn("batch_id", F.lit(batch_id).cast("long")), answers, ["batch_id"])
 
     writer = stream.writeStream.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(sink)

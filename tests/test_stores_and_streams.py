@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from histsnap.history import bind_roles
 from histsnap.operators.daily import CurrentStateStore, HistoryStore
+from histsnap.operators.join import AsOfIndex, asof_join
 from histsnap.sources.sinks import partition_values, replace_partitions, switch_folders, write_snapshot
 from histsnap.streaming import run_asof_answers, run_current_state, run_live_snapshot
 from tests import fixtures as fx
@@ -194,6 +195,22 @@ def test_enquiry_stream_answers_each_once(spark):
     assert_bags_equal(read().collect(), want)
 
 
+def test_a_stored_index_reads_only_the_buckets_asked_about(spark):
+    rows = [(k, fx.day(d), f"{k}-{d}") for k in range(200) for d in (1, 5, 5, 9)] + [(None, fx.day(1), "x"), (7, None, "y")]
+    h = bind_roles(spark.createDataFrame(rows, "id long, dat date, name string"))
+    folder = fresh("index")
+    AsOfIndex(h).materialize(folder, bucket_rows=20)
+    stored = AsOfIndex(h).materialize(folder)  # found again with its buckets
+    assert stored.buckets == 41
+    for asked in ([(3, fx.day(6)), (3, fx.day(9)), (150, fx.day(5)), (999, fx.day(5)), (None, fx.day(5))], [(None, None)], []):
+        probes = spark.createDataFrame(asked, "who long, day date")
+        part = stored.for_probes(probes, "who")
+        want = asof_join(probes, "who", "day", h).collect()
+        assert_bags_equal(part.join(probes, "who", "day").collect(), want)
+        assert_bags_equal(stored.join(probes, "who", "day").collect(), want)
+        assert part.rows.count() <= 3 * 60
+
+
 def test_live_snapshot(spark):
     s_schema = fx.surnames(spark).schema
     h_schema = fx.heights(spark).schema
