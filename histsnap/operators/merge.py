@@ -110,12 +110,31 @@ class MergeOnReadTable:
         current.write.mode("overwrite").parquet(f"{self.folder}/base-{gen + 1:06d}")
         self.bases.record(gen + 1, str(upto))
 
+    def rows(self) -> DataFrame | None:
+        """The base and the deltas since, not combined, for callers that go on
+        to need few keys; None before any commit."""
+        stacked = self._stacked(self.log.last()[0])
+        return None if stacked is None else stacked.drop("__commit")
+
     def table(self) -> DataFrame | None:
         upto, _ = self.log.last()
         stacked = self._stacked(upto)
         return None if stacked is None else self.combine(stacked).drop("__commit")
 
 
+def needed_from(key: str, time: str, day):
+    """``combine`` for histories: the rows that lookups on ``day()`` or later can
+    return.  These are each key's latest rows by then and all later ones; rows
+    without key or time never match."""
+
+    def combine(stacked: DataFrame) -> DataFrame:
+        begun = F.when(F.col(time) <= F.lit(day()), F.col(time))
+        latest = stacked.where(F.col(time).isNotNull()).groupBy(key).agg(F.max(begun).alias("__latest"))
+        return stacked.join(latest, key).where(F.col("__latest").isNull() | (F.col(time) >= F.col("__latest"))).drop("__latest")
+
+    return combine
+
+
 def latest_per_key(key: str):
     """``combine`` for upserts: each key's rows from its latest commit."""
 

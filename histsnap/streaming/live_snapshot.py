@@ -4,15 +4,18 @@ Rows of several histories arrive as files.  One streaming query reads all of
 them (a union of the sources, each row tagged with its history) and, per
 micro-batch:
 
-1. appends the rows to the stored histories (one partition per micro-batch,
-   replaced if the micro-batch is replayed);
+1. appends the rows to the stored histories (once, also if the micro-batch is
+   replayed).  Every few micro-batches these are cut down to what a later
+   refresh can need: each key's rows in force and those dated ahead.  So what a
+   micro-batch reads doesn't grow with the age of the histories;
 2. refreshes the keyed snapshot as of the current date (or a fixed cutoff).
    Only the keys in the micro-batch are recomputed, from their stored rows,
    and appended; they replace the keys' previous rows when the table is read
    (merge-on-read, compacted every few micro-batches).  Adding rows never
    removes a key from an inner snapshot, so this is exact.  On a new day the
    keys with rows dated since the last refresh are recomputed as well; reading
-   the snapshot does this too, so it is current even if nothing arrives.
+   the snapshot does this too, so it is current even if nothing arrives.  The
+   cutoff never moves back.
 
 Every applied micro-batch is recorded with its cutoff and generation in a
 commit log; a replayed micro-batch that was recorded is skipped.
@@ -30,9 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histsnap.history import bind_roles
-from histsnap.operators.merge import CommitLog, MergeOnReadTable, latest_per_key
+from histsnap.operators.merge import CommitLog, MergeOnReadTable, latest_per_key, needed_from
 from histsnap.plans.snapshot import snapshot
-from histsnap.sources.sinks import path_exists, replace_partitions
 
 
 def run_live_snapshot(
@@ -79,22 +81,12 @@ def run_live_snapshot(
         streams.append(s.select(*cols))
     unioned = reduce(lambda a, b: a.unionByName(b), streams)
 
-    hist_dir = f"{store}/history"
     snap_dir = f"{store}/snapshot"
     commits = CommitLog(spark, snap_dir)
 
     def generation(gen: int) -> MergeOnReadTable:
         return MergeOnReadTable(spark, f"{snap_dir}/gen-{gen:06d}", latest_per_key(key_name), compact_every)
 
-    def stored(name: str, v: str, vt: T.DataType) -> DataFrame:
-        path = f"{hist_dir}/{name}"
-        schema = T.StructType(
-            [T.StructField(key_name, key_type), T.StructField("__time", T.DateType()), T.StructField(v, vt)]
-        )
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path)
-
     def last_commit():
         number, text = commits.last()
         if text is None:
@@ -102,15 +94,31 @@ def run_live_snapshot(
         batch, day, gen = text.split("|")
         return number, int(batch), day, int(gen)
 
+    def refresh_day() -> dt.date:
+        last_day = last_commit()[2]
+        day = cutoff or dt.date.today()
+        return max(day, dt.date.fromisoformat(last_day)) if last_day else day
+
+    if cutoff is not None and refresh_day() > cutoff:
+        raise ValueError(f"the stored snapshot is already as of {refresh_day()}, later than {cutoff}")
+    needed = needed_from(key_name, "__time", refresh_day)
+    stores = {name: MergeOnReadTable(spark, f"{store}/history/{name}", needed, compact_every) for name, *_ in roles}
+
+    def stored(name: str, v: str, vt: T.DataType) -> DataFrame:
+        rows = stores[name].rows()
+        if rows is not None:
+            return rows
+        return spark.createDataFrame([], T.StructType([T.StructField(key_name, key_type), T.StructField("__time", T.DateType()), T.StructField(v, vt)]))
+
     lock = threading.RLock()
 
     def bring_up_to_date(arrived: DataFrame | None, batch_id: int) -> None:
         """Recompute the keys that arrived, and those whose rows took effect
         since the last commit's day; all keys the first time."""
         number, _, last_day, gen = last_commit()
-        d = cutoff or dt.date.today()
+        d = refresh_day()
         since = dt.date.fromisoformat(last_day) if last_day else None
-        full = since is None or since > d
+        full = since is None
         histories = [(name, stored(name, vn, vt)) for (name, *_), (vn, vt) in zip(roles, value_fields)]
         touched = [] if arrived is None else [arrived.select(key_name)]
         if not full and since < d:
@@ -129,8 +137,9 @@ def run_live_snapshot(
             if last_batch is not None and last_batch >= batch_id:
                 return
             for (name, *_), (vn, _) in zip(roles, value_fields):
-                rows = batch.where(F.col("__source") == name).select(key_name, "__time", vn)
-                replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{hist_dir}/{name}", ["batch_id"])
+                _, applied = stores[name].last_note()
+                if applied is None or int(applied) < batch_id:
+                    stores[name].commit(batch.where(F.col("__source") == name).select(key_name, "__time", vn), str(batch_id))
             bring_up_to_date(batch, batch_id)
 
     writer = unioned.writeStream.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(sink)
@@ -145,7 +154,7 @@ def run_live_snapshot(
             _, last_batch, last_day, gen = last_commit()
             if last_batch is None:
                 raise ValueError("no snapshot committed yet")
-            if last_day != (cutoff or dt.date.today()).isoformat():
+            if last_day != refresh_day().isoformat():
                 bring_up_to_date(None, last_batch)
                 gen = last_commit()[3]
             return generation(gen).table()

@@ -245,6 +245,26 @@ def test_live_snapshot_with_a_late_source_and_a_new_day(spark):
     assert_bags_equal(read().collect(), [(1, "New", 170)])
 
 
+def test_live_snapshot_keeps_only_rows_that_it_can_still_need(spark):
+    s_schema, h_schema = fx.surnames(spark).schema, fx.heights(spark).schema
+    ls, lh, store = fresh("ls"), fresh("lh"), fresh("live")
+    sources = [("surnames", ls, s_schema), ("heights", lh, h_schema)]
+    land(spark, [(1, fx.day(1), "Old"), (1, fx.day(4), "Now"), (1, fx.day(4), "Now"), (1, fx.day(9), "Soon"), (2, fx.day(9), "New"),
+                 (None, fx.day(1), "x"), (3, None, "y")], s_schema, ls, "a")
+    land(spark, [(1, fx.day(1), 170), (2, fx.day(1), 180)], h_schema, lh, "a")
+    _, read = run_live_snapshot(spark, sources, store, cutoff=fx.day(5), compact_every=1)
+    assert_bags_equal(read().collect(), [(1, "Now", 170)] * 2)
+    kept = spark.read.parquet(f"{store}/history/surnames/base-000001").drop("__commit").collect()
+    assert_bags_equal(kept, [(1, fx.day(4), "Now"), (1, fx.day(4), "Now"), (1, fx.day(9), "Soon"), (2, fx.day(9), "New")])
+    land(spark, [(1, fx.day(3), "Late"), (2, fx.day(2), "First")], s_schema, ls, "b")
+    _, read = run_live_snapshot(spark, sources, store, cutoff=fx.day(6), compact_every=1)
+    assert_bags_equal(read().collect(), [(1, "Now", 170)] * 2 + [(2, "First", 180)])
+    _, read = run_live_snapshot(spark, sources, store, cutoff=fx.day(9), compact_every=1)
+    assert_bags_equal(read().collect(), [(1, "Soon", 170), (2, "New", 180)])
+    with pytest.raises(ValueError, match="later than"):
+        run_live_snapshot(spark, sources, store, cutoff=fx.day(5))
+
+
 def test_a_first_commit_without_rows_reads_as_empty(spark):
     landing, store = fresh("landing"), fresh("stream")
     land(spark, [(None, D(2020, 1, 7), 1.0, TS(2020, 1, 7))], RATING, landing, "a")
