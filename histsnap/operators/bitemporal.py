@@ -25,10 +25,14 @@ def _ends(frames):
             if k != key:
                 key, later = k, []
             # ``later`` runs from the farthest date, known first, to the nearest, known last
-            starts = [None, *(since for _, since in later)]
-            ends = [None, *(end for end, _ in later)]
-            out += [(k, day, end, a, z) for end, a, z in zip(ends, starts, [*starts[1:], None])]
-            while later and later[-1][1] >= known:
+            until = None
+            while later and later[-1][1] > known:
+                end, since = later.pop()
+                out.append((k, day, end, since, until))
+                until = since
+            # the end that held when the date became known; earlier ones never mattered
+            out.append((k, day, *(later[-1] if later else (None, None)), until))
+            if later and later[-1][1] == known:
                 later.pop()
             later.append((day, known))
         yield pd.DataFrame(out, columns=["k", "day", "end_day", "since", "until"]).astype(

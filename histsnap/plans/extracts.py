@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from histsnap.history import History
-from histsnap.operators.intervals import compact
+from histsnap.session import new_run_folder
+from histsnap.sources.sinks import hadoop_fs
 
 
 def split_extracts(extracts: DataFrame, key: str, date: str, values: Sequence[str], folder: str) -> dict[str, DataFrame]:
@@ -17,12 +20,22 @@ def split_extracts(extracts: DataFrame, key: str, date: str, values: Sequence[st
     A key's set of distinct values is recorded at its first extract and at each
     extract where it differs from the one before, so the distinct snapshot of
     the histories at an extract's date is that extract again, if attributes
-    change independently.  ``folder`` must not hold these tables yet.
+    change independently.  The extracts are read and grouped once for all attributes.
+    ``folder`` must not hold these tables yet.
     """
+    spark, changes = extracts.sparkSession, new_run_folder(extracts.sparkSession, "extract-changes")
+    sets = [F.struct(F.sort_array(F.collect_set(v)).alias("known"), F.max(F.col(v).isNull()).alias("missing")).alias(v) for v in values]
+    by_date = extracts.where(F.col(key).isNotNull() & F.col(date).isNotNull()).groupBy(key, date).agg(*sets)
+    before = Window.partitionBy(key).orderBy(date)
+    new = by_date.select(key, date, *(F.when(~F.lag(v).over(before).eqNullSafe(F.col(v)), F.col(v)).alias(v) for v in values))
+    new.where(reduce(or_, (F.col(v).isNotNull() for v in values))).write.parquet(changes)
     out = {}
     for value in values:
-        rows = extracts.select(key, date, value)
         path = f"{folder.rstrip('/')}/{value}.parquet"
-        compact(History(rows, key, date, value, value)).write.parquet(path)
-        out[value] = extracts.sparkSession.read.parquet(path)
+        rows = spark.read.parquet(changes).where(F.col(value).isNotNull())
+        known = rows.select(key, date, F.explode(F.col(value).known).alias(value))
+        known.union(rows.where(F.col(value).missing).select(key, date, F.lit(None))).write.parquet(path)
+        out[value] = spark.read.parquet(path)
+    fs, path = hadoop_fs(spark, changes)
+    fs.delete(path, True)
     return out

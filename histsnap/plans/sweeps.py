@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histsnap.history import History
-from histsnap.operators.intervals import expand_over_cutoffs, next_times
+from histsnap.operators.intervals import expand_over_cutoffs
 from histsnap.plans.dimension import scd2
 
 
@@ -52,9 +52,8 @@ def combination_counts(
     """
     dim = scd2(histories, key)
     values = [h.value for h in histories]
-    deltas = dim.select(*values, F.col("valid_from").alias("__at"), F.lit(1).alias("__n")).unionByName(
-        dim.where(F.col("valid_to").isNotNull()).select(*values, F.col("valid_to").alias("__at"), F.lit(-1).alias("__n"))
-    )
+    ends = F.array(F.struct(F.col("valid_from").alias("__at"), F.lit(1).alias("__n")), F.struct(F.col("valid_to").alias("__at"), F.lit(-1).alias("__n")))
+    deltas = dim.select(*values, F.inline(ends)).where(F.col("__at").isNotNull())
     levels = _levels(deltas, values, ["__n"]).where(F.col("__n") > 0)
     expanded = expand_over_cutoffs(levels, "__at", "__until", cutoffs, cutoff_col, out_col)
     return expanded.select(out_col, *values, F.col("__n").cast("long").alias(count_col))
@@ -73,28 +72,23 @@ def value_totals(
     value yet.
     """
     nonnull = h.df.where(F.col(h.key).isNotNull() & F.col(h.time).isNotNull())
-    per_date = (
-        nonnull.where(F.col(h.value).isNotNull())
-        .select(h.key, h.time, h.value)
-        .distinct()
-        .groupBy(h.key, h.time)
-        .agg(F.count(F.lit(1)).alias("__c"), F.sum(h.value).alias("__s"))
-    )
     # A date with only null values still ends the previous date's validity.
-    spans = next_times(h, "__until").join(per_date, [h.key, h.time], "left")
-    spans = spans.select(
+    per_date = nonnull.select(h.key, h.time, h.value).distinct().groupBy(h.key, h.time).agg(
+        F.count(h.value).alias("__c"), F.sum(h.value).alias("__s")
+    )
+    spans = per_date.select(
         F.col(h.time).alias("__from"),
-        "__until",
+        F.lead(h.time).over(Window.partitionBy(h.key).orderBy(h.time)).alias("__until"),
         F.when(F.col("__c") > 0, 1).otherwise(0).alias("__keys"),
         F.coalesce(F.col("__s"), F.lit(0).cast(h.df.schema[h.value].dataType)).alias("__total"),
         F.when(F.col("__c") > 1, 1).otherwise(0).alias("__conflicted"),
     )
     measures = ["__keys", "__total", "__conflicted"]
-    starts = spans.select(F.col("__from").alias("__at"), *measures)
-    ends = spans.where(F.col("__until").isNotNull()).select(
-        F.col("__until").alias("__at"), *[(-F.col(m)).alias(m) for m in measures]
+    ends = F.array(
+        F.struct(F.col("__from").alias("__at"), *measures),
+        F.struct(F.col("__until").alias("__at"), *((-F.col(m)).alias(m) for m in measures)),
     )
-    deltas = starts.unionByName(ends).withColumn("__g", F.lit(0))
+    deltas = spans.select(F.inline(ends), F.lit(0).alias("__g")).where(F.col("__at").isNotNull())
     levels = _levels(deltas, ["__g"], measures)
     expanded = expand_over_cutoffs(levels, "__at", "__until", cutoffs, cutoff_col, out_col)
     cut = cutoffs.where(F.col(cutoff_col).isNotNull()).select(F.col(cutoff_col).alias(out_col)).distinct()

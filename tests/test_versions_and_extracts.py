@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pandas as pd
+
 from histsnap import bind_roles
-from histsnap.operators.bitemporal import bitemporal
+from histsnap.operators.bitemporal import _ends, bitemporal
 from histsnap.plans.extracts import split_extracts
 
 
@@ -49,3 +51,11 @@ def test_extracts_record_only_changes(spark, tmp_path):
         (1, day(1), "a"), (1, day(2), "a"), (1, day(2), "b"), (2, day(2), None), (2, day(3), "z")
     }
     assert {tuple(r) for r in parts["w"].collect()} == {(1, day(1), 5), (1, day(2), 6), (2, day(2), 1)}
+
+
+def test_dates_loaded_in_any_order_make_few_versions():
+    """Each end is listed once, not again for every earlier date."""
+    n = 2000
+    for known in (range(n), range(n, 0, -1), [i * 7919 % n for i in range(n)]):
+        rows = pd.DataFrame({"k": 1, "day": range(n, 0, -1), "known": list(known)})
+        assert len(pd.concat(_ends([rows]))) < 2 * n
