@@ -15,6 +15,7 @@ only their number leaves a block, never the pairs.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -144,18 +145,11 @@ def count_inside(members: DataFrame, kind: type, threshold: float) -> DataFrame:
     return map_groups(pairs, "cell", block_links(kind, threshold), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
 
 
-def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell: int = 64, rounds: int = 12, recall: float = 0.99) -> DataFrame:
-    """One row per vector: vec_id, n_links (other vectors with the same label
-    and a cosine of at least ``threshold``), component_id (the smallest vec_id
-    reachable by links) and kept (it is that one).
-
-    Vectors without a label, and those that cannot be compared, link with
-    nothing.  A null vec_id gives a null component and is kept.  Rows that
-    repeat a vec_id count as one vector, the first of them in vector order.
-    """
-    spark, kind = table.sparkSession, component_type(table)
-    work = Workspace(spark, "vector-dedup")
-    usable, dimension = usable_vectors(table.where("label IS NOT NULL"))
+def links_of_length(table: DataFrame, dimension: int, threshold: float, k: int, cell: int, rounds: int, recall: float) -> DataFrame:
+    """vec_id, component_id and n_links of the vectors with ``dimension`` components."""
+    kind = component_type(table)
+    work = Workspace(table.sparkSession, "vector-dedup")
+    usable, _ = usable_vectors(table, dimension)
     usable = usable.dropDuplicates(["vec_id"])
     bits = f"CAST(greatest(0, ceil(log2(count(*) / {cell / 2}))) AS int)"
     most = usable.groupBy("label").agg(F.expr(bits).alias("bits")).agg(F.max("bits")).first()[0] or 0
@@ -224,7 +218,28 @@ def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell:
         "label", "digest", F.coalesce("component_id", "vec_id").alias("component_id"),
         (F.coalesce("n", "links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    answer = rows.select("vec_id", "label", "digest").join(answer, ["label", "digest"]).select("vec_id", "component_id", "n_links")
+    return rows.select("vec_id", "label", "digest").join(answer, ["label", "digest"]).select("vec_id", "component_id", "n_links")
+
+
+def linked_vectors(table: DataFrame, threshold: float = 0.98, k: int = 10, cell: int = 64, rounds: int = 12, recall: float = 0.99) -> DataFrame:
+    """One row per vector: vec_id, n_links (other vectors with the same label
+    and a cosine of at least ``threshold``), component_id (the smallest vec_id
+    reachable by links) and kept (it is that one).
+
+    Vectors of different lengths are never linked; each length is searched by
+    itself.  Vectors without a label, and those that cannot be compared, link with
+    nothing.  A null vec_id gives a null component and is kept.  Rows that
+    repeat a vec_id count as one vector, the first of them in vector order.
+    """
+    labelled = table.where("label IS NOT NULL AND size(embedding) > 0")
+    lengths = [r.d for r in labelled.groupBy(F.size("embedding").alias("d")).count().where("count > 1").orderBy("d").collect()]
+    found = [links_of_length(labelled, d, threshold, k, cell, rounds, recall) for d in lengths]
+    nothing = table.sparkSession.createDataFrame([], "vec_id long, component_id long, n_links long")
+    answer = reduce(DataFrame.union, found) if found else nothing
+    if len(found) > 1:
+        # a repeated vec_id may have vectors of several lengths
+        best = F.max(F.struct("n_links", "component_id")).alias("best")
+        answer = answer.groupBy("vec_id").agg(best).select("vec_id", "best.component_id", "best.n_links")
     out = table.select(F.col("vec_id").cast("long")).join(answer, "vec_id", "left")
     component = F.coalesce("component_id", "vec_id")
     return out.select(

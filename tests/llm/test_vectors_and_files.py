@@ -55,6 +55,14 @@ def test_full_lists_hide_no_links(spark):
         assert {(r.n_links, r.component_id) for r in linked_vectors(table).collect()} == {(39, 0)}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, 0.0, 0.0], 0, 0.0) for i in range(5)] + [(i, [1.0, 0.0], i // 8, 0.0) for i in range(5, 10)]
+    rows += [(10, [1.0], 0, 0.0), (11, [], 0, 0.0), (12, None, 0, 0.0), (13, [], 0, 0.0)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    groups = [range(5), range(5, 8), range(8, 10), *([i] for i in range(10, 14))]
+    assert got == {i: (len(g) - 1, g[0]) for g in groups for i in g}
+
+
 def test_rare_links_are_found_without_descent(spark):
     r = np.random.default_rng(4)
     x = r.standard_normal((3000, 32))
