@@ -91,11 +91,13 @@ def snapshot_series(
     cutoff_col: str = "d",
     out_col: str = "cutoff_date",
     key: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Keyed backward snapshots at every cutoff in ``cutoffs``, in one pass.
 
     Returns ``(out_col, key, v1..vN)``; the rows of one cutoff equal
-    ``snapshot(histories, cutoff, keep_key=True)``.  The snapshot is built
+    ``snapshot(histories, cutoff, keep_key=True)``, or its distinct rows with
+    ``distinct``.  The snapshot is built
     once per change point of each key (a date where any history changes) and
     each change point's rows are then paired with the cutoffs up to the next
     change point.  All joins work on history-sized data; the expansion over
@@ -103,6 +105,6 @@ def snapshot_series(
     """
     check_histories(histories)
     key = key or histories[0].key
-    rows = change_point_rows(histories, key, distinct=False)
+    rows = change_point_rows(histories, key, distinct)
     values = [h.value for h in histories]
     return expand_change_points(rows, cutoffs, key, values, cutoff_col, out_col)

@@ -59,3 +59,13 @@ def test_dates_loaded_in_any_order_make_few_versions():
     for known in (range(n), range(n, 0, -1), [i * 7919 % n for i in range(n)]):
         rows = pd.DataFrame({"k": 1, "day": range(n, 0, -1), "known": list(known)})
         assert len(pd.concat(_ends([rows]))) < 2 * n
+
+
+def test_long_unchanged_extracts_move_once_and_repeat_nothing(spark, tmp_path):
+    """A value that returns after unchanged extracts, and ties that come and go."""
+    values = ["a", "a", "a", "b", "b", "ab", "ab", "a", "a", "a", "b", "a"]
+    rows = [(k, day(i + 1), v) for k in (1, 2) for i, text in enumerate(values) for v in text]
+    df = spark.createDataFrame(rows, "k long, d date, v string")
+    parts = split_extracts(df, "k", "d", ("v",), str(tmp_path))
+    changes = [(1, "a"), (4, "b"), (6, "a"), (6, "b"), (8, "a"), (11, "b"), (12, "a")]
+    assert sorted(tuple(r) for r in parts["v"].collect()) == [(k, day(d), v) for k in (1, 2) for d, v in changes]
