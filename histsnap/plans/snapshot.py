@@ -12,9 +12,12 @@ partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from histsnap.history import History
 from histsnap.operators.asof import as_of
@@ -22,6 +25,8 @@ from histsnap.operators.intervals import expand_over_cutoffs
 from histsnap.operators.join import join_on_key
 from histsnap.plans.base import _aligned, check_histories
 from histsnap.plans.dimension import change_point_rows
+from histsnap.session import new_run_folder
+from histsnap.sources.sinks import hadoop_fs, replace_partitions
 
 
 def lookups(
@@ -108,3 +113,34 @@ def snapshot_series(
     rows = change_point_rows(histories, key, distinct)
     values = [h.value for h in histories]
     return expand_change_points(rows, cutoffs, key, values, cutoff_col, out_col)
+
+
+def write_snapshots(
+    histories: Sequence[History], dates: Sequence, target: str, out_col: str = "cutoff_date", key: str | None = None, dates_per_job: int = 64
+) -> Iterator[list]:
+    """Write the keyed snapshot of every date to its own partition of
+    ``target``; yields the dates of each job once they are written.
+
+    The rows of all change points are stored once.  Each date then reads those
+    that hold on it and writes them where they are read, so snapshots, which
+    together are many times larger than the histories, are never shuffled.
+    """
+    spark, staged = histories[0].df.sparkSession, new_run_folder(histories[0].df.sparkSession, "change-points")
+    key = key or histories[0].key
+    points = change_point_rows(histories, key, distinct=False)
+    points.write.parquet(staged)
+    rows = spark.read.schema(points.schema).parquet(staged)
+
+    def holding(d) -> DataFrame:
+        day = F.lit(d).cast(points.schema["valid_from"].dataType)
+        holds = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+        return rows.where(holds).select(day.alias(out_col), key, *(h.value for h in histories))
+
+    try:
+        for i in range(0, len(dates), dates_per_job):
+            chunk = list(dates[i : i + dates_per_job])
+            replace_partitions(reduce(DataFrame.union, map(holding, chunk)), target, [out_col], rebalance=False)
+            yield chunk
+    finally:
+        fs, path = hadoop_fs(spark, staged)
+        fs.delete(path, True)

@@ -4,7 +4,8 @@ import datetime as dt
 
 from histsnap.history import bind_roles
 from histsnap.plans.republish import correct_published, publish_dates, published_rows
-from histsnap.plans.snapshot import snapshot
+from histsnap.plans.snapshot import snapshot, write_snapshots
+from histsnap.sources.sinks import replace_partitions
 from tests.conftest import assert_bags_equal
 
 D = dt.date
@@ -50,3 +51,21 @@ def test_nothing_published_yet(spark, tmp_path):
     dates = spark.createDataFrame([(DATES[0],)], "d date")
     assert_bags_equal(correct_published(hs, dates, str(tmp_path / "new")).collect(), [(DATES[0], 1, "a", 170, 0, 1)])
     assert correct_published(histories(spark, [], []), dates, str(tmp_path / "none")).count() == 0
+
+
+def test_snapshots_are_written_where_their_rows_are_read(spark, tmp_path, monkeypatch):
+    """The snapshots of many dates are not shuffled, and each job's dates are complete."""
+    plans = []
+
+    def written(df, *args, rebalance=True):
+        plans.append((rebalance, df._jdf.queryExecution().executedPlan().toString()))
+        replace_partitions(df, *args, rebalance=rebalance)
+
+    monkeypatch.setitem(write_snapshots.__globals__, "replace_partitions", written)
+    hs = histories(spark, [(1, D(2020, 1, 1), "a"), (1, D(2020, 2, 9), "b"), (1, D(2020, 2, 9), "b")], [(1, D(2020, 1, 1), 170)])
+    jobs = write_snapshots(hs, DATES, str(tmp_path / "out"), "d", dates_per_job=2)
+    assert next(jobs) == DATES[:2]
+    assert sorted(p.name for p in (tmp_path / "out").glob("d=*")) == ["d=2020-01-31", "d=2020-02-29"]
+    assert list(jobs) == [DATES[2:]]
+    assert_bags_equal(published_rows(hs, str(tmp_path / "out")).collect(), [(DATES[0], 1, "a", 170)] + [(d, 1, "b", 170) for d in DATES[1:]] * 2)
+    assert not any(rebalance or "Exchange" in plan for rebalance, plan in plans)
