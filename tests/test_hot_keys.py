@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from histsnap import as_of, bind_roles
+from histsnap.operators.join import AsOfIndex
 
 
 def node_metrics(plan, out):
@@ -56,3 +57,12 @@ def test_partial_group_limit_cuts_a_hot_key_before_the_shuffle(spark):
     hot_rows = want_hot.count()
     assert hot_rows > n / 4
     assert partial[0] < hot_rows / 10, (partial, hot_rows)
+
+
+def test_stored_index_gives_only_the_keys_asked_about(spark, tmp_path):
+    """Other keys of the same bucket are not moved for a join."""
+    h = bind_roles(spark.range(100).selectExpr("id AS k", "DATE'2020-01-01' AS t", "id AS v"))
+    asked = spark.createDataFrame([(3,), (3,), (7,), (500,), (None,)], "k long")
+    part = AsOfIndex(h).materialize(str(tmp_path / "index")).for_probes(asked, "k")
+    for frame in (part.dates, part.rows):
+        assert sorted(r["__k"] for r in frame.collect()) == [3, 7]
