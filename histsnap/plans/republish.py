@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histsnap.history import History
-from histsnap.plans.snapshot import snapshot_series
+from histsnap.plans.snapshot import snapshot_series, write_snapshots
 from histsnap.session import new_run_folder
-from histsnap.sources.sinks import path_exists, replace_partitions
+from histsnap.sources.sinks import path_exists
 
 
 def publish_dates(histories: Sequence[History], dates: DataFrame, target: str) -> None:
     """Write the keyed snapshot of every date ``d`` to its own partition of ``target``."""
-    replace_partitions(snapshot_series(histories, dates, "d", "d"), target, ["d"])
+    days = sorted(r.d for r in dates.select("d").distinct().collect() if r.d is not None)
+    for _ in write_snapshots(histories, days, target, "d"):
+        pass
 
 
 def published_rows(histories: Sequence[History], target: str) -> DataFrame:

@@ -69,3 +69,18 @@ def test_snapshots_are_written_where_their_rows_are_read(spark, tmp_path, monkey
     assert list(jobs) == [DATES[2:]]
     assert_bags_equal(published_rows(hs, str(tmp_path / "out")).collect(), [(DATES[0], 1, "a", 170)] + [(d, 1, "b", 170) for d in DATES[1:]] * 2)
     assert not any(rebalance or "Exchange" in plan for rebalance, plan in plans)
+
+
+def test_published_dates_are_not_shuffled(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def written(df, *args, rebalance=True):
+        shuffled.append(rebalance)
+        replace_partitions(df, *args, rebalance=rebalance)
+
+    for function in (publish_dates, write_snapshots):
+        monkeypatch.setitem(function.__globals__, "replace_partitions", written)
+    hs = histories(spark, [(1, D(2020, 1, 1), "a")], [(1, D(2020, 1, 1), 170)])
+    publish_dates(hs, spark.createDataFrame([(d,) for d in DATES], "d date"), str(tmp_path / "out"))
+    assert shuffled == [False]
+    assert published_rows(hs, str(tmp_path / "out")).count() == 3
