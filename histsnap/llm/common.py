@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histsnap.session import new_run_folder
 
+if TYPE_CHECKING:  # workers that never see a frame need not hold the package
+    import pandas as pd
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
@@ -61,6 +64,8 @@ def bitmap_bits(ids: DataFrame) -> int:
 
 def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Cut key-sorted frames so that each key's rows stay in one frame."""
+    import pandas as pd
+
     held = []
     for f in frames:
         if not len(f):

@@ -7,11 +7,11 @@ the text with the ``tokenizers`` library without special tokens added.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import unicodedata
 from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 
@@ -41,11 +41,14 @@ def byte_characters() -> list[str]:
 
 class WordIds(dict):
     """word -> its ids as little-endian unsigned 32-bit bytes, merged when
-    first asked for; emptied at ``limit`` words to bound memory."""
+    first asked for.  At ``limit`` words all are set aside; those asked for again
+    come back, and the rest go the next time.  This bounds memory and keeps the
+    words that recur."""
 
-    def __init__(self, model, limit: int = 400_000):
+    def __init__(self, model, limit: int = 100_000):
         super().__init__()
         self.model, self.limit, self.chars = model, limit, byte_characters()
+        self.aside: dict[str, bytes] = {}
 
     def merge(self, word: str) -> bytes:
         mapped = "".join(map(self.chars.__getitem__, word.encode()))
@@ -53,8 +56,9 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
+            self.aside = dict(self)
             self.clear()
-        self[word] = ids = self.merge(word)
+        self[word] = ids = self.aside.get(word) or self.merge(word)
         return ids
 
 
@@ -68,8 +72,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words = WordIds(self.tokenizer.model)
-        with open(path, encoding="utf-8") as f:
-            added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+        added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.added = {k: np.array([v], "<u4").tobytes() for k, v in added.items()}
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")").split if added else None
         letters, digits = _letters("L"), _letters("N")
@@ -78,9 +81,13 @@ class TextEncoder:
             rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
         ).findall
         self.slow_char = re.compile(f"[^\x00-{chr(_LAST_FAST)}]").search
+
+    @cached_property
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for; only decoding needs them."""
         back = {c: b for b, c in enumerate(byte_characters())}
         size = self.tokenizer.get_vocab_size()
-        self.token_bytes = [bytes(back[c] for c in self.tokenizer.id_to_token(i)) for i in range(size)]
+        return [bytes(back[c] for c in self.tokenizer.id_to_token(i)) for i in range(size)]
 
     def split(self, text: str) -> list[str]:
         """The words that are merged on their own.  Texts with characters
