@@ -102,31 +102,45 @@ def _composite_fields(text: Column) -> Column:
     """Texts of the fields of ``(a,"b c",)``; a field without any text is null.
 
     Cut at the quotes, every second piece was quoted.  An empty piece between
-    two quoted ones is a doubled quote, which stands for one.  Commas in quotes
+    two quoted ones is a doubled quote, which stands for one; the first and last
+    piece are not empty, as they hold the brackets.  Commas in quotes
     are masked while the fields are cut apart, and a mark keeps a quoted empty
     text from being taken for null.
     """
-    pieces = F.split(F.substring(text, F.lit(2), F.length(text) - 2), '"')
-
     def masked(piece: Column, i: Column) -> Column:
         quoted = F.concat(F.lit("\\q"), F.replace(piece, F.lit(","), F.lit("\\c")))
-        doubled = (piece == "") & (i > 0) & (i < F.size(pieces) - 1)
-        return F.when(i % 2 == 1, quoted).when(doubled, '"').otherwise(piece)
+        return F.when(i % 2 == 1, quoted).when(piece == "", '"').otherwise(piece)
 
-    fields = F.split(F.array_join(F.transform(pieces, masked), ""), ",")
+    plain = F.array_join(F.transform(F.split(text, '"'), masked), "")
+    fields = F.split(F.regexp_replace(plain, r"^\(|\)$", ""), ",")
     return F.transform(fields, lambda f: F.when(f != "", _unescaped(f, {"q": "", "c": ","})))
 
 
+def _is_composite(kind: str, definitions: dict[str, dict[str, str]]) -> bool:
+    return bool(definitions.get(_plain_name(kind)))
+
+
 def _typed(text: Column, kind: str, definitions: dict[str, dict[str, str]]) -> Column:
+    """The value that a text stands for.  A composite one comes as the array of
+    its fields' texts."""
     number = re.fullmatch(r"numeric\((\d+),(\d+)\)", kind)
     if number and int(number[1]) <= 38:
         return text.cast(f"decimal({number[1]},{number[2]})")
     if fields := definitions.get(_plain_name(kind)):
-        texts = _composite_fields(text)
-        return F.when(text.isNotNull(), F.struct(*(_typed(texts[i], k, definitions).alias(f) for i, (f, k) in enumerate(fields.items()))))
+        inner = (_composite_fields(text[i]) if _is_composite(k, definitions) else text[i] for i, k in enumerate(fields.values()))
+        return F.when(text.isNotNull(), F.struct(*(_typed(t, k, definitions).alias(f) for t, (f, k) in zip(inner, fields.items()))))
     return text.cast(SPARK_TYPES.get(re.sub(r"\(\d+\)", "", kind), "string"))
 
 
+def _rows(lines: DataFrame, columns: list[str], kinds: list[str], definitions: dict[str, dict[str, str]]) -> DataFrame:
+    """The rows that lines of a block stand for.  Each step has columns of its
+    own, so that Spark takes a text apart once and not for every part used."""
+    rows = lines.select(F.split("value", "\t").alias("texts"))
+    texts = [F.when(F.col("texts")[i] != "\\N", _unescaped(F.col("texts")[i], ESCAPES)) for i in range(len(columns))]
+    rows = rows.select(*((_composite_fields(t) if _is_composite(k, definitions) else t).alias(f"c{i}") for i, (t, k) in enumerate(zip(texts, kinds))))
+    return rows.select(*(_typed(F.col(f"c{i}"), k, definitions).alias(c) for i, (c, k) in enumerate(zip(columns, kinds))))
+
+
 def restore_dump(spark: SparkSession, dump: str, target: str) -> list[str]:
     """Write every table of ``dump`` to ``<target>/<table>.parquet``; return
     their names in the order of the dump.
@@ -145,12 +159,9 @@ def restore_dump(spark: SparkSession, dump: str, target: str) -> list[str]:
     names = []
     for start, end in blocks:
         table, columns = re.match(rf"COPY ({_NAME}(?:\.{_NAME})?) \((.*)\) FROM stdin;$", start.value).groups()
-        name, texts = _plain_name(table), F.split("value", "\t")
-        values = []
-        for i, column in enumerate(map(_plain_name, re.findall(_NAME, columns))):
-            text = F.when(texts[i] != "\\N", _unescaped(texts[i], ESCAPES))
-            values.append(_typed(text, definitions[name][column], definitions).alias(column))
-        lines.where(_between(start, end)).select(*values).write.parquet(f"{target}/{name}.parquet")
+        name, columns = _plain_name(table), [_plain_name(c) for c in re.findall(_NAME, columns)]
+        kinds = [definitions[name][c] for c in columns]
+        _rows(lines.where(_between(start, end)), columns, kinds, definitions).write.parquet(f"{target}/{name}.parquet")
         names.append(name)
     fs, path = hadoop_fs(spark, staged)
     fs.delete(path, True)

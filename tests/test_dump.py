@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from histsnap.sources.dump import restore_dump
+from histsnap.sources.dump import _rows, restore_dump
 from tests.conftest import assert_bags_equal
 
 DEFINITIONS = r"""--
@@ -94,3 +94,11 @@ def test_a_dump_cut_short_is_refused(spark, tmp_path):
 def test_a_dump_without_tables(spark, tmp_path):
     (tmp_path / "none.sql").write_text("SET client_encoding = 'UTF8';\n")
     assert restore_dump(spark, str(tmp_path / "none.sql"), str(tmp_path / "out")) == []
+
+
+def test_a_composite_value_is_taken_apart_once(spark):
+    """However many fields it has."""
+    lines = spark.createDataFrame([('7\t(a,"b, ""c""",,"")',), ("8\t\\N",)], "value string")
+    rows = _rows(lines, ["id", "home"], ["bigint", "place"], {"place": dict.fromkeys("abcd", "text")})
+    assert [tuple(r) for r in rows.collect()] == [(7, ("a", 'b, "c"', None, "")), (8, None)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
