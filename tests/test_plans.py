@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from histsnap.jobs import common, enquiries, quality, series, snapshots
+from histsnap.jobs import common, enquiries, periods, quality, series, snapshots
 from histsnap.plans.snapshot import snapshot
 from tests.conftest import sf_dir
 
@@ -66,3 +66,11 @@ def test_per_row_asof_join_has_no_range_join(spark, no_broadcast):
     p = plan(enquiries.enquiry_surnames(spark, sf_dir("sf0.01")))
     assert "NestedLoop" not in p and "Cartesian" not in p
     assert "EvalPython" not in p
+
+
+def test_retention_spreads_anniversaries_by_number(spark, no_broadcast, monkeypatch):
+    """Not by the few bytes of the students that they come from."""
+    monkeypatch.setattr(periods, "ROWS_A_TASK", 1000)
+    df = periods.cohort_retention(spark, sf_dir())
+    tasks = common.table(spark, sf_dir(), "stud_status").count() // 1000 + 1
+    assert tasks > 1 and count(rf"hashpartitioning\([^\n]*, {tasks}\), REPARTITION_BY_NUM", plan(df)) >= 2
