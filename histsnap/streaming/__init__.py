@@ -1,13 +1,13 @@
 """Structured Streaming jobs: current state per key, as-of answers for
 streamed requests and a continuously refreshed snapshot."""
 
-from histsnap.streaming.current_state import KeyedResultTable, latest_dates, run_current_state
+from histsnap.streaming.current_state import KeyedResultTable, latest_rows, run_current_state
 from histsnap.streaming.enquiries import run_asof_answers
 from histsnap.streaming.live_snapshot import run_live_snapshot
 
 __all__ = [
     "KeyedResultTable",
-    "latest_dates",
+    "latest_rows",
     "run_asof_answers",
     "run_current_state",
     "run_live_snapshot",

@@ -172,6 +172,16 @@ def test_current_state_stream_restart(spark):
     assert_bags_equal(got, want)
 
 
+def test_current_state_keeps_no_superseded_values(spark):
+    landing, store = fresh("landing"), fresh("stream")
+    for name, year in (("a", 2021), ("b", 2020)):
+        days = [D(year, 1 + i // 28, 1 + i % 28) for i in range(300)]
+        land(spark, [(k, d, float(i), TS(2022, 1, 1)) for k in (1, 999999) for i, d in enumerate(days)], RATING, landing, name)
+        _, result = run_current_state(spark, landing, RATING, "id_stud", "dat", "rating", store)
+    assert_bags_equal(result.table().collect(), [(k, D(2021, 11, 20), 299.0) for k in (1, 999999)])
+    assert result.data.rows().count() == 4  # a row of each key and micro-batch
+
+
 def test_enquiry_stream_answers_each_once(spark):
     schema = T.StructType(
         [T.StructField("enq_id", T.LongType()), T.StructField("id_stud", T.LongType()),
