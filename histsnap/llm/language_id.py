@@ -87,7 +87,7 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 4, rat
     weights = (w[:-1] * idf[:, None] * SCALE).astype(np.float32)
     model = LanguageModel(languages, weights, w[-1], 1.0)
     if held:
-        scores = np.array([(share[:, None] * weights[at]).sum(axis=0) + model.bias for _, at, share in held])
+        scores = np.array([(share.astype(np.float64)[:, None] * weights[at]).sum(axis=0) + model.bias for _, at, share in held])
         right = np.array([number[e[0]] for e in held])
         # n right answers still leave room for an error rate of about 1 / n
         doubt = 1 / (len(held) + 2)
@@ -118,8 +118,9 @@ def labelled_examples(docs: DataFrame, sample: int) -> list[tuple[str, np.ndarra
     if top is None:
         return []
     some = docs.where("lang IS NOT NULL AND length(text) > 0").where(F.xxhash64("doc_id") <= top)
-    rows = some.select("lang", "text").mapInArrow(run, "lang string, at array<int>, share array<float>").collect()
-    return [(r.lang, np.array(r.at), np.array(r.share)) for r in rows]
+    # as rows of Python numbers they would take ten times the memory
+    rows = some.select("lang", "text").mapInArrow(run, "lang string, at array<int>, share array<float>").toArrow()
+    return [(lang.as_py(), at.values.to_numpy(), share.values.to_numpy()) for lang, at, share in zip(*rows.columns)]
 
 
 def held_out_rows() -> Column:
