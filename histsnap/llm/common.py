@@ -31,10 +31,10 @@ class Workspace:
         self.written: dict[int, str] = {}
         self.count = 0
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, compression: str | None = None) -> DataFrame:
         self.count += 1
         path = f"{self.root}/t{self.count}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         out = self.spark.read.schema(df.schema).parquet(path)
         self.written[id(out)] = path
         return out

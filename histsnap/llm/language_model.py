@@ -1,9 +1,9 @@
 """Probabilities of texts under a hierarchical Pitman-Yor language model.
 
-The model learns from all training texts.  The most frequent words are classes
-of their own; the others form one class per final byte.  A text's probability
-is the product, over its words, of the class given the class before it and,
-for rarer words, of the word given its class.
+The model learns from all training texts, and every pair of neighbouring words
+on its own.  The most frequent words are classes of their own; the others form
+one class per final byte.  Classes predict a word by the class given the class
+before it and, for rarer words, by the word given its class.
 
 Classes are seated as in a Chinese restaurant: one restaurant per preceding
 class.  Restaurants whose preceding words end in the same byte share a parent,
@@ -12,6 +12,12 @@ sampled by Gibbs sweeps, in several independent chains; the probabilities of all
 samples are averaged.  Within a class every table has a word of its own, so
 there the seating follows from the counts.
 
+Pairs with a rarer word have restaurants below these, with the prediction of the
+classes as parent: one for every rarer preceding word, with all words as dishes,
+and one for every frequent preceding word and class of rarer words, with the
+words of that class.  Spark brings each restaurant's pairs together, those of
+training texts and those to be scored, and sums the scores by text.
+
 All tables that are broadcast or brought to the driver have a fixed greatest
 size: the probabilities of the classes, and the counts of common words.  Counts
 of all other words stay in Spark and are joined to the texts that hold them.
@@ -19,6 +25,7 @@ of all other words stay in Spark and are joined to the texts that hold them.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -27,8 +34,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histsnap.llm.common import Workspace, read_table
-from histsnap.llm.words import hashed_words
+from histsnap.llm.common import Workspace, group_bounds, read_table
+from histsnap.llm.words import hashed_words, mixed
 
 PIECE = 1 << 20
 TOKENS_AT_ONCE = 1 << 22
@@ -37,8 +44,15 @@ GAP = re.compile(rb"\s")
 END = int(hashed_words([b""])[0].astype(np.int64))
 SCORED = (
     "doc long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-    "words array<long>, times array<int>"
+    "words array<long>, endings array<int>, befores array<long>"
 )
+# pairs of numbered words take one number: two words and the text's distance from the first one
+WORD_BITS, TEXT_BITS = 21, 21
+PAIRS = "part int, first long, numbered binary, named binary"
+NAMED = np.dtype([("before", "<i8"), ("word", "<i8"), ("doc", "<i8"), ("n", "<i8")])
+PAIRS_AT_ONCE = 1 << 20
+# a text gets about one row from each of these tasks, so their number must not grow with the texts
+SEATING_TASKS = 64
 
 
 def tokens(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -139,13 +153,15 @@ def seat(customers: np.ndarray, others: np.ndarray, parent: np.ndarray, discount
 
     ``others`` is the number of tables of other dishes in the restaurant and
     ``parent`` the dish's probability in the parent restaurant.  Customers come
-    one by one, later ones in groups of a sixteenth of those seated.
+    one by one, later ones in groups of a sixteenth of those seated.  The
+    discount is one number or one for each dish.
     """
     order = np.argsort(-customers, kind="stable")
+    discount = np.broadcast_to(discount, customers.shape)[order]
     c, start, p = customers[order], (STRENGTH + discount * others[order]) * parent[order], discount * parent[order]
     tables, seated, falling = np.minimum(c, 1).astype(np.float64), 1, -c
     while (n := np.searchsorted(falling, -seated)) > 0:  # dishes with more customers
-        new, old = start[:n] + p[:n] * tables[:n], seated - discount * tables[:n]
+        new, old = start[:n] + p[:n] * tables[:n], seated - discount[:n] * tables[:n]
         step = max(1, seated // 16)
         tables[:n] += np.floor(np.minimum(step, c[:n] - seated) * new / (new + old) + rng.random(n))
         seated += step
@@ -245,8 +261,197 @@ def learn_classes(pairs: DataFrame, classes: Classes, work: Workspace, chains: i
     return log_p.ravel()
 
 
+class Vocabulary:
+    """Numbers for frequent words, as in ``classes``, and for the common words
+    after them.  Other words have a negative name: their hash and final byte."""
+
+    def __init__(self, classes: Classes, words: np.ndarray, n: np.ndarray, endings: np.ndarray):
+        self.classes, self.common, self.frequent = classes, words, len(classes.words)
+        self.n = np.concatenate([classes.n, n])
+        self.class_of_number = np.concatenate([np.arange(self.frequent), self.frequent + endings.astype(np.int64)]).astype(np.int32)
+        self.name_of_number = self.names(np.concatenate([classes.words, words]), np.concatenate([classes.group[: self.frequent] & 255, endings]))
+        self.end = int(np.searchsorted(classes.words, END))
+
+    @staticmethod
+    def names(word: np.ndarray, ending: np.ndarray) -> np.ndarray:
+        return (word & ~255) | ending | np.iinfo(np.int64).min
+
+    def find(self, word: np.ndarray, ending: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The number or name of each word; ``own`` is its class."""
+        out, rare = own.copy(), np.flatnonzero(own >= self.frequent)
+        word, ending = word[rare], ending[rare]
+        out[rare] = self.names(word, ending)
+        if len(self.common):
+            at = np.minimum(np.searchsorted(self.common, word), len(self.common) - 1)
+            hit = self.common[at] == word
+            out[rare[hit]] = self.frequent + at[hit]
+        return out
+
+    def before(self, found: np.ndarray) -> np.ndarray:
+        return np.concatenate([[self.end], found[:-1]])
+
+    def look_up(self, values: np.ndarray, found: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.where(found < 0, others, values[np.maximum(found, 0)])
+
+    def class_of(self, found: np.ndarray) -> np.ndarray:
+        return self.look_up(self.class_of_number, found, self.frequent + (found & 255))
+
+    def name_of(self, found: np.ndarray) -> np.ndarray:
+        return self.look_up(self.name_of_number, found, found)
+
+    def restaurant(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The restaurant of each pair: the word before and, if that is
+        frequent, the class of the word."""
+        kind = np.where((before >= 0) & (before < self.frequent), self.class_of(word) + 1, 0)
+        return mixed(self.name_of(before).view(np.uint64) * np.uint64(3) + mixed(kind.astype(np.uint64)))
+
+
+def parts_of(pairs: np.ndarray, restaurant: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]:
+    """The pairs of each part of the restaurants."""
+    part = (restaurant % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    part, pairs = part[order], pairs[order]
+    for start, end in group_bounds(part):
+        yield int(part[start]), pairs[start:end].tobytes()
+
+
+def pairs_of_texts(rows: DataFrame, vocabulary, parts: int) -> DataFrame:
+    """All neighbouring words of the texts, by parts of the restaurants, but for
+    two frequent words, which the classes predict, and for words without a
+    number after another word.  ``vocabulary`` is broadcast."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v: Vocabulary = vocabulary.value
+        held, size, first = [], 0, 0
+
+        def out() -> Iterator[pa.RecordBatch]:
+            before, word, doc = map(np.concatenate, zip(*held))
+            held.clear()
+            restaurant, numbered = v.restaurant(before, word), before >= 0
+            near = (before << WORD_BITS | word) << TEXT_BITS | doc - first
+            far = np.zeros((~numbered).sum(), NAMED)
+            far["before"], far["word"], far["doc"] = before[~numbered], word[~numbered], doc[~numbered]
+            yield pairs_batch(parts_of(near[numbered], restaurant[numbered], parts), first, "numbered")
+            yield pairs_batch(parts_of(far, restaurant[~numbered], parts), first, "named")
+
+        for b in batches:
+            for doc, text in zip(b.column(0).to_pylist(), texts_of([b], 1)):
+                if held and (size > PAIRS_AT_ONCE or not 0 <= doc - first < 1 << TEXT_BITS):
+                    yield from out()
+                if not held:
+                    first, size = doc, 0
+                word, ending = tokens(text)
+                word = v.find(word, ending, v.classes.of(word, ending))
+                before = v.before(word)
+                rare = (word >= 0) & ((word >= v.frequent) | (before >= v.frequent) | (before < 0))
+                held.append((before[rare], word[rare], np.full(rare.sum(), doc)))
+                size += len(held[-1][0])
+        if held:
+            yield from out()
+
+    return rows.select("doc", "text").mapInArrow(run, PAIRS)
+
+
+def pairs_batch(found: Iterator[tuple[int, bytes]], first: int, kind: str) -> pa.RecordBatch:
+    part, pairs = zip(*found) if (found := list(found)) else ((), ())
+    columns = {"numbered": pa.nulls(len(part), pa.binary()), "named": pa.nulls(len(part), pa.binary()), kind: pa.array(pairs, pa.binary())}
+    return pa.RecordBatch.from_pydict({"part": pa.array(part, pa.int32()), "first": pa.array([first] * len(part), pa.int64()), **columns})
+
+
+def pairs_of_rare_words(rare: DataFrame, vocabulary, parts: int) -> DataFrame:
+    """Words without a number, with the word before and their count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            pairs = np.zeros(b.num_rows, NAMED)
+            word, ending, pairs["before"], pairs["doc"], pairs["n"] = (c.to_numpy() for c in b.columns)
+            pairs["word"] = Vocabulary.names(word, ending)
+            yield pairs_batch(parts_of(pairs, vocabulary.value.restaurant(pairs["before"], pairs["word"]), parts), 0, "named")
+
+    return rare.select("word", "ending", "before", "doc", F.coalesce("n", F.lit(0)).alias("n")).mapInArrow(run, PAIRS)
+
+
+def seat_pairs(restaurant: np.ndarray, customers: np.ndarray, parent: np.ndarray, seed: int, burn_in: int, samples: int) -> np.ndarray:
+    """How many times as probable as in the parent each dish is, averaged over
+    ``samples`` sweeps.  Dishes are sorted by ``restaurant``, numbered from 0.
+
+    Each restaurant has the discount that its own dishes suggest, where one half
+    counts as much as one dish.
+    """
+    rng, c = np.random.default_rng(seed), customers.astype(np.float64)
+    one, two = np.bincount(restaurant, c == 1), np.bincount(restaurant, c == 2)
+    discount = ((one + 0.5) / (one + 2 * two + 1))[restaurant]
+    total = STRENGTH + np.bincount(restaurant, c)[restaurant]
+    tables, shared, average = np.minimum(c, 1), np.flatnonzero(c > 1), np.zeros(len(c))
+    for sweep in range(burn_in + samples):
+        used = np.bincount(restaurant, tables)[restaurant]
+        if sweep >= burn_in:
+            average += ((c - discount * tables) / parent + STRENGTH + discount * used) / total / samples
+        tables[shared] = seat(c[shared], (used - tables)[shared], parent[shared], discount[shared], rng)
+    return average
+
+
+def pair_gains(pairs: DataFrame, vocabulary, model, discount: float, burn_in: int, samples: int) -> DataFrame:
+    """(doc, gain): what pairs with rarer words add to the score that texts have
+    by classes.  A text may have several rows.  ``vocabulary``
+    and ``model`` are broadcast."""
+
+    def gains(part: int, held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray]:
+        v, (log_p, total) = vocabulary.value, model.value
+        before, word, doc, n = map(np.concatenate, zip(*held))
+        restaurant, name = v.restaurant(before, word), v.name_of(word)
+        order = np.lexsort((name, restaurant))
+        restaurant, name = restaurant[order], name[order]
+        other = np.concatenate([[True], restaurant[1:] != restaurant[:-1]])
+        starts = other | np.concatenate([[True], name[1:] != name[:-1]])
+        dish, at = np.cumsum(starts) - 1, order[starts]
+        customers = np.bincount(dish, doc[order] & 1 == 0)
+        before, word, n = before[at], word[at], v.look_up(v.n, word[at], n[at])
+        own, last = v.class_of(word), v.class_of(before)
+        parent = np.where(last < v.frequent, 1, 10.0 ** log_p[last.astype(np.int64) * v.classes.count + own])
+        rare = own >= v.frequent
+        parent[rare] *= np.maximum(n[rare] - discount, 1 - discount) / total[own[rare] - v.frequent]
+        gain = np.log10(seat_pairs(np.cumsum(other)[starts] - 1, customers, parent, part, burn_in, samples))
+        return doc[order], gain[dish]
+
+    def by_text(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        doc, gain = map(np.concatenate, zip(*found))
+        doc, at = np.unique(doc, return_inverse=True)
+        return doc, np.bincount(at, gain)
+
+    def batch(doc: np.ndarray, gain: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(gain)], names=["doc", "gain"])
+
+    def unpacked(first: int, numbered: bytes | None, named: bytes | None) -> tuple[np.ndarray, ...]:
+        if named is not None:
+            pairs = np.frombuffer(named, NAMED)
+            return tuple(pairs[c] for c in NAMED.names)
+        pairs, word = np.frombuffer(numbered, np.int64), (1 << WORD_BITS) - 1
+        return pairs >> WORD_BITS + TEXT_BITS, pairs >> TEXT_BITS & word, first + (pairs & (1 << TEXT_BITS) - 1), np.zeros(len(pairs), np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, now, found, size = [], None, [], 0
+        for b in batches:
+            for part, *pairs in zip(*(c.to_pylist() for c in b.columns)):
+                if held and part != now:
+                    found.append(gains(now, held))
+                    held, size = [], size + len(found[-1][0])
+                    if size > TOKENS_AT_ONCE:
+                        found = [by_text(found)]
+                        size = len(found[0][0])
+                        if size > TOKENS_AT_ONCE // 2:
+                            yield batch(*found.pop())
+                            size = 0
+                now = part
+                held.append(unpacked(*pairs))
+        if held:
+            yield batch(*by_text([*found, gains(now, held)]))
+
+    return pairs.repartition(SEATING_TASKS, "part").sortWithinPartitions("part").mapInArrow(run, "doc long, gain double")
+
+
 def score_texts(
-    docs: DataFrame, held_out: Column, frequent: int = 2000, common: int = 1 << 18, chains: int = 4, burn_in: int = 3, samples: int = 3
+    docs: DataFrame, held_out: Column, frequent: int = 2000, common: int = 1 << 20, chains: int = 4, burn_in: int = 3, samples: int = 3
 ) -> DataFrame:
     """log10 probabilities of all texts; the model learns from the documents
     that are not held out.
@@ -264,10 +469,10 @@ def score_texts(
     """
     spark = docs.sparkSession
     work = Workspace(spark, "language-model")
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("doc"), F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.col("text").cast("binary").alias("text"),
-    )
+    # texts get numbers that stay the same in every pass; those held out have odd ones
+    rows = work.save(docs.select(
+        F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"),
+    ).select((F.monotonically_increasing_id() * 2 + F.col("held_out").cast("long")).alias("doc"), "*"), compression="zstd")
     training = rows.where("NOT held_out").select("text")
     words = work.save(count_words(training))
     top = {r.word: (r.ending, r.n) for r in words.orderBy(F.desc("n"), "word").limit(frequent).collect()}
@@ -281,51 +486,57 @@ def score_texts(
     different = known + int((classes.n > 0).sum())
     train_tokens = n_rare + int(classes.n.sum())
     unseen = -np.log10(train_tokens + different + 1)
-    new_word, chance_of_new = np.full(256, STRENGTH), np.zeros(256)
+    new_word, total = np.full(256, STRENGTH), np.full(256, STRENGTH)
     for r in rare.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
         new_word[r.ending] += discount * r.words
-        chance_of_new[r.ending] = np.log10(new_word[r.ending] / (STRENGTH + r.n))
+        total[r.ending] += r.n
+    chance_of_new = np.log10(new_word / total)
 
-    # what a known word adds to the score of an unseen one of its class
-    by_ending = F.element_at(F.lit(new_word.tolist()), F.col("ending") + 1)
-    gains = rare.select("word", F.log10(F.col("n") + 1).alias("base_gain"), F.log10((F.col("n") - discount) / by_ending).alias("gain"))
-    near = common_words(rare, common).orderBy("word").select("word", "n", F.col("ending").cast("short")).toArrow()
-    near = [near[c].to_numpy() for c in ("word", "n", "ending")]
-    model = spark.sparkContext.broadcast((learn_classes(count_pairs(training, classes), classes, work, chains, burn_in, samples), *near))
+    near = common_words(rare, min(common, (1 << WORD_BITS) - len(classes.words))).orderBy("word").select("word", "n", F.col("ending").cast("short")).toArrow()
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(classes, *(near[c].to_numpy() for c in ("word", "n", "ending"))))
+    model = spark.sparkContext.broadcast((learn_classes(count_pairs(training, classes), classes, work, chains, burn_in, samples), total))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_p, near, near_n, near_ending = model.value
+        v, log_p = vocabulary.value, model.value[0]
+        n_frequent = v.frequent
+        near_n, near_ending = v.n[n_frequent:], v.class_of_number[n_frequent:] - n_frequent
+        # what a known word adds to the score of an unseen one of its class
         base_gain, gain = np.log10(near_n + 1), np.log10((near_n - discount) / new_word[near_ending])
-        n_frequent = len(classes.words)
         base = np.concatenate([np.log10(classes.n + 1), np.zeros(256)]) + unseen
         seen = np.concatenate([classes.n > 0, np.zeros(256, bool)])
         new = np.concatenate([np.zeros(n_frequent), chance_of_new])
         for b in batches:
-            n, sums, words, times, ends = [], [], [], [], [0]
+            n, sums, far, ends = [], [], [], [0]
             for text in texts_of([b], 3):
                 word, ending = tokens(text)
                 own = classes.of(word, ending)
-                other, count = np.unique(word[own >= n_frequent], return_counts=True)
-                at = np.searchsorted(near, other)
-                hit = near[np.minimum(at, len(near) - 1)] == other if len(near) else np.zeros(len(other), bool)
-                at, held = at[hit], count[hit]
-                n.append((len(word), seen[own].sum() + held.sum()))
+                found = v.find(word, ending, own)
+                at, other = found[found >= n_frequent] - n_frequent, found < 0
+                n.append((len(word), seen[own].sum() + len(at)))
                 score = log_p[classes.pairs(own)].sum(dtype=np.float64) + new[own].sum()
-                sums.append((base[own].sum() + held @ base_gain[at], score + held @ gain[at]))
-                words.append(other[~hit])
-                times.append(count[~hit])
-                ends.append(ends[-1] + len(words[-1]))
-            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(v).astype(k))) for v, k in ((words, np.int64), (times, np.int32))]
-            numbers = [pa.array(c) for v, k in ((n, np.int64), (sums, np.float64)) for c in np.array(v, k).T.copy()]
+                sums.append((base[own].sum() + base_gain[at].sum(), score + gain[at].sum()))
+                far.append((word[other], ending[other].astype(np.int32), v.before(found)[other]))
+                ends.append(ends[-1] + len(far[-1][0]))
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(c))) for c in zip(*far)]
+            numbers = [pa.array(c) for v_, k in ((n, np.int64), (sums, np.float64)) for c in np.array(v_, k).T.copy()]
             yield pa.RecordBatch.from_arrays([*b.columns[:3], *numbers, *lists], names=names)
 
-    names = ["doc", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "words", "times"]
+    names = ["doc", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "words", "endings", "befores"]
     scored = work.save(rows.mapInArrow(run, SCORED))
-    model.destroy()
-    each = scored.select("doc", F.explode(F.arrays_zip("words", "times")).alias("w")).select("doc", F.col("w.words").alias("word"), F.col("w.times").alias("n"))
-    added = each.join(gains, "word").groupBy("doc").agg(
-        F.sum("n").alias("known"), F.sum(F.col("n") * F.col("base_gain")).alias("base_gain"), F.sum(F.col("n") * F.col("gain")).alias("gain")
+    each = scored.select("doc", F.explode(F.arrays_zip("words", "endings", "befores")).alias("w")).select(
+        "doc", F.col("w.words").alias("word"), F.col("w.endings").alias("ending"), F.col("w.befores").alias("before")
     )
+    far = work.save(each.join(rare.select("word", "n"), "word", "left"))
+    # with more texts, both the parts and what each holds grow
+    parts = max(1, math.isqrt(train_tokens) // 16)
+    pairs = pairs_of_texts(rows, vocabulary, parts).union(pairs_of_rare_words(far, vocabulary, parts))
+    by_ending = F.element_at(F.lit(new_word.tolist()), F.col("ending") + 1)
+    gains = far.where("n IS NOT NULL").select(
+        "doc", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base_gain"), F.log10((F.col("n") - discount) / by_ending).alias("gain")
+    ).unionByName(pair_gains(pairs, vocabulary, model, discount, burn_in, samples), allowMissingColumns=True)
+    added = work.save(gains.groupBy("doc").agg(*(F.sum(c).alias(c) for c in ("known", "base_gain", "gain"))))
+    model.destroy()
+    vocabulary.destroy()
     plus = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
     return scored.join(added, "doc", "left").select(
         "doc_id", "held_out", "n_tokens", plus("n_known", "known"), F.lit(train_tokens).cast("long").alias("train_tokens"),

@@ -154,6 +154,25 @@ def test_class_probabilities_sum_to_one():
     assert np.allclose(p.sum(axis=1), 1, atol=1e-4) and (p > 0).all()
 
 
+def test_model_learns_pairs_of_rare_words(spark):
+    """All words here have the same counts, endings and neighbouring classes."""
+    learnt = [(i, f"x{i % 20}a y{i % 20}a", None, None, None, None) for i in range(200)]
+    asked = [(1000, "x3a y3a", None, None, None, None), (1001, "x3a y4a", None, None, None, None)]
+    table = spark.createDataFrame(learnt + asked, DOCS)
+    for common in (1 << 20, 20, 0):
+        score = {r.doc_id: r.score for r in language_model.score_texts(table, F.col("doc_id") >= 1000, frequent=1, common=common, chains=1).collect()}
+        assert score[1000] > score[1001] + 1 and math.isclose(score[3], score[1000], rel_tol=1e-9)
+
+
+def test_pair_probabilities_sum_to_one():
+    r = np.random.default_rng(6)
+    parent = r.random((50, 30))
+    parent /= parent.sum(axis=1, keepdims=True)
+    customers = r.integers(0, 5, parent.shape) * r.integers(0, 20, parent.shape)
+    gain = language_model.seat_pairs(np.repeat(np.arange(50), 30), customers.ravel(), parent.ravel(), 0, 2, 2)
+    assert np.allclose((gain.reshape(parent.shape) * parent).sum(axis=1), 1) and (gain > 0).all()
+
+
 def test_tables_follow_the_restaurant_process():
     """With a fixed parent the mean number of tables is known."""
     rng, strength, parent, customers = np.random.default_rng(5), language_model.STRENGTH, 0.5, 30
